@@ -94,6 +94,25 @@ def monthly_report(logs: DataFrame) -> DataFrame:
     )
 
 
+# The monthly report in Spark SQL over a named view of the raw log table.
+MONTHLY_REPORT_SPARK_SQL = """
+SELECT level, date_format(ts, 'MMMM') AS month, count(*) AS total
+FROM (
+  SELECT level,
+         CASE WHEN datetime RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$'
+              THEN try_to_timestamp(datetime, 'yyyy-MM-dd HH:mm:ss') END AS ts
+  FROM {view})
+GROUP BY level, date_format(ts, 'MMMM'), month(ts)
+ORDER BY month(ts) DESC NULLS LAST, level
+"""
+
+
+def monthly_report_sql(logs: DataFrame, view: str = "server_logs_raw") -> DataFrame:
+    """:func:`monthly_report` written in Spark SQL over a temporary view of ``logs``."""
+    logs.createOrReplaceTempView(view)
+    return logs.sparkSession.sql(MONTHLY_REPORT_SPARK_SQL.format(view=view))
+
+
 def month_pivot(logs: DataFrame) -> DataFrame:
     """One row per level with a valid row; a count column per calendar month, 0 when empty."""
     valid = logs.select(

@@ -46,6 +46,19 @@ def read_csv(
     )
 
 
+def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """CSV with a header and column types inferred from the data.
+
+    Inference reads the files an extra time and types can change between
+    exports; prefer :func:`read_csv` with a declared schema for production jobs.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .csv(list(paths) if not isinstance(paths, str) else paths)
+    )
+
+
 def read_view_shards(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Headerless view-export shards as (user_id, chapter_id, viewed_at, received_at, shard)."""
     return read_csv(spark, paths, VIEW_SHARD_SCHEMA).select(

@@ -79,3 +79,36 @@ def test_log_validation(spark):
     assert accepted == [("WARN", dt.datetime(2016, 12, 31, 5, 19, 54))]
     reasons = sorted(r.reason for r in L.rejected_logs(raw).collect())
     assert reasons == ["bad datetime"] * 5 + ["unknown level"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_monthly_report_sql_form_agrees(spark, folder):
+    from conftest import rows_of
+
+    path = odd_dir() if folder == "odd" else data_dir(folder)
+    logs = spark.read.parquet(f"{path}/server_logs.parquet")
+    assert rows_of(L.monthly_report_sql(logs)) == rows_of(L.monthly_report(logs))
+
+
+def test_sql_functions_agree_with_columns(spark):
+    from pyspark.sql import functions as F
+
+    from courselens.functions.parsing import month_number
+    from courselens.functions.rules import country_group, exam_passed
+    from courselens.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    rows = [("Biology", "A-", "GB", "March"), ("Biology", "B", "EL", "Marc"), ("biology", "c", None, None),
+            ("Math", None, "IN", "December"), ("Math", "C+", "us", "January")]
+    df = spark.createDataFrame(rows, "subject string, grade string, country string, month string")
+    df.createOrReplaceTempView("rule_cases")
+    by_sql = spark.sql(
+        "SELECT exam_passed(subject, grade), country_group(country), month_number(month) FROM rule_cases"
+    ).collect()
+    by_col = df.select(
+        exam_passed(F.col("subject"), F.col("grade")), country_group(F.col("country")), month_number(F.col("month"))
+    ).collect()
+    assert [tuple(r) for r in by_sql] == [tuple(r) for r in by_col]
+    assert [tuple(r) for r in by_col] == [
+        (True, "OTHER", 3), (False, "EUROPE", None), (False, None, None), (None, "India", 12), (True, "OTHER", 1)
+    ]
