@@ -180,6 +180,14 @@ def run_exam_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pass_rates(_exams(spark, data_dir))
 
 
+def run_exam_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pivot_subject_year_stats(_exams(spark, data_dir))
+
+
+def run_exam_subject_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pivot_subject_year_counts(_exams(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # The same reports in plain SQL over the exported table.
 

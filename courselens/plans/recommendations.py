@@ -159,6 +159,10 @@ def run_user_course_rating_matrix(spark: SparkSession, data_dir: str) -> DataFra
     return rating_matrix(_ratings(spark, data_dir))
 
 
+def run_user_course_rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_matrix_wide(_ratings(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # The same reports in plain SQL over the exported table.
 

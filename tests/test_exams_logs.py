@@ -112,3 +112,24 @@ def test_sql_functions_agree_with_columns(spark):
     assert [tuple(r) for r in by_col] == [
         (True, "OTHER", 3), (False, "EUROPE", None), (False, None, None), (None, "India", 12), (True, "OTHER", 1)
     ]
+
+
+def test_wide_tables_carry_the_long_cells(spark):
+    from pyspark.sql import functions as F
+
+    path = odd_dir()
+    exams = spark.read.parquet(f"{path}/exam_results.parquet")
+    wide = X.pivot_subject_year_stats(exams)
+    long = {(r.subject, r.year): (r.avg, r.stddev) for r in X.subject_year_stats(exams).collect()}
+    years = sorted({y for _, y in long if y is not None})
+    cells = {}
+    for row in wide.collect():
+        for y in years:
+            a, s = row[f"{y}_avg"], row[f"{y}_stddev"]
+            if a is not None or s is not None:
+                cells[(row.subject, y)] = (a, s)
+    want = {k: v for k, v in long.items() if k[1] is not None and v != (None, None)}
+    assert cells == want
+    counts = X.pivot_subject_year_counts(exams)
+    total = counts.select(sum(F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in counts.columns[1:]).alias("n"))
+    assert total.groupBy().sum("n").first()[0] == exams.count()
