@@ -35,11 +35,14 @@ def parse_whole(text: Column) -> Column:
 
 
 def parse_datetime(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` naming a real date and time, as timestamp without zone; else NULL."""
-    return F.when(
-        text.rlike(DATETIME_TEXT),
-        F.try_to_timestamp(text, F.lit(DATETIME_FORMAT)).cast("timestamp_ntz"),
-    )
+    """``yyyy-MM-dd HH:mm:ss`` naming a real date and time, as timestamp without zone; else NULL.
+
+    The lenient ``try_to_timestamp`` only decides validity (it rejects
+    impossible dates such as February 30); the value itself is parsed as a
+    wall-clock time, independent of the session time zone.
+    """
+    valid = text.rlike(DATETIME_TEXT) & F.try_to_timestamp(text, F.lit(DATETIME_FORMAT)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit(DATETIME_FORMAT)))
 
 
 def month_name(ts: Column) -> Column:

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courselens.session import work_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -45,6 +47,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     The result keeps the sorted partition layout, so writing it partition by
     partition (or through ``coalesce(1)``) emits rows in rank order.
     """
+    work_root(df.sparkSession)  # checkpoints go to the shared work folder
     ordered = df.orderBy(*order).checkpoint(eager=True)
     row_id = F.monotonically_increasing_id()
     with_id = ordered.withColumns(

@@ -120,3 +120,18 @@ def test_empty_feed(spark):
 def test_table_feed_reads_one_table(spark):
     stream = table_feed(spark, data_dir("sf0.001"), "server_logs")
     assert stream.isStreaming and stream.columns == ["level", "datetime", "received_at"]
+
+
+def test_feed_lines_split_at_first_comma(spark):
+    import datetime as dt
+
+    from courselens.streaming.feeds import log_lines_as_rows
+
+    t = dt.datetime(2020, 1, 1, 12, 0, 0)
+    # Feed lines made up for the test, in the LEVEL,<date text> shape of the log feed.
+    lines = spark.createDataFrame(
+        [("WARN,2016-12-31 05:19:54", t), ("ERROR,a,b", t), ("FATAL", t), (",x", t)],
+        "value string, timestamp timestamp",
+    )
+    got = [tuple(r)[:2] for r in log_lines_as_rows(lines).collect()]
+    assert got == [("WARN", "2016-12-31 05:19:54"), ("ERROR", "a,b"), ("FATAL", None), ("", "x")]
