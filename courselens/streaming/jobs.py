@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from courselens.functions.parsing import parse_datetime
 from courselens.operators.relational import bounded_broadcast
@@ -173,27 +173,48 @@ def course_views_sliding(
 def course_top_k(
     views: DataFrame, chapters: DataFrame, out_dir: str, k: int = 10, trigger: dict | None = None
 ) -> DataFrame:
-    """The ``k`` most viewed courses of each sliding 6 s window, re-ranked on every trigger.
-
-    Ranking needs every count of a window, so the counts run in complete mode
-    and each trigger's table is ranked with a per-window ``row_number`` in
-    ``foreachBatch`` (rankings are not allowed inside a streaming plan).
+    """The ``k`` most viewed courses of each sliding 6 s window, re-ranked as counts change.
+
+    Counts run in update mode, so a trigger carries only the (window, course)
+    counts it changed.  Each batch is stored by day of its window, and only
+    the windows it touched are re-ranked, from every stored count of those
+    windows (days outside the batch are pruned).  A trigger therefore costs
+    in proportion to the windows it touched, not to all state so far.
+    Rankings are written per batch; the final ranking of a window is the one
+    from the latest batch that touched it.
     """
     spark = views.sparkSession
     counts = windowed_counts(
         views_with_course(views, chapters), "received_at", "6 seconds", ["course_id"],
         slide="3 seconds", count_name="views",
     )
-    path = f"{out_dir}/ranking"
+    counts_path, ranking_path = f"{out_dir}/counts", f"{out_dir}/ranking"
+    window_keys = ["window_start", "window_end", "course_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_within_windows(batch, "views", "course_id", k)
-        ranked.select("window_start", "window_end", "rank", "course_id", "views").write.mode(
-            "overwrite"
-        ).parquet(path)
+        batch = batch.withColumn("day", F.to_date("window_start")).persist()
+        try:
+            batch.write.mode("overwrite").partitionBy("day").parquet(f"{counts_path}/batch_id={batch_id}")
+            # One row per day touched by this micro-batch.
+            days = [r.day for r in batch.select("day").distinct().collect()]
+            if not days:
+                return
+            stored = spark.read.parquet(counts_path).where(F.col("day").isin(days))
+            touched = batch.select("window_start").distinct()
+            current = (
+                stored.join(touched, "window_start", "left_semi")
+                .groupBy(*window_keys)
+                .agg(F.max("views").alias("views"))
+            )
+            ranked = rank_within_windows(current, "views", "course_id", k)
+            ranked.select("window_start", "window_end", "rank", "course_id", "views").write.mode(
+                "overwrite"
+            ).parquet(f"{ranking_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     _run(
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(write),
         trigger,
@@ -203,8 +224,17 @@ def course_top_k(
         [counts.schema[c] for c in ("window_start", "window_end")]
         + [StructField("rank", IntegerType())]
         + [counts.schema[c] for c in ("course_id", "views")]
+        + [StructField("batch_id", LongType())]
+    )
+    return latest_rankings(read_output(spark, ranking_path, schema))
+
+
+def latest_rankings(rankings: DataFrame) -> DataFrame:
+    """Each window's ranking rows from the latest batch that ranked it."""
+    latest = rankings.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return rankings.join(latest, ["window_start", "batch_id"]).select(
+        "window_start", "window_end", "rank", "course_id", "views"
     )
-    return read_output(spark, path, schema)
 
 
 def course_views_tumbling(
