@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.rules import score_points
 from courselens.operators.relational import bounded_broadcast, latest_per_key
+from courselens.session import job_dir
 from courselens.sources.tables import read_table
 
 # Largest chapter catalogue that is broadcast to every task.
@@ -253,12 +254,23 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chapter_views")
 
 
+def write_course_report(report: DataFrame, out_dir: str) -> DataFrame:
+    """Write the course report as one file in its sort order and return it as written.
+
+    The report has one row per catalogue course, so a single writer is cheap.
+    """
+    path = f"{out_dir}/course_scores"
+    report.coalesce(1).write.mode("errorifexists").parquet(path)
+    return report.sparkSession.read.parquet(path)
+
+
 def run_course_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return course_scores(
+    report = course_scores(
         _views(spark, data_dir),
         read_table(spark, data_dir, "chapters"),
         read_table(spark, data_dir, "courses"),
     )
+    return write_course_report(report, job_dir(spark, "course_scores"))
 
 
 def run_user_course_points(spark: SparkSession, data_dir: str) -> DataFrame:

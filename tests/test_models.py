@@ -122,6 +122,24 @@ def test_segments_profile_and_silhouette(spark):
         s.append((b - a) / max(a, b))
     got = G.silhouette(assigned).first().silhouette
     assert got == pytest.approx(np.mean(s), rel=1e-6)
+    # Within-cluster sum of squares against a plain Lloyd's k-means with restarts.
+    wcss = sum(((x[labels == c] - x[labels == c].mean(0)) ** 2).sum() for c in range(5))
+    assert wcss <= 1.1 * _best_lloyd_wcss(x, 5)
+
+
+def _best_lloyd_wcss(x, k, restarts=10, rounds=50):
+    rng = np.random.default_rng(0)
+    best = np.inf
+    for _ in range(restarts):
+        centres = x[rng.choice(len(x), 1)]
+        while len(centres) < k:  # k-means++ seeding
+            d = ((x[:, None, :] - centres[None]) ** 2).sum(-1).min(1)
+            centres = np.vstack([centres, x[rng.choice(len(x), 1, p=d / d.sum())]])
+        for _ in range(rounds):
+            assign = ((x[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
+            centres = np.array([x[assign == c].mean(0) if (assign == c).any() else centres[c] for c in range(k)])
+        best = min(best, ((x - centres[assign]) ** 2).sum())
+    return best
 
 
 def test_forecast_and_metrics(spark):
@@ -141,7 +159,12 @@ def test_forecast_and_metrics(spark):
 def test_churn_model_beats_majority(spark):
     path = data_dir("sf0.01")
     subs = spark.read.parquet(f"{path}/subscribers.parquet")
-    scored = S.churn(subs, job_dir(spark, "churn")).toPandas()
+    holdout = S.churn(subs, job_dir(spark, "churn"))
+    rates = {r.label: r for r in binary_label_rates(holdout).collect()}
+    assert rates[1].tpr + rates[0].fpr == pytest.approx(1.0)
+    assert rates[0].tpr + rates[1].fpr == pytest.approx(1.0)
+    scored = holdout.toPandas()
+    assert rates[1].tpr == pytest.approx(((scored.label == 1) & (scored.prediction == 1)).sum() / (scored.label == 1).sum())
     acc = (scored.label == scored.prediction).mean()
     majority = max(scored.label.mean(), 1 - scored.label.mean())
     assert acc > majority
