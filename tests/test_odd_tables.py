@@ -2,36 +2,20 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from courselens.plans import (
-    engagement,
-    exams,
-    fitness,
-    houses,
-    keywords,
-    logs,
-    recommendations,
-    subscribers,
-    trials,
-    view_loader,
-)
-from courselens.streaming import jobs as streams
+from courselens.jobs import all_jobs
 
 from conftest import odd_dir
 
-MODULES = [engagement, exams, fitness, houses, keywords, logs, recommendations, subscribers, trials, view_loader, streams]
-JOBS = [
-    (f"{m.__name__.rsplit('.', 1)[-1]}.{name}", fn)
-    for m in MODULES
-    for name, fn in inspect.getmembers(m, inspect.isfunction)
-    if name.startswith("run_") and fn.__module__ == m.__name__
-]
+JOBS = sorted(all_jobs().items())
+
+
+def test_catalogue_is_complete():
+    assert len(JOBS) >= 70
 
 
-@pytest.mark.parametrize("name,job", JOBS, ids=[j[0] for j in JOBS])
+@pytest.mark.parametrize("name,job", JOBS, ids=[name for name, _ in JOBS])
 def test_job_runs_on_odd_tables(spark, name, job):
     df = job(spark, odd_dir())
     schema = df.schema
