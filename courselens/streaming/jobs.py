@@ -30,24 +30,40 @@ from courselens.sources.tables import read_table
 from courselens.streaming.feeds import table_feed
 from courselens.streaming.windows import rank_within_windows, windowed_counts
 
-# State of a stateful query is split into this many shuffle partitions; it is
-# fixed by the checkpoint at first start, so it is set explicitly.
+# Settings a stateful query keeps for its whole life (they are recorded in its
+# checkpoint at first start): state split into STATE_PARTITIONS partitions,
+# held in RocksDB off the JVM heap so large window state spills to local disk
+# instead of exhausting executor memory, with changelog checkpoints so each
+# micro-batch uploads only the keys it changed.
 STATE_PARTITIONS = "16"
+STATE_CONF = {
+    "spark.sql.shuffle.partitions": STATE_PARTITIONS,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _run(writer, trigger: dict | None, spark: SparkSession | None = None):
-    """Start a query (state split into STATE_PARTITIONS) and, for a one-off trigger, wait for it."""
+    """Start a query (stateful ones with STATE_CONF) and, for a one-off trigger, wait for it."""
     trigger = trigger or {"availableNow": True}
     if spark is None:
         query = writer.trigger(**trigger).start()
     else:
-        # A streaming query copies the session conf when it starts.
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+        # A streaming query copies the session conf when it starts, so the
+        # session's own settings are restored right after.
+        previous = {key: spark.conf.get(key, None) for key in STATE_CONF}
+        for key, value in STATE_CONF.items():
+            spark.conf.set(key, value)
         try:
             query = writer.trigger(**trigger).start()
         finally:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
         if query.exception():
