@@ -45,9 +45,17 @@ STATE_CONF = {
 }
 
 
+# Triggers for live feeds: the log feed is counted every 2 seconds and the view
+# feed every 3 seconds.  Replays of exported tables default to processing
+# everything available and stopping.
+LOG_FEED_TRIGGER = {"processingTime": "2 seconds"}
+VIEW_FEED_TRIGGER = {"processingTime": "3 seconds"}
+REPLAY_TRIGGER = {"availableNow": True}
+
+
 def _run(writer, trigger: dict | None, spark: SparkSession | None = None):
     """Start a query (stateful ones with STATE_CONF) and, for a one-off trigger, wait for it."""
-    trigger = trigger or {"availableNow": True}
+    trigger = trigger or REPLAY_TRIGGER
     if spark is None:
         query = writer.trigger(**trigger).start()
     else:
