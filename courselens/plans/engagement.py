@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselens.functions.rules import score_points
-from courselens.operators.relational import bounded_broadcast, latest_per_key
+from courselens.operators.relational import bounded_broadcast, has_at_most, latest_per_key
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
 
@@ -44,10 +44,22 @@ def course_sizes(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def counted_views(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _catalogue_hint(catalogue: DataFrame):
+    """``F.broadcast`` when the catalogue provably fits, else no hint.
+
+    Anything derived from the catalogue with no more rows (such as course
+    sizes) inherits the bound, so one check serves every lookup.
+    """
+    if has_at_most(catalogue, CATALOGUE_ROWS):
+        return F.broadcast
+    return lambda df: df
+
+
+def counted_views(views: DataFrame, catalogue: DataFrame, hint=None) -> DataFrame:
     """Views of known chapters with their course: (user_id, chapter_id, course_id, ...)."""
+    hint = hint or _catalogue_hint(catalogue)
     known = views.where(F.col("chapter_id").isNotNull())
-    return known.join(bounded_broadcast(catalogue, CATALOGUE_ROWS), "chapter_id", "inner")
+    return known.join(hint(catalogue), "chapter_id", "inner")
 
 
 def points_per_viewer(
@@ -59,14 +71,15 @@ def points_per_viewer(
     the scoring; repeated (user, chapter) views within a split count once.
     """
     catalogue = chapter_catalogue(chapters)
+    hint = _catalogue_hint(catalogue)
     seen = (
-        counted_views(views.select("user_id", "chapter_id", *extra_keys), catalogue)
+        counted_views(views.select("user_id", "chapter_id", *extra_keys), catalogue, hint)
         .groupBy(*extra_keys, "user_id", "course_id")
         .agg(F.count_distinct("chapter_id").alias("chapters_seen"))
     )
     share = F.col("chapters_seen") / F.col("chapters_total")
     return (
-        seen.join(bounded_broadcast(course_sizes(catalogue), CATALOGUE_ROWS), "course_id")
+        seen.join(hint(course_sizes(catalogue)), "course_id")
         .withColumn("share", share.cast("double"))
         .withColumn("points", score_points(F.col("share")))
     )

@@ -127,7 +127,7 @@ def price_model(
     seed: int = 42,
     reg_params=REG_PARAMS,
     elastic_net_params=ELASTIC_NET_PARAMS,
-    parallelism: int = 3,
+    parallelism: int = 9,
 ) -> DataFrame:
     """Fit the tuned price model; write model, holdout predictions and coefficients.
 

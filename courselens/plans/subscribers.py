@@ -81,7 +81,7 @@ def _write_params(spark, best, path: str, extra: dict[str, float]) -> None:
     ).parquet(path)
 
 
-def forecast(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 4):
+def forecast(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 8):
     """Fit the tuned views forecast; return (scored training rows, scored holdout rows).
 
     Saves the model and writes the chosen parameters and the training and
@@ -124,7 +124,7 @@ def forecast_metrics(scored_train: DataFrame, scored_holdout: DataFrame) -> Data
     ).select("subset", "m.metric", "m.value")
 
 
-def churn(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 4) -> DataFrame:
+def churn(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Fit the tuned churn model; return holdout rows with label, prediction and probability.
 
     Label 1 means no views next month.  Saves the model and writes training
