@@ -16,7 +16,7 @@ Sinks are written so a replayed micro-batch changes nothing:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -113,10 +113,114 @@ def latest_counts(
 # Log feed
 
 
+def _windows_of_pane(pane: Column, length_s: int, slide_s: int) -> Column:
+    """Starts of the ``length_s`` windows (every ``slide_s``) that contain the pane starting at ``pane``."""
+    steps = F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))
+    return F.transform(steps, lambda k: pane - F.make_dt_interval(secs=k * F.lit(slide_s)))
+
+
+def sliding_counts_by_panes(
+    rows: DataFrame,
+    time_col: str,
+    keys: list[str],
+    out_dir: str,
+    length_s: int,
+    slide_s: int,
+    count_name: str = "count",
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Sliding-window counts kept as slide-sized panes.
+
+    The streaming state holds one count per (pane, key) instead of one per
+    (window, key), length/slide times less state and work.  Each trigger
+    stores the pane counts it changed (by day), then recomputes the windows
+    those panes belong to from the stored panes of the days involved and
+    writes them as that batch's updated window counts.  Counts only grow, so
+    a window's final count is the largest one written for it.
+    """
+    if length_s % slide_s:
+        raise ValueError("window length must be a whole number of slides")
+    spark = rows.sparkSession
+    panes_path, updates_path = f"{out_dir}/panes", f"{out_dir}/updates"
+    length = F.make_dt_interval(secs=F.lit(length_s))
+    panes = rows.groupBy(F.window(time_col, f"{slide_s} seconds").start.alias("pane"), *keys).agg(
+        F.count(F.lit(1)).alias(count_name)
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("day", F.to_date("pane")).persist()
+        try:
+            # One file per day: pane counts are small aggregates.
+            batch.repartition("day").write.mode("overwrite").partitionBy("day").parquet(
+                f"{panes_path}/batch_id={batch_id}"
+            )
+            touched = batch.select(
+                F.explode(_windows_of_pane(F.col("pane"), length_s, slide_s)).alias("window_start"), *keys
+            ).distinct()
+            last_pane = F.col("window_start") + F.make_dt_interval(secs=F.lit(length_s - slide_s))
+            # Days holding any pane of a touched window: a few per micro-batch.
+            days = [
+                r.d
+                for r in touched.select(F.to_date("window_start").alias("d"))
+                .union(touched.select(F.to_date(last_pane).alias("d")))
+                .distinct()
+                .collect()
+            ]
+            if not days:
+                return
+            stored = (
+                spark.read.parquet(panes_path)
+                .where(F.col("day").isin(days))
+                .groupBy("pane", *keys)
+                .agg(F.max(count_name).alias(count_name))
+            )
+            windows = stored.select(
+                F.explode(_windows_of_pane(F.col("pane"), length_s, slide_s)).alias("window_start"),
+                *keys,
+                count_name,
+            ).join(touched, ["window_start", *keys], "left_semi")
+            (
+                windows.groupBy("window_start", *keys)
+                .agg(F.sum(count_name).alias(count_name))
+                .select("window_start", (F.col("window_start") + length).alias("window_end"), *keys, count_name)
+                .write.mode("overwrite")
+                .parquet(f"{updates_path}/batch_id={batch_id}")
+            )
+        finally:
+            batch.unpersist()
+
+    _run(
+        panes.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .foreachBatch(write),
+        trigger,
+        spark,
+    )
+    time_type = rows.schema[time_col].dataType
+    schema = StructType(
+        [StructField("window_start", time_type), StructField("window_end", time_type)]
+        + [rows.schema[k] for k in keys]
+        + [StructField(count_name, LongType())]
+    )
+    return latest_counts(spark, updates_path, schema, ["window_start", "window_end", *keys], count_name)
+
+
 def level_counts_sliding(
-    logs: DataFrame, out_dir: str, trigger: dict | None = None
+    logs: DataFrame, out_dir: str, trigger: dict | None = None, by_panes: bool = False
 ) -> DataFrame:
-    """Lines per level (as written) over 40 s of arrival time, every 2 s; late rows still count."""
+    """Lines per level (as written) over 40 s of arrival time, every 2 s; late rows still count.
+
+    By default Spark's sliding ``window`` keeps one state row per (window,
+    level); partial aggregation before the state store means a dense feed
+    still updates only a few keys per partition and trigger.  With
+    ``by_panes=True`` the state holds 2 s panes instead (20 times fewer rows),
+    at the price of re-reading the touched days' panes on every trigger; that
+    suits long-running dense feeds, not replays of years of sparse history.
+    """
+    if by_panes:
+        return sliding_counts_by_panes(
+            logs, "received_at", ["level"], out_dir, length_s=40, slide_s=2, trigger=trigger
+        )
     spark = logs.sparkSession
     counts = windowed_counts(logs, "received_at", "40 seconds", ["level"], slide="2 seconds")
     _run(

@@ -42,13 +42,17 @@ def _release(src: str, name: str, feed_dir: str):
     os.link(os.path.join(src, name), os.path.join(feed_dir, name))
 
 
-@pytest.mark.parametrize("job_name", ["level_counts_sliding", "level_counts_watermarked"])
+@pytest.mark.parametrize("job_name", ["level_counts_sliding", "level_counts_by_panes", "level_counts_watermarked"])
 def test_restart_neither_loses_nor_double_counts(spark, job_name):
     source = data_dir("sf0.001")
     src, files = _split_table(spark, source, "server_logs", 3)
     feed_dir = tempfile.mkdtemp(prefix="feed-")
     out = tempfile.mkdtemp(prefix="job-")
-    job = getattr(J, job_name)
+    if job_name == "level_counts_by_panes":
+        def job(stream, folder):
+            return J.level_counts_sliding(stream, folder, by_panes=True)
+    else:
+        job = getattr(J, job_name)
 
     def run():
         stream = spark.readStream.schema(SCHEMAS["server_logs"]).option("maxFilesPerTrigger", 1).parquet(feed_dir)
@@ -61,7 +65,7 @@ def test_restart_neither_loses_nor_double_counts(spark, job_name):
     run()
     # Running again with nothing new changes nothing.
     result = run()
-    if job_name == "level_counts_sliding":
+    if job_name != "level_counts_watermarked":
         assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
     else:
         # Every emitted window is final: it equals the batch count over all rows.
