@@ -286,6 +286,15 @@ def run_course_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_course_report(report, job_dir(spark, "course_scores"))
 
 
+def run_course_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return course_scores(
+        _views(spark, data_dir),
+        read_table(spark, data_dir, "chapters"),
+        read_table(spark, data_dir, "courses"),
+        order_by="score",
+    )
+
+
 def run_user_course_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_course_points(_views(spark, data_dir), read_table(spark, data_dir, "chapters"))
 
@@ -368,6 +377,14 @@ LEFT JOIN (SELECT course_id, sum(points) AS score FROM points GROUP BY course_id
 ORDER BY c.title DESC, c.course_id
 """
 
+COURSE_SCORE_RANKING_SQL = _POINTS_SQL + """
+SELECT c.course_id, c.title, CAST(coalesce(p.score, -1) AS BIGINT) AS score
+FROM courses c
+LEFT JOIN (SELECT course_id, sum(points) AS score FROM points GROUP BY course_id) p
+  ON c.course_id = p.course_id
+ORDER BY score DESC, c.course_id
+"""
+
 USER_COURSE_POINTS_SQL = _POINTS_SQL + """
 SELECT user_id, course_id, CAST(chapters_seen AS BIGINT) AS chapters_seen,
        CAST(chapters_total AS BIGINT) AS chapters_total, CAST(share AS DOUBLE) AS share,
