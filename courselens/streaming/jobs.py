@@ -365,16 +365,38 @@ def latest_rankings(rankings: DataFrame) -> DataFrame:
     )
 
 
+# The tumbling-window count in Spark SQL over a temporary view of the named
+# view feed (a streaming view works like a table in SQL).
+TUMBLING_VIEWS_SPARK_SQL = """
+SELECT w.start AS window_start, w.end AS window_end, course_name, views
+FROM (
+  SELECT window(received_at, '30 seconds') AS w, course_name, count(*) AS views
+  FROM {view}
+  GROUP BY window(received_at, '30 seconds'), course_name)
+"""
+
+
 def course_views_tumbling(
-    views: DataFrame, chapters: DataFrame, courses: DataFrame, out_dir: str, trigger: dict | None = None
+    views: DataFrame,
+    chapters: DataFrame,
+    courses: DataFrame,
+    out_dir: str,
+    trigger: dict | None = None,
+    sql_view: str | None = None,
 ) -> DataFrame:
     """Views per course title in 30 s tumbling windows; the whole table re-emitted each trigger.
 
-    Views whose chapter or course is unknown count under a NULL name.
+    Views whose chapter or course is unknown count under a NULL name.  With
+    ``sql_view`` the named feed is registered under that name and counted by
+    :data:`TUMBLING_VIEWS_SPARK_SQL` instead of DataFrame calls.
     """
     spark = views.sparkSession
     named = enrich_views(views, chapters, courses).withColumnRenamed("title", "course_name")
-    counts = windowed_counts(named, "received_at", "30 seconds", ["course_name"], count_name="views")
+    if sql_view:
+        named.createOrReplaceTempView(sql_view)
+        counts = spark.sql(TUMBLING_VIEWS_SPARK_SQL.format(view=sql_view))
+    else:
+        counts = windowed_counts(named, "received_at", "30 seconds", ["course_name"], count_name="views")
     _run(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out_dir}/checkpoint")

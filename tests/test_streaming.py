@@ -173,3 +173,14 @@ def test_view_jobs_over_many_batches_and_restarts(spark, job_name, sql):
         _release(src, name, feed_dir)
     result = run()
     assert_same_rows(rows_of(result), sql_rows(source, sql))
+
+
+def test_tumbling_counts_in_sql_over_a_streaming_view(spark):
+    path = data_dir("sf0.001")
+    chapters = spark.read.parquet(os.path.join(path, "chapters.parquet"))
+    courses = spark.read.parquet(os.path.join(path, "courses.parquet"))
+    result = J.course_views_tumbling(
+        table_feed(spark, path, "chapter_views"), chapters, courses, tempfile.mkdtemp(prefix="job-"),
+        sql_view="view_feed",
+    )
+    assert_same_rows(rows_of(result), sql_rows(path, J.STREAM_COURSE_VIEWS_TUMBLING_SQL))
