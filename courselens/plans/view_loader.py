@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,12 +74,21 @@ def stage_load(rows: DataFrame, table_dir: str) -> None:
         )
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def staged_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA).parquet(os.path.join(table_dir, "staged"))
+    """Accepted rows of every shard loaded so far."""
+    return _read_or_empty(spark, os.path.join(table_dir, "staged"), STAGED_SCHEMA)
 
 
 def quarantined_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(table_dir, "quarantine"))
+    """Rejected rows of every shard loaded so far, with the reason."""
+    return _read_or_empty(spark, os.path.join(table_dir, "quarantine"), QUARANTINE_SCHEMA)
 
 
 def views_table(spark: SparkSession, table_dir: str) -> DataFrame:
