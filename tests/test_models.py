@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courselens.ml.features import hash_split_column
 from courselens.ml.metrics import binary_label_rates, regression_metrics
 from courselens.plans import fitness as G
 from courselens.plans import houses as H
@@ -66,11 +65,10 @@ def test_holdout_split_is_stable(spark):
     houses = spark.read.parquet(f"{path}/house_sales.parquet")
     a = H.holdout_split(houses)
     b = H.holdout_split(houses.repartition(7).orderBy(F.rand(3)))
-    key = [c for c in houses.columns]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.drop("split").exceptAll(houses).count() == 0 and a.count() == houses.count()
     share = a.where("split = 'holdout'").count() / a.count()
-    assert 0.17 < share < 0.23, key
+    assert 0.17 < share < 0.23
 
 
 def test_price_model_acceptance(spark):
