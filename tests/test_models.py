@@ -69,6 +69,10 @@ def test_holdout_split_is_stable(spark):
     assert a.drop("split").exceptAll(houses).count() == 0 and a.count() == houses.count()
     share = a.where("split = 'holdout'").count() / a.count()
     assert 0.17 < share < 0.23
+    large = H.run_house_holdout_split(spark, data_dir("sf0.1"))
+    n = large.count()
+    assert n >= 10_000
+    assert 0.19 <= large.where("split = 'holdout'").count() / n <= 0.21
 
 
 def test_price_model_acceptance(spark):
