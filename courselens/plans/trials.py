@@ -17,7 +17,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.functions.rules import converted_label, country_group
+from courselens.functions.rules import EUROPE_CODES, converted_label, country_group
 from courselens.ml.features import assembler, hash_split
 from courselens.ml.metrics import accuracy
 from courselens.session import job_dir
@@ -206,13 +206,11 @@ def run_trial_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # The same reports in plain SQL over the exported table.
 
-_GROUP_SQL = """
+_GROUP_SQL = f"""
 CASE WHEN country IS NULL THEN NULL
      WHEN country IN ('US', 'UK') THEN country
      WHEN country = 'IN' THEN 'India'
-     WHEN country IN ('AT', 'BE', 'BG', 'CH', 'CY', 'CZ', 'DE', 'DK', 'EE', 'EL', 'ES', 'EU', 'FI',
-                      'FR', 'HR', 'HU', 'IE', 'IS', 'IT', 'LI', 'LT', 'LU', 'LV', 'MT', 'NL', 'NO',
-                      'PL', 'PT', 'RO', 'SE', 'SI', 'SK') THEN 'EUROPE'
+     WHEN country IN ({", ".join(f"'{c}'" for c in EUROPE_CODES)}) THEN 'EUROPE'
      ELSE 'OTHER' END
 """
 
