@@ -151,23 +151,22 @@ _RULE = re.compile(r"^(\s*)(If|Else|Predict)\s*:?\s*\(?(.*?)\)?$")
 def tree_rules(trials: DataFrame, seed: int = 42) -> DataFrame:
     """The fitted tree as rows: node (pre-order), depth, kind (If/Else/Predict) and rule text.
 
-    Feature indexes in the rules are replaced by feature names.
+    Read from the model's printed form, where each level is indented one
+    space further; feature indexes are replaced by feature names.  The tree
+    has at most 2^4 - 1 nodes, so this runs on the driver.
     """
     train, _ = _split(trials, seed)
     model = fit_tree(train, seed)
-    text = model.stages[-1].toDebugString
-    rows = []
-    for line in text.splitlines()[1:]:
+    parsed = []
+    for line in model.stages[-1].toDebugString.splitlines()[1:]:
         match = _RULE.match(line)
-        if not match:
-            continue
-        indent, kind, rule = match.groups()
-        for i, name in enumerate(FEATURES):
-            rule = rule.replace(f"feature {i} ", f"{name} ")
-        rows.append((len(rows), len(indent) // 1, kind, rule.strip()))
-    depth0 = min((r[1] for r in rows), default=0)
-    step = min((r[1] - depth0 for r in rows if r[1] > depth0), default=1)
-    rows = [(n, (d - depth0) // step, k, r) for n, d, k, r in rows]
+        if match:
+            indent, kind, rule = match.groups()
+            for i, name in enumerate(FEATURES):
+                rule = rule.replace(f"feature {i} ", f"{name} ")
+            parsed.append((len(indent), kind, rule.strip()))
+    top = min((indent for indent, _, _ in parsed), default=0)
+    rows = [(node, indent - top, kind, rule) for node, (indent, kind, rule) in enumerate(parsed)]
     return trials.sparkSession.createDataFrame(rows, "node int, depth int, kind string, rule string")
 
 
