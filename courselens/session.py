@@ -17,17 +17,43 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Target bytes per task for scans and shuffles: large enough to keep task
+# overhead low, small enough to sort and aggregate in executor memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Scan and shuffle sizing for a job reading about ``input_bytes``.
+
+    Scans split files into ``partition_bytes`` pieces.  Shuffles start with
+    one partition per ``partition_bytes`` of input (at least 200) so no
+    reducer receives more than it can sort in memory, and adaptive execution
+    merges the small ones back to about ``partition_bytes`` and splits skewed
+    ones.  At 100 TB this starts near 400,000 shuffle partitions.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "courselens",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings every job relies on.
 
     UTC session time keeps timestamp-without-zone columns and calendar
     fields stable; AQE re-plans joins and coalesces small shuffle output at
-    run time; the web UI stays off.
+    run time; the web UI stays off.  ``input_bytes`` sizes scans and shuffles
+    with :func:`scale_settings`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,6 +67,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if input_bytes:
+        conf.update(scale_settings(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
