@@ -1,0 +1 @@
+"""Business rules, parsing and text cleaning as native Column expressions."""

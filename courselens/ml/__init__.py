@@ -1,0 +1 @@
+"""Reproducible splits, category encoders and model metrics."""

@@ -1,0 +1 @@
+"""Reusable DataFrame steps: size-checked joins, latest rows per key, rankings."""

@@ -1,0 +1 @@
+"""Readers for exported tables and raw files, and text sinks."""

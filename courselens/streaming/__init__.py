@@ -1,0 +1 @@
+"""Feeds, windowed counts and the streaming jobs."""
