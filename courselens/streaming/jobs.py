@@ -322,7 +322,10 @@ def course_top_k(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("day", F.to_date("window_start")).persist()
         try:
-            batch.write.mode("overwrite").partitionBy("day").parquet(f"{counts_path}/batch_id={batch_id}")
+            # One file per day: a trigger's changed counts are small aggregates.
+            batch.repartition("day").write.mode("overwrite").partitionBy("day").parquet(
+                f"{counts_path}/batch_id={batch_id}"
+            )
             # One row per day touched by this micro-batch.
             days = [r.day for r in batch.select("day").distinct().collect()]
             if not days:
