@@ -68,6 +68,16 @@ def level_counts(logs: DataFrame) -> DataFrame:
     return logs.groupBy("level").agg(F.count(F.lit(1)).alias("count"))
 
 
+def level_counts_from_lines(lines: DataFrame, delimiter: str = ":", column: str = "value") -> DataFrame:
+    """Counts of raw log lines by their level, the text before the first ``delimiter``.
+
+    For exports that are plain text lines such as ``WARN: Tuesday 4 September 0405``
+    (read with ``spark.read.text``); a line without the delimiter counts whole.
+    """
+    level = F.substring_index(F.col(column), delimiter, 1)
+    return lines.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def level_count_lines(logs: DataFrame) -> DataFrame:
     """``LEVEL: count`` text lines, one per level."""
     return level_counts(logs).select(

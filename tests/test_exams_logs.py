@@ -133,3 +133,15 @@ def test_wide_tables_carry_the_long_cells(spark):
     counts = X.pivot_subject_year_counts(exams)
     total = counts.select(sum(F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in counts.columns[1:]).alias("n"))
     assert total.groupBy().sum("n").first()[0] == exams.count()
+
+
+def test_level_counts_from_raw_lines(spark):
+    # Log lines made up for the test.
+    lines = spark.createDataFrame(
+        [("WARN: Tuesday 4 September 0405",), ("ERROR: Tuesday 4 September 0408",), ("FATAL: Wednesday 5 September 1632",),
+         ("ERROR: Friday 7 September 1854",), ("WARN: Saturday 8 September 1942",), ("ERROR: Monday 10 September 0011",),
+         ("no delimiter here",)],
+        "value string",
+    )
+    got = {r.level: r["count"] for r in L.level_counts_from_lines(lines).collect()}
+    assert got == {"ERROR": 3, "WARN": 2, "FATAL": 1, "no delimiter here": 1}
