@@ -31,18 +31,25 @@ from courselens.streaming.feeds import table_feed
 from courselens.streaming.windows import rank_within_windows, windowed_counts
 
 # Settings a stateful query keeps for its whole life (they are recorded in its
-# checkpoint at first start): state split into STATE_PARTITIONS partitions,
-# held in RocksDB off the JVM heap so large window state spills to local disk
-# instead of exhausting executor memory, with changelog checkpoints so each
-# micro-batch uploads only the keys it changed.
-STATE_PARTITIONS = "16"
+# checkpoint at first start): state held in RocksDB off the JVM heap, so large
+# window state spills to local disk instead of exhausting executor memory,
+# with changelog checkpoints so each micro-batch uploads only the keys it
+# changed.
 STATE_CONF = {
-    "spark.sql.shuffle.partitions": STATE_PARTITIONS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Number of state partitions for a new query; by default one per core of the
+# cluster (Spark's default parallelism), so state spreads over every executor.
+STATE_PARTITIONS_CONF = "spark.courselens.streaming.statePartitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: the setting above, else the cluster's cores."""
+    configured = spark.conf.get(STATE_PARTITIONS_CONF, None)
+    return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism)
 
 
 # Triggers for live feeds: the log feed is counted every 2 seconds and the view
@@ -54,15 +61,16 @@ REPLAY_TRIGGER = {"availableNow": True}
 
 
 def _run(writer, trigger: dict | None, spark: SparkSession | None = None):
-    """Start a query (stateful ones with STATE_CONF) and, for a one-off trigger, wait for it."""
+    """Start a query with the state settings and, for a one-off trigger, wait for it."""
     trigger = trigger or REPLAY_TRIGGER
     if spark is None:
         query = writer.trigger(**trigger).start()
     else:
         # A streaming query copies the session conf when it starts, so the
         # session's own settings are restored right after.
-        previous = {key: spark.conf.get(key, None) for key in STATE_CONF}
-        for key, value in STATE_CONF.items():
+        conf = {**STATE_CONF, "spark.sql.shuffle.partitions": str(state_partitions(spark))}
+        previous = {key: spark.conf.get(key, None) for key in conf}
+        for key, value in conf.items():
             spark.conf.set(key, value)
         try:
             query = writer.trigger(**trigger).start()
@@ -169,7 +177,7 @@ def sliding_counts_by_panes(
             if not days:
                 return
             stored = (
-                spark.read.parquet(panes_path)
+                batch.sparkSession.read.parquet(panes_path)
                 .where(F.col("day").isin(days))
                 .groupBy("pane", *keys)
                 .agg(F.max(count_name).alias(count_name))
@@ -330,7 +338,7 @@ def course_top_k(
             days = [r.day for r in batch.select("day").distinct().collect()]
             if not days:
                 return
-            stored = spark.read.parquet(counts_path).where(F.col("day").isin(days))
+            stored = batch.sparkSession.read.parquet(counts_path).where(F.col("day").isin(days))
             touched = batch.select("window_start").distinct()
             current = (
                 stored.join(touched, "window_start", "left_semi")
