@@ -5,13 +5,16 @@ chapter or a view time are quarantined with their shard and a reason.  Among
 accepted rows sharing an identity, the table keeps the earliest
 ``received_at`` and the shard that delivered it (ties: smallest shard name).
 
-Loads are idempotent and order-free:
+Loads are append-only, idempotent and order-free:
 
-* each load replaces the staged rows of exactly the shards it contains
-  (dynamic partition overwrite keyed by shard), so reloading a shard adds
-  nothing and a load that stopped half-way is repaired by running it again;
-* the views table is a min-merge of the staged rows by identity, which
-  gives the same result whatever the order or repetition of loads.
+* each load writes its rows into new folders named by a time-ordered load
+  id, partitioned by shard, and never touches earlier loads; its list of
+  shards, written last, marks it complete;
+* readers keep, for every shard, only its rows from the latest complete load
+  that carried it, so reloading a shard replaces it, and a load that stopped
+  part-way is ignored until it is run again;
+* the views table is a min-merge of those rows by identity, which gives the
+  same result whatever the order or repetition of loads.
 
 Each load costs one pass over its own shards; only publishing the merged
 table touches every staged row, in one shuffle keyed by view identity.
@@ -20,12 +23,15 @@ table touches every staged row, in one shuffle keyed by view identity.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courselens.operators.relational import bounded_broadcast
 from courselens.session import job_dir
 from courselens.sources.tables import SCHEMAS, read_table
 
@@ -63,32 +69,68 @@ def merge_views(rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_load(rows: DataFrame, table_dir: str) -> None:
-    """Stage one load of shard rows under ``table_dir``; shards in the load replace earlier copies."""
+def new_load_id() -> str:
+    """A load id that sorts by time: nanoseconds since the epoch plus a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def stage_load(rows: DataFrame, table_dir: str, load_id: str | None = None) -> str:
+    """Stage one load of shard rows under ``table_dir`` in new load folders; return its id.
+
+    Accepted and rejected rows are written first and the load's shard list
+    last: a load counts only once its shard list exists, so a load that
+    stopped part-way is ignored and simply run again.
+    """
+    load_id = load_id or new_load_id()
     for frame, sub in ((accepted_views(rows), "staged"), (rejected_views(rows), "quarantine")):
-        (
-            frame.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("shard")
-            .parquet(os.path.join(table_dir, sub))
+        frame.write.mode("errorifexists").partitionBy("shard").parquet(
+            os.path.join(table_dir, sub, f"load={load_id}")
         )
+    rows.select("shard").distinct().write.mode("errorifexists").parquet(
+        os.path.join(table_dir, "loads", f"load={load_id}")
+    )
+    return load_id
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
+        return None
+
+
+def latest_loads(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """(shard, load): the latest completed load of every shard, one row per shard."""
+    loads = _read(
+        spark,
+        os.path.join(table_dir, "loads"),
+        T.StructType([T.StructField("shard", T.StringType()), T.StructField("load", T.StringType())]),
+    )
+    if loads is None:
+        return None
+    return loads.groupBy("shard").agg(F.max("load").alias("load"))
+
+
+def _as_of_latest_loads(spark: SparkSession, table_dir: str, sub: str, schema: T.StructType) -> DataFrame:
+    with_load = T.StructType(schema.fields + [T.StructField("load", T.StringType())])
+    latest = latest_loads(spark, table_dir)
+    rows = _read(spark, os.path.join(table_dir, sub), with_load)
+    if latest is None or rows is None:
         return spark.createDataFrame([], schema)
+    # One row per shard: small next to the rows it selects.
+    return rows.join(bounded_broadcast(latest), ["shard", "load"], "left_semi").select(
+        *schema.fieldNames()
+    )
 
 
 def staged_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Accepted rows of every shard loaded so far."""
-    return _read_or_empty(spark, os.path.join(table_dir, "staged"), STAGED_SCHEMA)
+    """Accepted rows of every shard, as of its latest completed load."""
+    return _as_of_latest_loads(spark, table_dir, "staged", STAGED_SCHEMA)
 
 
 def quarantined_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rejected rows of every shard loaded so far, with the reason."""
-    return _read_or_empty(spark, os.path.join(table_dir, "quarantine"), QUARANTINE_SCHEMA)
+    """Rejected rows of every shard with the reason, as of the shard's latest completed load."""
+    return _as_of_latest_loads(spark, table_dir, "quarantine", QUARANTINE_SCHEMA)
 
 
 def views_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -97,9 +139,12 @@ def views_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Write the merged views table next to the staged shards and return it as written."""
-    path = os.path.join(table_dir, "views")
-    views_table(spark, table_dir).write.mode("overwrite").parquet(path)
+    """Write the merged views table as a new version next to the staged shards; return it.
+
+    Versions sort by time under ``views/``; earlier versions are left in place.
+    """
+    path = os.path.join(table_dir, "views", f"version={new_load_id()}")
+    views_table(spark, table_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

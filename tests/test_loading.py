@@ -61,3 +61,38 @@ def test_subtitle_files_round_trip(spark):
     assert_same_rows(rows_of(read), [tuple(r) for r in lines[["file_name", "line_no", "line"]].itertuples(index=False)])
     stop = spark.read.parquet(f"{path}/stopwords.parquet")
     assert_same_rows(rows_of(K.top_keywords(read, stop)), sql_rows(path, K.TOP_KEYWORDS_SQL), ordered=True)
+
+
+def test_reloaded_shard_replaces_its_earlier_rows(spark):
+    import datetime as dt
+
+    from courselens.sources.tables import SCHEMAS
+
+    t = dt.datetime(2026, 1, 1)
+    first = spark.createDataFrame(
+        [(1, 10, t, t, "views-0001.csv"), (2, 10, None, t, "views-0001.csv"), (3, 11, t, t, "views-0002.csv")],
+        SCHEMAS["chapter_views"],
+    )
+    corrected = spark.createDataFrame([(4, 12, t, t, "views-0001.csv")], SCHEMAS["chapter_views"])
+    table = tempfile.mkdtemp(prefix="views-table-")
+    V.stage_load(first, table)
+    V.stage_load(corrected, table)
+    users = sorted(r.user_id for r in V.publish_views(spark, table).collect())
+    assert users == [3, 4]
+    assert V.quarantined_rows(spark, table).count() == 0
+
+
+def test_incomplete_load_is_ignored(spark):
+    import datetime as dt
+    import os
+
+    from courselens.sources.tables import SCHEMAS
+
+    t = dt.datetime(2026, 1, 1)
+    good = spark.createDataFrame([(1, 10, t, t, "views-0001.csv")], SCHEMAS["chapter_views"])
+    table = tempfile.mkdtemp(prefix="views-table-")
+    V.stage_load(good, table)
+    # A later load that wrote its rows but stopped before recording its shard list.
+    stray = spark.createDataFrame([(9, 99, t, t, "views-0001.csv")], SCHEMAS["chapter_views"])
+    V.accepted_views(stray).write.partitionBy("shard").parquet(os.path.join(table, "staged", "load=99999999999999999999-x"))
+    assert [r.user_id for r in V.publish_views(spark, table).collect()] == [1]
