@@ -93,7 +93,7 @@ def segment(competitors: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 2
 def competitor_segments(competitors: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
     """Cluster of every competitor used; the fitted centres are saved under ``out_dir``."""
     assigned, model = segment(competitors, k)
-    model.write().overwrite().save(f"{out_dir}/kmeans")
+    model.write().save(f"{out_dir}/kmeans")
     centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     competitors.sparkSession.createDataFrame(centres, "cluster int, centre array<double>").write.mode(
         "errorifexists"

@@ -156,7 +156,7 @@ def price_model(
         )
         pipeline = Pipeline(stages=[*encode, assembler(numeric + vectors + ["waterfront"]), tuner])
         model = pipeline.fit(train)
-        model.write().overwrite().save(f"{out_dir}/model")
+        model.write().save(f"{out_dir}/model")
         best = model.stages[-1].bestModel
 
         scored_train = model.transform(train).withColumn("subset", F.lit("train"))

@@ -128,7 +128,7 @@ def top_courses(model, k: int = 5) -> DataFrame:
 def recommend(course_ratings: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
     """Fit, save the factors, write and return the top-``k`` recommendations of every user."""
     model, observed = fit_factors(course_ratings)
-    model.write().overwrite().save(f"{out_dir}/als")
+    model.write().save(f"{out_dir}/als")
     top_courses(model, k).write.mode("errorifexists").parquet(f"{out_dir}/recommendations")
     return course_ratings.sparkSession.read.parquet(f"{out_dir}/recommendations")
 

@@ -94,7 +94,7 @@ def forecast(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism:
         lr = LinearRegression(labelCol="next_month_views", featuresCol="features")
         evaluator = RegressionEvaluator(labelCol="next_month_views", metricName="r2")
         model = _tuned_pipeline(lr, evaluator, seed, parallelism).fit(train)
-        model.write().overwrite().save(f"{out_dir}/model")
+        model.write().save(f"{out_dir}/model")
         scored_train = model.transform(train).select(*KEY, "next_month_views", "prediction")
         scored_holdout = model.transform(holdout).select(*KEY, "next_month_views", "prediction")
         metrics = forecast_metrics(scored_train, scored_holdout)
@@ -137,7 +137,7 @@ def churn(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int
         lr = LogisticRegression(labelCol="label", featuresCol="features", threshold=0.5)
         evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
         model = _tuned_pipeline(lr, evaluator, seed, parallelism).fit(train)
-        model.write().overwrite().save(f"{out_dir}/model")
+        model.write().save(f"{out_dir}/model")
         train_accuracy = accuracy(model.transform(train)).first()["accuracy"]
         _write_params(
             subscribers.sparkSession,

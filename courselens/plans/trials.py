@@ -115,7 +115,7 @@ def conversion_tree(trials: DataFrame, out_dir: str, seed: int = 42) -> DataFram
     """Holdout predictions of the depth-3 tree; the tree and its accuracy are written."""
     train, holdout = _split(trials, seed)
     model = fit_tree(train, seed)
-    model.write().overwrite().save(f"{out_dir}/tree")
+    model.write().save(f"{out_dir}/tree")
     scored = _scored(model, holdout)
     scored.write.mode("errorifexists").parquet(f"{out_dir}/holdout_predictions")
     result = trials.sparkSession.read.parquet(f"{out_dir}/holdout_predictions")
@@ -134,7 +134,7 @@ def conversion_forest(trials: DataFrame, out_dir: str, seed: int = 42) -> DataFr
         tree = fit_tree(train, seed)
     finally:
         train.unpersist()
-    forest.write().overwrite().save(f"{out_dir}/forest")
+    forest.write().save(f"{out_dir}/forest")
     scored = _scored(forest, holdout)
     scored.write.mode("errorifexists").parquet(f"{out_dir}/holdout_predictions")
     result = trials.sparkSession.read.parquet(f"{out_dir}/holdout_predictions")
