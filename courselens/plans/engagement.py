@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselens.functions.rules import score_points
-from courselens.operators.relational import bounded_broadcast, has_at_most, latest_per_key
+from courselens.operators.relational import (
+    bounded_broadcast,
+    coalesce_default,
+    has_at_most,
+    latest_per_key,
+)
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
 
@@ -116,7 +121,7 @@ def course_scores(
         .agg(F.sum("points").cast("bigint").alias("score"))
     )
     report = courses.select("course_id", "title").join(scores, "course_id", "left").select(
-        "course_id", "title", F.coalesce("score", F.lit(-1)).cast("bigint").alias("score")
+        "course_id", "title", coalesce_default("score", -1).cast("bigint").alias("score")
     )
     if order_by == "score":
         return report.orderBy(F.desc("score"), F.asc("course_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.text import clean_token, is_number, space_tokens
 from courselens.operators.ranking import rank_all, top_k, top_k_per_group
-from courselens.operators.relational import bounded_broadcast
+from courselens.operators.relational import lookup_join
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
 
@@ -46,8 +46,8 @@ def meaningful_words(lines: DataFrame, stopwords: DataFrame, keep=("file_name",)
         .select(*keep, clean_token(F.col("token")).alias("word"))
         .where(F.col("word") != F.lit(""))
     )
-    stop = bounded_broadcast(stopwords.select("word").distinct(), STOP_LIST_ROWS)
-    return words.join(stop, "word", "left_anti").where(~is_number(F.col("word")))
+    stop = stopwords.select("word").distinct()
+    return lookup_join(words, stop, "word", "left_anti", STOP_LIST_ROWS).where(~is_number(F.col("word")))
 
 
 def word_counts(lines: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.functions.parsing import parse_datetime
+from courselens.functions.parsing import month_name, parse_datetime
 from courselens.functions.rules import MONTH_NAMES
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
@@ -126,7 +126,7 @@ def monthly_report_sql(logs: DataFrame, view: str = "server_logs_raw") -> DataFr
 def month_pivot(logs: DataFrame) -> DataFrame:
     """One row per level with a valid row; a count column per calendar month, 0 when empty."""
     valid = logs.select(
-        "level", F.date_format(parse_datetime(F.col("datetime")), "MMMM").alias("month")
+        "level", month_name(parse_datetime(F.col("datetime"))).alias("month")
     ).where(F.col("month").isNotNull())
     pivoted = valid.groupBy("level").pivot("month", MONTH_NAMES).count().na.fill(0, MONTH_NAMES)
     return pivoted.select("level", *[F.col(m).cast("bigint").alias(m) for m in MONTH_NAMES])

@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.operators.relational import bounded_broadcast, has_at_most
+from courselens.operators.relational import has_at_most, values_in
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
 
@@ -51,8 +51,7 @@ def default_history_users(course_ratings: DataFrame, n: int = 5) -> DataFrame:
 def viewing_history(course_ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Every rating row of the chosen users (default: the five smallest ids), repeats kept."""
     chosen = users if users is not None else default_history_users(course_ratings)
-    ids = chosen.select("userId").distinct()
-    return ratings(course_ratings).join(bounded_broadcast(ids), "userId", "left_semi")
+    return values_in(ratings(course_ratings), "userId", chosen)
 
 
 def fit_factors(course_ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, seed: int = 42):

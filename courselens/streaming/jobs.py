@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from courselens.functions.parsing import parse_datetime
-from courselens.operators.relational import bounded_broadcast
+from courselens.operators.relational import bounded_broadcast, lookup_join
 from courselens.plans.engagement import CATALOGUE_ROWS, chapter_catalogue
 from courselens.plans.logs import LEVELS, normalised_level
 from courselens.session import job_dir
@@ -281,8 +281,8 @@ def level_counts_watermarked(
 
 def views_with_course(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Views of known chapters with their course id (stream-static broadcast join)."""
-    catalogue = bounded_broadcast(chapter_catalogue(chapters), CATALOGUE_ROWS)
-    return views.where(F.col("chapter_id").isNotNull()).join(catalogue, "chapter_id")
+    known = views.where(F.col("chapter_id").isNotNull())
+    return lookup_join(known, chapter_catalogue(chapters), "chapter_id", "inner", CATALOGUE_ROWS)
 
 
 def course_views_sliding(

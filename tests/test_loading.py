@@ -96,3 +96,24 @@ def test_incomplete_load_is_ignored(spark):
     stray = spark.createDataFrame([(9, 99, t, t, "views-0001.csv")], SCHEMAS["chapter_views"])
     V.accepted_views(stray).write.partitionBy("shard").parquet(os.path.join(table, "staged", "load=99999999999999999999-x"))
     assert [r.user_id for r in V.publish_views(spark, table).collect()] == [1]
+
+
+def test_csv_exports_round_trip(spark):
+    import os
+
+    from courselens.plans import exams as X
+    from courselens.sources.files import read_all_text_csv, read_csv_inferred, write_text_lines
+
+    path = data_dir("sf0.001")
+    exams = spark.read.parquet(f"{path}/exam_results.parquet")
+    folder = tempfile.mkdtemp(prefix="csv-")
+    exams.toPandas().to_csv(os.path.join(folder, "exams.csv"), index=False)
+    as_text = read_all_text_csv(spark, os.path.join(folder, "exams.csv"), X.EXAM_COLUMNS)
+    # The export's empty fields read back as NULL, as they were written.
+    want = exams.withColumn("student_id", F.col("student_id").cast("string")).na.replace("", None)
+    assert as_text.exceptAll(want).count() == 0 and want.exceptAll(as_text).count() == 0
+    inferred = read_csv_inferred(spark, os.path.join(folder, "exams.csv"))
+    assert dict(inferred.dtypes)["student_id"] in ("int", "bigint") and inferred.count() == exams.count()
+    out = os.path.join(tempfile.mkdtemp(prefix="text-"), "lines")
+    write_text_lines(exams.select("subject"), out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(r.subject for r in exams.collect())
