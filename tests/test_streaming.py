@@ -184,3 +184,25 @@ def test_tumbling_counts_in_sql_over_a_streaming_view(spark):
         sql_view="view_feed",
     )
     assert_same_rows(rows_of(result), sql_rows(path, J.STREAM_COURSE_VIEWS_TUMBLING_SQL))
+
+
+def test_live_trigger_keeps_running_until_stopped(spark):
+    source = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="job-")
+    before = {q.id for q in spark.streams.active}
+    J.level_counts_sliding(table_feed(spark, source, "server_logs"), out, trigger=J.LOG_FEED_TRIGGER)
+    started = [q for q in spark.streams.active if q.id not in before]
+    assert len(started) == 1
+    query = started[0]
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = J.latest_counts(
+        spark,
+        os.path.join(out, "updates"),
+        spark.read.parquet(os.path.join(out, "updates")).drop("batch_id").schema,
+        ["window_start", "window_end", "level"],
+        "count",
+    )
+    assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
