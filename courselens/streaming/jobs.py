@@ -34,12 +34,13 @@ from courselens.streaming.windows import rank_within_windows, windowed_counts
 # checkpoint at first start): state held in RocksDB off the JVM heap, so large
 # window state spills to local disk instead of exhausting executor memory,
 # with changelog checkpoints so each micro-batch uploads only the keys it
-# changed.
+# changed, and without the running row count that costs a read per write.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Number of state partitions for a new query; by default one per core of the
 # cluster (Spark's default parallelism), so state spreads over every executor.
