@@ -128,6 +128,25 @@ def course_scores(
     return report.orderBy(F.desc("title"), F.asc("course_id"))
 
 
+def course_engagement_bands(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per course with a counted view, how many viewers earned 0, 2, 4 and 10 points.
+
+    The score of a course is 2, 4 and 10 times the last three counts; the
+    spread shows whether it comes from a few devoted viewers or many light ones.
+    """
+    bands = [0, 2, 4, 10]
+    counted = (
+        points_per_viewer(views, chapters)
+        .groupBy("course_id")
+        .pivot("points", bands)
+        .agg(F.count(F.lit(1)))
+    )
+    return counted.select(
+        "course_id",
+        *[F.coalesce(F.col(str(b)), F.lit(0)).cast("bigint").alias(f"viewers_{b}") for b in bands],
+    )
+
+
 def course_scores_by_month(views: DataFrame, chapters: DataFrame, courses: DataFrame) -> DataFrame:
     """Score per titled course and calendar month (``yyyy-MM``), each month on its own views."""
     monthly = views.where(F.col("viewed_at").isNotNull()).withColumn(
@@ -300,6 +319,10 @@ def run_course_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_course_engagement_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return course_engagement_bands(_views(spark, data_dir), read_table(spark, data_dir, "chapters"))
+
+
 def run_user_course_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_course_points(_views(spark, data_dir), read_table(spark, data_dir, "chapters"))
 
@@ -397,6 +420,15 @@ SELECT user_id, course_id, CAST(chapters_seen AS BIGINT) AS chapters_seen,
 FROM points
 """
 
+COURSE_ENGAGEMENT_BANDS_SQL = _POINTS_SQL + """
+SELECT course_id,
+       count(CASE WHEN points = 0 THEN 1 END) AS viewers_0,
+       count(CASE WHEN points = 2 THEN 1 END) AS viewers_2,
+       count(CASE WHEN points = 4 THEN 1 END) AS viewers_4,
+       count(CASE WHEN points = 10 THEN 1 END) AS viewers_10
+FROM points GROUP BY course_id
+"""
+
 COURSE_SCORES_BY_COUNTRY_SQL = _POINTS_SQL + """,
 latest AS (
   SELECT customer_id, arg_max({'country': country}, observation_date).country AS country

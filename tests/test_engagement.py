@@ -55,6 +55,7 @@ def test_score_band_edges(spark):
 CASES = [
     (E.run_course_scores, E.COURSE_SCORES_SQL, True),
     (E.run_course_score_ranking, E.COURSE_SCORE_RANKING_SQL, True),
+    (E.run_course_engagement_bands, E.COURSE_ENGAGEMENT_BANDS_SQL, False),
     (E.run_user_course_points, E.USER_COURSE_POINTS_SQL, False),
     (E.run_course_scores_by_month, E.COURSE_SCORES_BY_MONTH_SQL, False),
     (E.run_course_scores_by_country, E.COURSE_SCORES_BY_COUNTRY_SQL, False),
