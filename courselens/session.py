@@ -82,11 +82,12 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
+    Reads ``spark.checkpoint.dir`` from the session, or else the checkpoint
+    folder already set on the SparkContext.  When neither is set and the
     session runs in local mode, a fresh temporary folder is created and set;
     on a cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
