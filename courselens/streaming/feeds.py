@@ -24,15 +24,19 @@ def table_feed(
 
     A table stored as a folder streams its part files; a table stored as one
     file is picked out of ``data_dir`` by name, since a file stream reads
-    folders.
+    folders.  Which of the two it is comes from the table's file listing, so
+    it works the same on local and distributed file systems.
     """
     path = table_path(data_dir, table)
+    name = os.path.basename(path.rstrip("/"))
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    single_file = any(f.rstrip("/").endswith("/" + name) for f in files)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", name).parquet(data_dir)
+    return reader.parquet(path)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

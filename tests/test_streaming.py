@@ -206,3 +206,14 @@ def test_live_trigger_keeps_running_until_stopped(spark):
         "count",
     )
     assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
+
+
+def test_table_feed_reads_a_folder_table(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    source = data_dir("sf0.001")
+    spark.read.parquet(os.path.join(source, "server_logs.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "server_logs.parquet")
+    )
+    out = tempfile.mkdtemp(prefix="job-")
+    result = J.level_counts_sliding(table_feed(spark, folder, "server_logs"), out)
+    assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
