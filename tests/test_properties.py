@@ -100,3 +100,43 @@ def test_merge_views_keeps_earliest_arrival(spark, raw):
         if key not in best or (r, s) < best[key]:
             best[key] = (r, s)
     assert got == sorted(k + v for k, v in best.items())
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 4), st.sampled_from(["2025-09-30", "2025-10-31", "2025-11-30"]), st.one_of(st.none(), st.sampled_from(["DE", "US"]))),
+        max_size=30,
+        unique_by=lambda r: (r[0], r[1]),
+    )
+)
+def test_latest_per_key_keeps_the_newest_row(spark, rows):
+    from courselens.operators.relational import latest_per_key
+
+    df = spark.createDataFrame(rows, "customer_id int, observation_date string, country string")
+    got = sorted(tuple(r) for r in latest_per_key(df, "customer_id", "observation_date", ["country"]).collect())
+    newest = {}
+    for c, d, country in rows:
+        if c not in newest or d > newest[c][0]:
+            newest[c] = (d, country)
+    assert got == sorted((c, v[1]) for c, v in newest.items())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 1)), max_size=40))
+def test_label_rates_match_counting(spark, pairs):
+    from courselens.ml.metrics import binary_label_rates
+
+    df = spark.createDataFrame(pairs, "label int, prediction int")
+    got = {r.label: (r.tpr, r.fpr, r.recall) for r in binary_label_rates(df).collect()}
+
+    def rate(num, den):
+        return None if den == 0 else num / den
+
+    for c in (0, 1):
+        pos = sum(1 for y, _ in pairs if y == c)
+        neg = len(pairs) - pos
+        tp = sum(1 for y, p in pairs if y == c and p == c)
+        fp = sum(1 for y, p in pairs if y != c and p == c)
+        recall = rate(sum(1 for y, p in pairs if y == 1 and p == 1), sum(1 for y, _ in pairs if y == 1))
+        assert got[c] == (rate(tp, pos), rate(fp, neg), recall)
