@@ -16,6 +16,8 @@ Sinks are written so a replayed micro-batch changes nothing:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,14 +112,54 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
+def _newest_partition(spark: SparkSession, path: str, column: str) -> int | None:
+    """Largest ``column=<n>`` folder under ``path``, from the file listing alone."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return None
+    found = [int(m.group(1)) for f in files for m in [re.search(rf"/{column}=(\d+)/", f)] if m]
+    return max(found) if found else None
+
+
 def latest_counts(
-    spark: SparkSession, path: str, schema: StructType, keys: list[str], count_col: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    count_col: str,
+    snapshots: str | None = None,
 ) -> DataFrame:
-    """Final counts from update-mode batch folders: each key's largest emitted count."""
-    updates = read_output(spark, path, schema)
+    """Final counts from update-mode batch folders: each key's largest emitted count.
+
+    With ``snapshots``, the newest snapshot written by :func:`compact_counts`
+    stands in for every batch it covers, so only later batches are read.
+    """
+    upto = _newest_partition(spark, snapshots, "upto") if snapshots else None
+    updates = read_output(spark, path, StructType(schema.fields + [StructField("batch_id", LongType())]))
+    if upto is not None:
+        newer = updates.where(F.col("batch_id") > upto).select(*schema.fieldNames())
+        updates = newer.unionByName(spark.read.schema(schema).parquet(f"{snapshots}/upto={upto}"))
     return updates.groupBy(*keys).agg(F.max(count_col).alias(count_col))
 
 
+def compact_counts(
+    spark: SparkSession, out_dir: str, schema: StructType, keys: list[str], count_col: str
+) -> int | None:
+    """Write the current counts of an update-mode job as a snapshot; return the batch it covers.
+
+    Nothing is removed: the snapshot is a new folder ``snapshots/upto=<batch>``
+    that later reads start from instead of re-reading every batch folder.
+    """
+    updates, snapshots = f"{out_dir}/updates", f"{out_dir}/snapshots"
+    upto = _newest_partition(spark, updates, "batch_id")
+    if upto is None or upto == _newest_partition(spark, snapshots, "upto"):
+        return upto
+    current = latest_counts(spark, updates, schema, keys, count_col, snapshots)
+    current.write.mode("errorifexists").parquet(f"{snapshots}/upto={upto}")
+    return upto
+
+
 # --------------------------------------------------------------------------
 # Log feed
 
@@ -211,7 +253,9 @@ def sliding_counts_by_panes(
         + [rows.schema[k] for k in keys]
         + [StructField(count_name, LongType())]
     )
-    return latest_counts(spark, updates_path, schema, ["window_start", "window_end", *keys], count_name)
+    return latest_counts(
+        spark, updates_path, schema, ["window_start", "window_end", *keys], count_name, f"{out_dir}/snapshots"
+    )
 
 
 def level_counts_sliding(
@@ -240,7 +284,12 @@ def level_counts_sliding(
         spark,
     )
     return latest_counts(
-        spark, f"{out_dir}/updates", counts.schema, ["window_start", "window_end", "level"], "count"
+        spark,
+        f"{out_dir}/updates",
+        counts.schema,
+        ["window_start", "window_end", "level"],
+        "count",
+        f"{out_dir}/snapshots",
     )
 
 
@@ -303,7 +352,12 @@ def course_views_sliding(
         spark,
     )
     return latest_counts(
-        spark, f"{out_dir}/updates", counts.schema, ["window_start", "window_end", "course_id"], "views"
+        spark,
+        f"{out_dir}/updates",
+        counts.schema,
+        ["window_start", "window_end", "course_id"],
+        "views",
+        f"{out_dir}/snapshots",
     )
 
 

@@ -217,3 +217,29 @@ def test_table_feed_reads_a_folder_table(spark):
     out = tempfile.mkdtemp(prefix="job-")
     result = J.level_counts_sliding(table_feed(spark, folder, "server_logs"), out)
     assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
+
+
+def test_compacted_counts_equal_uncompacted(spark):
+    source = data_dir("sf0.001")
+    src, files = _split_table(spark, source, "server_logs", 3)
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    out = tempfile.mkdtemp(prefix="job-")
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["server_logs"]).option("maxFilesPerTrigger", 1).parquet(feed_dir)
+        return J.level_counts_sliding(stream, out)
+
+    _release(src, files[0], feed_dir)
+    _release(src, files[1], feed_dir)
+    first = run()
+    schema = first.schema
+    keys = ["window_start", "window_end", "level"]
+    upto = J.compact_counts(spark, out, schema, keys, "count")
+    assert upto is not None
+    assert J.compact_counts(spark, out, schema, keys, "count") == upto
+    _release(src, files[2], feed_dir)
+    result = run()
+    assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
+    assert J.compact_counts(spark, out, schema, keys, "count") > upto
+    again = J.latest_counts(spark, os.path.join(out, "updates"), schema, keys, "count", os.path.join(out, "snapshots"))
+    assert_same_rows(rows_of(again), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
