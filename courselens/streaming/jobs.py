@@ -160,6 +160,29 @@ def compact_counts(
     return upto
 
 
+def preview_each_batch(
+    result: DataFrame,
+    output_mode: str = "update",
+    rows: int = 10,
+    trigger: dict | None = None,
+    checkpoint: str | None = None,
+):
+    """Print the first ``rows`` rows of every micro-batch's result to the console.
+
+    For watching a feed by eye; returns the running query (already finished
+    for a one-off trigger).
+    """
+    writer = (
+        result.writeStream.outputMode(output_mode)
+        .format("console")
+        .option("numRows", rows)
+        .option("truncate", False)
+    )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, result.sparkSession)
+
+
 # --------------------------------------------------------------------------
 # Log feed
 

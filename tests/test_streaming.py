@@ -243,3 +243,13 @@ def test_compacted_counts_equal_uncompacted(spark):
     assert J.compact_counts(spark, out, schema, keys, "count") > upto
     again = J.latest_counts(spark, os.path.join(out, "updates"), schema, keys, "count", os.path.join(out, "snapshots"))
     assert_same_rows(rows_of(again), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
+
+
+def test_console_preview_runs_to_the_end(spark):
+    from courselens.streaming.windows import windowed_counts
+
+    counts = windowed_counts(
+        table_feed(spark, data_dir("sf0.001"), "server_logs"), "received_at", "40 seconds", ["level"], slide="2 seconds"
+    )
+    query = J.preview_each_batch(counts, checkpoint=tempfile.mkdtemp(prefix="preview-"))
+    assert not query.isActive and query.lastProgress["numInputRows"] > 0
