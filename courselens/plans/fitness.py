@@ -1,9 +1,8 @@
 """Gym competitors: gender index, group statistics, a repetitions model and segments.
 
 The clustering vector is (Age, Height, Weight, g, NoOfReps) where g is 1 for
-the most frequent gender; the same indicator is the regression's gender term.
-Both come from frequency indexing plus one-hot encoding with the last slot
-dropped, so with two genders the one remaining slot is exactly g.
+the most frequent gender (ties: smaller text) and 0 for every other value;
+the same indicator is the regression's gender term.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.ml.features import assembler, one_hot_stages
+from courselens.ml.features import assembler
 from courselens.operators.ranking import rank_all
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
@@ -50,42 +49,49 @@ def _usable(competitors: DataFrame) -> DataFrame:
     return competitors.where(F.col("Gender").isNotNull() & F.col("Weight").isNotNull())
 
 
+def most_frequent_gender(rows: DataFrame) -> str:
+    """The gender value with the most rows, ties broken by the smaller text."""
+    counts = rows.groupBy("Gender").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.desc("n"), F.asc("Gender")).first()["Gender"]
+
+
+def with_gender_indicator(rows: DataFrame, top: str) -> DataFrame:
+    """Adds ``g``: 1.0 when Gender is ``top``, else 0.0."""
+    return rows.withColumn("g", F.when(F.col("Gender") == F.lit(top), 1.0).otherwise(0.0))
+
+
 def fitness_regression(competitors: DataFrame, out_dir: str) -> DataFrame:
     """Ordinary least squares of NoOfReps on age, height, weight and the gender indicator.
 
     Writes a prediction for every row used; returns (term, coefficient) rows.
     """
     rows = _usable(competitors)
-    encode, vectors = one_hot_stages(["Gender"], handle_invalid="error")
+    top = most_frequent_gender(rows)
     lr = LinearRegression(
         labelCol="NoOfReps", featuresCol="features", regParam=0.0, solver="normal", fitIntercept=True
     )
-    model = Pipeline(stages=[*encode, assembler(NUMERIC + vectors), lr]).fit(rows)
-    model.transform(rows).select("CompetitorID", "NoOfReps", "prediction").write.mode(
+    model = Pipeline(stages=[assembler(NUMERIC + ["g"]), lr]).fit(with_gender_indicator(rows, top))
+    model.transform(with_gender_indicator(rows, top)).select("CompetitorID", "NoOfReps", "prediction").write.mode(
         "errorifexists"
     ).parquet(f"{out_dir}/predictions")
-    top_gender = model.stages[0].labelsArray[0][0]
     fitted = model.stages[-1]
-    terms = ["intercept", *NUMERIC, f"Gender_{top_gender}"]
+    terms = ["intercept", *NUMERIC, f"Gender_{top}"]
     values = [float(fitted.intercept)] + [float(v) for v in fitted.coefficients]
     return competitors.sparkSession.createDataFrame(
         list(zip(terms, values)), "term string, coefficient double"
     )
 
 
-def cluster_vectors(competitors: DataFrame) -> tuple[DataFrame, list]:
-    """Rows used for clustering with their unscaled ``features`` vector, and the fitted encoders."""
+def cluster_vectors(competitors: DataFrame) -> DataFrame:
+    """Rows used for clustering with their unscaled ``features`` vector."""
     rows = _usable(competitors)
-    encode, vectors = one_hot_stages(["Gender"], handle_invalid="error")
-    prep = Pipeline(
-        stages=[*encode, assembler(NUMERIC + vectors + ["NoOfReps"])]
-    ).fit(rows)
-    return prep.transform(rows), prep.stages
+    marked = with_gender_indicator(rows, most_frequent_gender(rows))
+    return assembler(NUMERIC + ["g", "NoOfReps"]).transform(marked)
 
 
 def segment(competitors: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 20):
     """Fit k-means on the clustering vectors; return (assigned rows, model)."""
-    vectors, _ = cluster_vectors(competitors)
+    vectors = cluster_vectors(competitors)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors), model
 

@@ -239,3 +239,22 @@ def test_recommendations_acceptance(spark):
     first = recs[recs["rank"] == 1].set_index("userId").courseId
     agree = (spark_recs.set_index("userId").c == first.reindex(spark_recs.userId).to_numpy()).mean()
     assert agree > 0.99
+
+
+def test_gender_indicator_with_a_third_value(spark):
+    rng = np.random.default_rng(7)
+    genders = ["M"] * 30 + ["F"] * 20 + ["X"] * 10
+    rows = [
+        (i, g, int(a), int(h), int(w), int(r))
+        for i, (g, a, h, w, r) in enumerate(
+            zip(genders, rng.integers(20, 60, 60), rng.integers(150, 200, 60), rng.integers(50, 110, 60), rng.integers(10, 80, 60))
+        )
+    ]
+    gym = spark.createDataFrame(rows, "CompetitorID long, Gender string, Age int, Height int, Weight int, NoOfReps int")
+    got = {r.term: r.coefficient for r in G.fitness_regression(gym, job_dir(spark, "g3")).collect()}
+    assert list(got) == ["intercept", "Age", "Height", "Weight", "Gender_M"]
+    x = np.array([[1, a, h, w, 1.0 if g == "M" else 0.0] for _, g, a, h, w, _ in rows])
+    beta, *_ = np.linalg.lstsq(x, np.array([r[5] for r in rows], dtype=float), rcond=None)
+    assert np.allclose(list(got.values()), beta, rtol=1e-6, atol=1e-9)
+    vectors = G.cluster_vectors(gym).select("features").collect()
+    assert all(len(v.features) == 5 for v in vectors)
