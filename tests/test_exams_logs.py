@@ -145,3 +145,20 @@ def test_level_counts_from_raw_lines(spark):
     )
     got = {r.level: r["count"] for r in L.level_counts_from_lines(lines).collect()}
     assert got == {"ERROR": 3, "WARN": 2, "FATAL": 1, "no delimiter here": 1}
+
+
+def test_level_count_lines_are_written_as_text(spark):
+    import os
+    import tempfile
+
+    path = odd_dir()
+    logs = spark.read.parquet(f"{path}/server_logs.parquet")
+    out = tempfile.mkdtemp(prefix="lines-")
+    L.write_level_count_lines(logs, out)
+    written = []
+    for name in os.listdir(os.path.join(out, "level_counts")):
+        if name.startswith("part-"):
+            with open(os.path.join(out, "level_counts", name), encoding="utf-8") as handle:
+                written += handle.read().splitlines()
+    want = sorted(f"{r.level}: {r['count']}" for r in L.level_counts(logs).collect())
+    assert sorted(written) == want

@@ -55,3 +55,19 @@ def test_cleaning_order(spark):
     assert counts == {"cat": 2, "a": 1, "mp3": 1, "caf": 1}
     tokens = [tuple(r) for r in K.subtitle_tokens(lines).where("line_no = 1").orderBy("position").collect()]
     assert [t[3] for t in tokens] == "The cat, the CAT! a a, 42 mp3 -- café".split(" ")
+
+
+def test_export_is_one_csv_file(spark):
+    import os
+    import tempfile
+
+    path = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{path}/subtitle_lines.parquet")
+    stop = spark.read.parquet(f"{path}/stopwords.parquet")
+    out = tempfile.mkdtemp(prefix="export-")
+    K.export_keyword_ranking(lines, stop, out)
+    parts = [f for f in os.listdir(os.path.join(out, "keyword_ranking")) if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, "keyword_ranking", parts[0]), encoding="utf-8") as handle:
+        rows = [line.rstrip("\n").split(",") for line in handle][1:]
+    assert [int(r[0]) for r in rows] == list(range(1, len(rows) + 1))
