@@ -472,15 +472,23 @@ def course_views_tumbling(
     out_dir: str,
     trigger: dict | None = None,
     sql_view: str | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Views per course title in 30 s tumbling windows; the whole table re-emitted each trigger.
 
     Views whose chapter or course is unknown count under a NULL name.  With
     ``sql_view`` the named feed is registered under that name and counted by
     :data:`TUMBLING_VIEWS_SPARK_SQL` instead of DataFrame calls.
+
+    Without a watermark every late view still counts and state grows with the
+    feed's history.  Passing ``lateness`` (such as ``"10 minutes"``) bounds the
+    state instead: each window is written once, when arrival time has moved
+    ``lateness`` past its end, and views arriving later are dropped.
     """
     spark = views.sparkSession
     named = enrich_views(views, chapters, courses).withColumnRenamed("title", "course_name")
+    if lateness:
+        return _tumbling_with_watermark(named, out_dir, lateness, trigger)
     if sql_view:
         named.createOrReplaceTempView(sql_view)
         counts = spark.sql(TUMBLING_VIEWS_SPARK_SQL.format(view=sql_view))
@@ -496,6 +504,27 @@ def course_views_tumbling(
     return read_output(spark, f"{out_dir}/result", counts.schema)
 
 
+def _tumbling_with_watermark(named: DataFrame, out_dir: str, lateness: str, trigger: dict | None) -> DataFrame:
+    spark = named.sparkSession
+    # Watermarks need a zoned timestamp; the session zone only relabels the wall clock.
+    timed = named.withColumn("arrived", F.col("received_at").cast("timestamp")).withWatermark("arrived", lateness)
+    counts = windowed_counts(timed, "arrived", "30 seconds", ["course_name"], count_name="views").select(
+        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
+        F.col("window_end").cast("timestamp_ntz").alias("window_end"),
+        "course_name",
+        "views",
+    )
+    _run(
+        counts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .option("path", f"{out_dir}/windows"),
+        trigger,
+        spark,
+    )
+    return read_output(spark, f"{out_dir}/windows", counts.schema)
+
+
 def enrich_views(views: DataFrame, chapters: DataFrame, courses: DataFrame) -> DataFrame:
     """Every view with its course id and title (NULL when unknown); never multiplies rows."""
     catalogue = bounded_broadcast(chapter_catalogue(chapters), CATALOGUE_ROWS)

@@ -253,3 +253,23 @@ def test_console_preview_runs_to_the_end(spark):
     )
     query = J.preview_each_batch(counts, checkpoint=tempfile.mkdtemp(prefix="preview-"))
     assert not query.isActive and query.lastProgress["numInputRows"] > 0
+
+
+def test_tumbling_counts_with_a_lateness_bound(spark):
+    source = data_dir("sf0.001")
+    src, files = _split_table(spark, source, "chapter_views", 3)
+    feed_dir = tempfile.mkdtemp(prefix="feed-")
+    out = tempfile.mkdtemp(prefix="job-")
+    chapters = spark.read.parquet(os.path.join(source, "chapters.parquet"))
+    courses = spark.read.parquet(os.path.join(source, "courses.parquet"))
+    for name in files:
+        _release(src, name, feed_dir)
+    stream = spark.readStream.schema(SCHEMAS["chapter_views"]).option("maxFilesPerTrigger", 1).parquet(feed_dir)
+    result = J.course_views_tumbling(stream, chapters, courses, out, lateness="1 hour")
+    batch = {(r[0], r[2]): r[3] for r in sql_rows(source, J.STREAM_COURSE_VIEWS_TUMBLING_SQL)}
+    emitted = rows_of(result)
+    assert emitted
+    keys = [(r[0], r[2]) for r in emitted]
+    assert len(keys) == len(set(keys))
+    # A finished window never counts more than the whole table holds for it.
+    assert all(r[3] <= batch[(r[0], r[2])] for r in emitted)
