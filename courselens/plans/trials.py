@@ -198,6 +198,12 @@ def run_trial_conversion_forest(spark: SparkSession, data_dir: str) -> DataFrame
     return conversion_forest(_trials(spark, data_dir), job_dir(spark, "trial_conversion_forest"))
 
 
+def run_trial_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "trial_conversion_forest")
+    conversion_forest(_trials(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/accuracy").select("model", "accuracy")
+
+
 def run_trial_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_rules(_trials(spark, data_dir))
 

@@ -203,6 +203,8 @@ def test_trial_models(spark):
     forest_acc = (forest.label == forest.prediction).mean()
     assert tree_acc >= majority and forest_acc >= majority
     assert forest_acc >= tree_acc - 0.02
+    accuracies = {r.model: r.accuracy for r in T.run_trial_model_accuracy(spark, path).collect()}
+    assert accuracies["tree"] == pytest.approx(tree_acc) and accuracies["forest"] == pytest.approx(forest_acc)
     rules = T.tree_rules(trials).collect()
     assert rules[0].depth == 0 and max(r.depth for r in rules) <= 3
 
