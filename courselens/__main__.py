@@ -18,6 +18,7 @@ from courselens.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="courselens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

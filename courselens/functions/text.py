@@ -26,4 +26,5 @@ def clean_token(token: Column) -> Column:
 
 
 def is_number(word: Column) -> Column:
+    """True for a word made only of the digits 0-9."""
     return word.rlike(ALL_DIGITS)

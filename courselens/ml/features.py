@@ -67,6 +67,7 @@ def one_hot_stages(
 
 
 def assembler(input_cols: Sequence[str], output_col: str = "features") -> VectorAssembler:
+    """Concatenate numbers and vectors, in order, into one feature vector."""
     return VectorAssembler(inputCols=list(input_cols), outputCol=output_col)
 
 

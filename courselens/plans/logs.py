@@ -20,6 +20,7 @@ LEVELS = ("DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 
 
 def normalised_level(level: Column) -> Column:
+    """The level with blanks trimmed, upper-cased."""
     return F.upper(F.trim(level))
 
 

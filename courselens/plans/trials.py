@@ -28,6 +28,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def with_country_group(trials: DataFrame) -> DataFrame:
+    """All columns plus ``country_group``."""
     return trials.withColumn("country_group", country_group(F.col("country")))
 
 
@@ -85,6 +86,7 @@ def _pipeline(classifier) -> Pipeline:
 
 
 def fit_tree(train: DataFrame, seed: int = 42):
+    """Index the country group, assemble the features and fit one depth-3 Gini tree."""
     tree = DecisionTreeClassifier(
         labelCol="label", featuresCol="features", maxDepth=3, maxBins=32, impurity="gini", seed=seed
     )
@@ -92,6 +94,7 @@ def fit_tree(train: DataFrame, seed: int = 42):
 
 
 def fit_forest(train: DataFrame, seed: int = 42):
+    """As :func:`fit_tree`, with ten depth-3 trees on bootstrap samples."""
     forest = RandomForestClassifier(
         labelCol="label",
         featuresCol="features",

@@ -48,10 +48,12 @@ def _reason():
 
 
 def accepted_views(rows: DataFrame) -> DataFrame:
+    """Rows with both a chapter and a view time."""
     return rows.where(_reason().isNull()).select(*STAGED_SCHEMA.fieldNames())
 
 
 def rejected_views(rows: DataFrame) -> DataFrame:
+    """Rows missing a chapter or a view time, with the reason."""
     return rows.withColumn("reason", _reason()).where(F.col("reason").isNotNull()).select(
         *QUARANTINE_SCHEMA.fieldNames()
     )

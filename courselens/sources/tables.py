@@ -112,6 +112,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
