@@ -83,21 +83,21 @@ def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir`` from the session, or else the checkpoint
-    folder already set on the SparkContext.  When neither is set and the
-    session runs in local mode, a fresh temporary folder is created and set;
-    on a cluster the setting is required.
+    folder of the SparkContext.  When neither is set and the session runs on
+    this machine alone, a fresh temporary folder becomes the context's
+    checkpoint folder; on a cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="courselens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        return root
+    if context.getCheckpointDir() is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="courselens-"))
+    return context.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
