@@ -6,7 +6,7 @@ bounded size.  Sainte-Laguë apportionment then gives every shard a whole
 number of equal blocks: block k of a shard has the quotient
 ``target / (2k - 1)``, and the highest quotients win.  Within a shard the
 documents lie end to end in a seeded order; whole passes come first, and the
-remaining blocks are drawn by a seeded order of the shard's blocks.
+remaining blocks are a run around the shard from a seeded block on.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def source_targets(
     )
     return (
         ranked.withColumn("rate", rate)
-        .withColumn("rate", F.min(F.when(F.col("rate") <= F.col("fill"), F.col("rate"))).over(everything))
+        .withColumn("rate", F.max(F.when(F.col("rate") <= F.col("fill"), F.col("rate"))).over(everything))
         .select("source", "source_size", F.least("most", F.coalesce(F.col("rate") * F.col("weight"), "most")).alias("target"))
     )
 
@@ -86,9 +86,11 @@ def block_quotas(shards: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
         .groupBy("source", "shard")
         .agg(F.count("*").alias("won"))
     )
-    same = counted["source"].eqNullSafe(won["source"]) & (counted["shard"] == won["shard"])
-    return counted.join(won, same, "left").select(
-        *(counted[c] for c in shards.columns), (counted["sure"] + F.coalesce(won["won"], F.lit(0))).alias("quota")
+    same = F.col("s.source").eqNullSafe(F.col("w.source")) & (F.col("s.shard") == F.col("w.shard"))
+    return (
+        counted.alias("s")
+        .join(won.alias("w"), same, "left")
+        .select(*(f"s.{c}" for c in shards.columns), (F.col("sure") + F.coalesce("won", F.lit(0))).alias("quota"))
     )
 
 
@@ -128,8 +130,7 @@ def mix(
         .withColumn("rest", F.col("words") - F.col("whole") * F.col("shard_size"))
     )
     shard = Window.partitionBy("source", "shard")
-    # The blocks drawn lie in one run around the shard, from a seeded start.
-    start = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "shard"), F.greatest(F.ceil(F.col("shard_size") / block), F.lit(1))) * block
+    start = F.pmod(F.xxhash64(F.lit(seed + 2), "d.source", "d.shard"), F.greatest(F.ceil(F.col("shard_size") / block), F.lit(1))) * block
     placed = (
         dealt.alias("d")
         .join(quotas.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.shard") == F.col("q.shard")))
