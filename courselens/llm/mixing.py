@@ -149,6 +149,25 @@ def mix(
     )
 
 
+def mixed_documents(docs: DataFrame, seed: int = SEED, **settings) -> DataFrame:
+    """``docs`` as the mix takes them: left out, once or several times, all columns unchanged.
+
+    A document that is taken in part comes once more with the probability of
+    that part, so that every source's words stay near its target.  Documents
+    without words are left out.
+    """
+    share = F.col("taken") / F.col("size")
+    chance = F.pmod(F.xxhash64(F.lit(seed + 3), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+    copies = (
+        mix(docs, seed=seed, **settings)
+        .where("taken > 0")
+        .groupBy("doc_id")
+        .agg(F.max((F.floor(share) + (chance < share % 1).cast("int")).cast("int")).alias("copies__"))
+    )
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies__")))
+    return docs.join(copies.where("copies__ > 0"), "doc_id").withColumn("copy__", repeated).select(docs.columns)
+
+
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents: weights 3, 1, 2 in turn, 150 % of all words, at most two passes."""
     return mix(table(spark, data_dir, "documents"))

@@ -240,7 +240,7 @@ def _scored(docs: DataFrame, terms: list[str], score, kind: str, *others: str) -
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), column], names=[*others, "score"])
 
     types = docs.select(*others).schema
-    return docs.select("text", *others).mapInArrow(
+    return docs.select(*dict.fromkeys(["text", *others])).mapInArrow(
         run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in types), f"score {kind}"])
     )
 
@@ -255,6 +255,13 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, *others: str) -> Data
     return _scored(docs, model.terms, probability, "double", *others)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below ``threshold``, by a model learned from all of ``labels``."""
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    rated = toxicity_scores(rows, learn(docs, labels), "document")
+    return rated.where(F.col("score") < threshold).select("document.*")
+
+
 def fold(id_col: str, folds: int) -> Column:
     """The fold of a row, from a CRC-32 of its id's decimal text."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
