@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from courselens.llm.sieve import SIEVE_BITS, sieve
 from courselens.llm.storage import stored, table
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PREFIX_BYTES = 64
-# Bits of the bitmap of repeated (length, prefix) groups, 2 MB in all.
-SIEVE_BITS = 1 << 24
 
 DUPLICATE_GROUPS_SQL = r"""
 WITH texts AS (
@@ -62,19 +61,14 @@ def _lengths_and_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _repeated_slots(rows: DataFrame) -> np.ndarray:
     """Bitmap of the slots whose (length, prefix) group has several members."""
-    blocks = (
+    repeated = (
         rows.select("text")
         .mapInArrow(_lengths_and_prefixes, "length long, slot long")
         .groupBy("length", "slot")
         .count()
         .where("count > 1")
-        .groupBy(F.expr("slot div 32768").alias("block"))
-        .agg(F.bitmap_construct_agg(F.expr("slot % 32768")).alias("bitmap"))
     )
-    bitmap = np.zeros((SIEVE_BITS // 32768, 4096), np.uint8)
-    for block, bits in blocks.collect():  # SIEVE_BITS bits at most, whatever the input
-        bitmap[block] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+    return sieve(repeated)
 
 
 def duplicate_groups(

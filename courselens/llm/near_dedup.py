@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.llm.components import connected_components
+from courselens.llm.sieve import SIEVE_BITS, passes, sieve
 from courselens.llm.storage import stored, table
 from courselens.llm.words import mixed, sequence_hashes, text_groups, word_hashes
 
@@ -181,32 +182,40 @@ def near_duplicate_groups(
     light = subsets.join(proven, "key").select("a", F.col("id").alias("b"))
 
     lists = unique.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
-    pivots = (
-        lists.groupBy("shingle")
-        .agg(F.min(F.struct("place", "id", "n")).alias("pivot"), F.count("*").alias("sets"))
-        .where("sets > 1")
-        .select("shingle", "pivot")
-    )
-    lists = stored(lists.join(pivots, "shingle"), "inverted_lists")
-    wanted = lists.select("id").distinct()
-
-    def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [ordered_set(x, rarity.value).view(np.int64) for x in shingle_sets(batch["text"], words)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
-
-    sets = stored(texts.join(wanted, "id").mapInArrow(whole_sets, "id long, shingles array<long>"), "shingle_sets")
+    repeated = lists.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    lists = stored(lists.join(repeated, "shingle"), "inverted_lists")
+    # The member with the fewest rarer shingles is nearest to what a list has in common.
+    pivots = lists.groupBy("shingle").agg(F.min(F.struct("place", "id", "n")).alias("pivot"))
+
+    def whole_sets(pairs: DataFrame) -> DataFrame:
+        """(id, shingles) of the documents in ``pairs``, and of a few more."""
+        ends = pairs.select("a").union(pairs.select("b")).distinct()
+        wanted = context.broadcast(sieve(ends.select(F.pmod(F.xxhash64("a"), F.lit(SIEVE_BITS)).alias("slot"))))
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(passes(wanted.value, batch["slot"].to_numpy())))
+                sets = [ordered_set(x, rarity.value).view(np.int64) for x in shingle_sets(batch["text"], words)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
+                )
+
+        slots = texts.where("id is not null").withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(SIEVE_BITS)))
+        return stored(slots.mapInArrow(run, "id long, shingles array<long>"), "shingle_sets")
 
     def fits(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
         """Whether sets that first meet at these places can still be similar."""
         left = F.least(n - place, other_n - other_place)
         return left * (level.part + level.whole) >= (n + other_n) * level.part
 
-    near_pivot = lists.where(F.col("id") != F.col("pivot.id")).where(
-        fits(F.col("n"), F.col("place"), F.col("pivot.n"), F.col("pivot.place"))
+    near_pivot = lists.join(pivots, "shingle").where(
+        (F.col("id") != F.col("pivot.id")) & fits(F.col("n"), F.col("place"), F.col("pivot.n"), F.col("pivot.place"))
+    )
+    pairs = stored(
+        near_pivot.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct(),
+        "pivot_pairs",
     )
-    pairs = near_pivot.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
-    links = stored(light.where("a <> b").union(_verified(pairs, sets, level)), "near_links")
+    links = stored(light.where("a <> b").union(_verified(pairs, whole_sets(pairs), level)), "near_links")
     groups = connected_components(links)
 
     # What the pivots left in different components.
@@ -220,7 +229,8 @@ def near_duplicate_groups(
     rest = x.join(y, crossing & fits(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))).select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
     )
-    more = stored(_verified(rest.distinct(), sets, level), "near_links")
+    pairs = stored(rest.distinct(), "crossing_pairs")
+    more = stored(_verified(pairs, whole_sets(pairs), level), "near_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -20,7 +20,7 @@ _BYTE = _RANDOM.integers(0, 2**64, 256, np.uint64)
 _LOWER_BYTE = _BYTE.copy()
 _LOWER_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 3)
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -33,8 +33,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def text_groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """The texts in UTF-8 (null: empty), in groups of about ``BYTES_AT_ONCE``, with each group's first index."""
     group, size, first = [], 0, 0
-    for i, text in enumerate(texts.cast(pa.binary()).to_pylist()):
-        group.append(text or b"")
+    for i in range(len(texts)):
+        group.append((texts[i].as_py() or "").encode())
         size += len(group[-1])
         if size >= BYTES_AT_ONCE:
             yield first, group
