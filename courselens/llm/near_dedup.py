@@ -174,7 +174,7 @@ def near_duplicate_groups(
     firsts = stored(
         signed.where("n > 0 and id is not null").groupBy("n", "print").agg(F.min("id").alias("first")), "distinct_sets"
     )
-    unique = signed.join(firsts.select(F.col("first").alias("id"), "n", "print"), ["id", "n", "print"])
+    unique = stored(signed.join(firsts.select(F.col("first").alias("id"), "n", "print"), ["id", "n", "print"]), "unique_sets")
 
     subsets = unique.select("id", "n", F.explode("subsets").alias("key"))
     proven = subsets.groupBy("key").agg(F.min("id").alias("a"), F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("sets"))
