@@ -28,7 +28,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 64
 END_ID = 0
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
 
 
 def file_schema(length: int) -> pa.Schema:
@@ -60,22 +60,18 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 16-bit integers."""
-        pieces = [text.split(" ") for text in texts]
-        for first in pieces:
-            first[1:] = [" " + piece for piece in first[1:]]
+        pieces = [text.replace(" ", "\0 ").split("\0") for text in texts]
         new = set().union(*pieces) - self.known.keys()
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known.clear()
             new = set().union(*pieces)
-        plain = [p for p in new if p.strip() == p.removeprefix(" ") != ""]
+        plain = [piece for piece in new if piece.strip() == piece.removeprefix(" ") != ""]
         self.known.update(dict.fromkeys(new))
         self.known.update(zip(plain, self._encoded(plain)))
         ids = []
         for text, parts in zip(texts, pieces):
-            try:
-                ids.append(b"".join(map(self.known.__getitem__, parts)))
-            except TypeError:
-                ids += self._encoded([text])
+            known = [self.known[piece] for piece in parts]
+            ids += self._encoded([text]) if None in known or "\0" in text else [b"".join(known)]
         return ids
 
 
@@ -100,7 +96,7 @@ def write_token_files(
         # An attempt writes under its own name; the finished file then takes its place.
         attempt = f"{path}/.{name}-{task.taskAttemptId()}"
         encoder, rest, begin = Encoder(shared.value), np.zeros(0, np.uint16), 0
-        size = length * BATCH_SEQUENCES
+        size, end = length * BATCH_SEQUENCES, np.array([end_id], "<u2").tobytes()
 
         def batch_of(ids: np.ndarray) -> pa.RecordBatch:
             padded = np.zeros(-(-len(ids) // length) * length, np.uint16)
@@ -115,7 +111,7 @@ def write_token_files(
             for batch in batches:
                 for at in range(0, len(batch), 500):
                     part = batch.slice(at, 500)
-                    ids = [x + end for end in [np.array([end_id], "<u2").tobytes()] for x in encoder.encode([t or "" for t in part["text"].to_pylist()])]
+                    ids = [x + end for x in encoder.encode([text or "" for text in part["text"].to_pylist()])]
                     counts = np.array([len(x) // 2 for x in ids], np.int64)
                     rest = np.concatenate([rest, np.frombuffer(b"".join(ids), "<u2")])
                     while len(rest) >= size:
