@@ -123,16 +123,20 @@ def _starts(texts: DataFrame, window: int) -> DataFrame:
     return later.groupBy("id").agg(F.collect_list("place").alias("starts")).union(copies)
 
 
-def _with_text(texts: DataFrame, some: DataFrame) -> DataFrame:
-    """``some`` (by id) with the text; the texts of most other documents are not shuffled."""
-    wanted = texts.sparkSession.sparkContext.broadcast(sieve(some.select(_slot("id").alias("slot"))))
+def _texts_of(texts: DataFrame, wanted) -> DataFrame:
+    """(id, text) of the documents that pass the broadcast bitmap ``wanted``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(passes(wanted.value, batch["slot"].to_numpy()))).select(["id", "text"])
 
-    chosen = texts.withColumn("slot", _slot("id")).mapInArrow(run, "id long, text string")
-    return chosen.join(some, "id")
+    return texts.where("id is not null").withColumn("slot", _slot("id")).mapInArrow(run, "id long, text string")
+
+
+def _with_text(texts: DataFrame, some: DataFrame) -> DataFrame:
+    """``some`` (by id) with the text; the texts of most other documents are not shuffled."""
+    wanted = sieve(some.select(_slot("id").alias("slot")))
+    return _texts_of(texts, texts.sparkSession.sparkContext.broadcast(wanted)).join(some, "id")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -159,29 +163,25 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
         keep = np.cumsum(steps)[:-1] == 0
         return len(words), int((~keep).sum()), b" ".join(w for w, k in zip(words, keep) if k).decode()
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = "copy" in batch.schema.names
-            places = batch["starts"].to_pylist() if found else [None] * len(batch)
-            copies = batch["copy"].to_pylist() if found else [False] * len(batch)
-            n, removed, kept = zip(*map(remaining, batch["text"].to_pylist(), places, copies)) if len(batch) else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"],
-            )
+    def cut(batch: pa.RecordBatch, places: list, copies: list) -> pa.RecordBatch:
+        found = list(map(remaining, batch["text"].to_pylist(), places, copies))
+        columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
+        return pa.RecordBatch.from_arrays([batch["id"], *columns], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    def part(inside: bool):
-        def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hit = passes(touched.value, batch["slot"].to_numpy())
-                yield batch.filter(pa.array(hit == inside)).select(["id", "text"])
+    def untouched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~passes(touched.value, batch["slot"].to_numpy()) | batch["id"].is_null().to_numpy(zero_copy_only=False)))
+            yield cut(batch, [None] * len(batch), [False] * len(batch))
 
-        return texts.withColumn("slot", F.coalesce(_slot("id"), F.lit(0))).mapInArrow(select, "id long, text string")
+    def others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield cut(batch, batch["starts"].to_pylist(), batch["copy"].to_pylist())
 
     schema = "doc_id long, n_words long, n_removed long, kept string"
-    cut = part(True).join(starts.withColumn("copy", F.col("starts").isNull()), "id", "left")
-    cut = cut.withColumn("copy", F.coalesce("copy", F.lit(False)))
-    return part(False).mapInArrow(run, schema).union(cut.mapInArrow(run, schema))
+    marked = starts.withColumn("copy", F.col("starts").isNull())
+    rest = _texts_of(texts, touched).join(marked, "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    slots = texts.withColumn("slot", F.coalesce(_slot("id"), F.lit(0)))
+    return slots.mapInArrow(untouched, schema).union(rest.mapInArrow(others, schema))
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
