@@ -89,14 +89,19 @@ class Similarity:
         Enumeration costs a row for each subset; the lists cost a row for each
         prefix shingle and, to check a candidate, the whole set.
         """
-        gains = [n * (self.prefix(s) + s - self.subsets(s)) if s else 0 for s, n in enumerate(sizes)]
+        gains = [float(n) * (self.prefix(s) + s - self.subsets(s)) if s else 0.0 for s, n in enumerate(sizes)]
         return int(np.argmax(np.cumsum(gains)))
 
 
-def subset_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """A hash for each subset that proves a link; odd if the two sets have the same size."""
+def subset_keys(shingles: np.ndarray, similarity: Similarity, boundary: int) -> np.ndarray:
+    """A hash for each subset that proves a link with a set of at most ``boundary`` shingles, or of such a set.
+
+    It is odd if the two sets have the same size.
+    """
     scrambled, keys = mixed(shingles), []
     for small, large, shared in similarity.partners(len(shingles)):
+        if small > boundary:
+            continue
         sums = np.array([scrambled[list(chosen)].sum() for chosen in combinations(range(len(shingles)), shared)], np.uint64)
         tag = np.uint64((small * 1_000_003 + large) * 2 + 1)
         keys.append(mixed(sums + tag) & ~np.uint64(1) | np.uint64(small == large))
@@ -122,7 +127,8 @@ def _count_buckets(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
 
     # Added up in a tree over the executors; one array of fixed size comes back.
     partial = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row.counts))
-    total = np.frombuffer(zlib.decompress(partial.treeReduce(add, depth=3)), np.int64)
+    none = zlib.compress(np.zeros(length, np.int64).tobytes())
+    total = np.frombuffer(zlib.decompress(partial.treeAggregate(none, add, add, depth=3)), np.int64)
     return total[:COUNT_BUCKETS], total[COUNT_BUCKETS:]
 
 
@@ -162,7 +168,7 @@ def near_duplicate_groups(
                 rows["print"].append(int(mixed(chosen).sum().astype(np.int64)) if n else 0)
                 rows["prefix"].append(chosen[: level.prefix(n)].view(np.int64) if n > boundary else [])
                 light = 0 < n and level.smallest(n) <= boundary
-                rows["subsets"].append(subset_keys(chosen, level).view(np.int64) if light else [])
+                rows["subsets"].append(subset_keys(chosen, level, boundary).view(np.int64) if light else [])
             kinds = {"n": pa.int64(), "print": pa.int64(), "prefix": pa.list_(pa.int64()), "subsets": pa.list_(pa.int64())}
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], *(pa.array(rows[c], kind) for c, kind in kinds.items())], names=["id", *kinds]

@@ -80,6 +80,7 @@ def _starts(texts: DataFrame, window: int) -> DataFrame:
     firsts = signed.groupBy("n", "print").agg(F.min("id").alias("id"))
     copies = signed.select("id", "n", "print").join(firsts.withColumnRenamed("id", "first"), ["n", "print"])
     copies = copies.where(f"id > first and n >= {window}").select("id", F.lit(None).cast("array<int>").alias("starts"))
+    copies = copies.dropDuplicates(["id"])
 
     unique = signed.join(firsts, ["id", "n", "print"], "left_semi")
     short = unique.select("id", F.explode(F.arrays_zip("place", "key", "after", "before")).alias("a")).select("id", "a.*")
