@@ -72,7 +72,7 @@ def level_counts(logs: DataFrame) -> DataFrame:
 def level_counts_from_lines(lines: DataFrame, delimiter: str = ":", column: str = "value") -> DataFrame:
     """Counts of raw log lines by their level, the text before the first ``delimiter``.
 
-    For exports that are plain text lines such as ``WARN: Tuesday 4 September 0405``
+    For exports that are plain text lines such as ``INFO: player started``
     (read with ``spark.read.text``); a line without the delimiter counts whole.
     """
     level = F.substring_index(F.col(column), delimiter, 1)

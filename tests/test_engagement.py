@@ -25,22 +25,28 @@ def _courses(spark, rows):
 
 
 def test_course_scores_small_case(spark):
-    views = _views(spark, [(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100), (5, 555), (5, None)])
+    # Pottery has 4 chapters, Knots 2, Astronomy 12 and Baking 1; nobody has opened Baking.
     chapters = _chapters(
         spark,
-        [(96, 1), (96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)] + [(200, 4)],
+        [(c, 70) for c in (11, 12, 13, 14, 14)] + [(21, 71), (22, 71)] + [(c, 72) for c in range(31, 43)] + [(51, 73)],
     )
-    courses = _courses(
+    courses = _courses(spark, [(70, "Pottery"), (71, "Knots"), (72, "Astronomy"), (73, "Baking"), (74, "Unwritten")])
+    views = _views(
         spark,
-        [(1, "How to"), (2, "Work faster"), (3, "Content Creation"), (4, "Zen of nothing"), (9, "No chapters")],
+        # Ana sees half of Pottery (4 points) and all of Knots (10).
+        [(1, 11), (1, 12), (1, 12), (1, 21), (1, 22)]
+        # Bo sees a quarter of Pottery (2), half of Knots (4) and one chapter of Astronomy (0).
+        + [(2, 13), (2, 22), (2, 22), (2, 31)]
+        # An unknown chapter and one that could not be read count for nothing.
+        + [(2, 999), (3, None)],
     )
     got = [tuple(r) for r in E.course_scores(views, chapters, courses).collect()]
     assert got == [
-        (4, "Zen of nothing", -1),
-        (2, "Work faster", 10),
-        (9, "No chapters", -1),
-        (1, "How to", 6),
-        (3, "Content Creation", 0),
+        (72, "Astronomy", 0),
+        (73, "Baking", -1),
+        (71, "Knots", 14),
+        (70, "Pottery", 6),
+        (74, "Unwritten", -1),
     ]
 
 

@@ -65,18 +65,18 @@ def test_log_validation(spark):
     t = dt.datetime(2020, 1, 1)
     raw = spark.createDataFrame(
         [
-            ("warn ", "2016-12-31 05:19:54", t),
-            ("INFO", "2016-02-30 01:00:00", t),
-            ("INFO", "2016/12/31 05:19:54", t),
-            ("TRACE", "2016-12-31 05:19:54", t),
+            ("warn ", "2021-03-14 22:07:31", t),
+            ("INFO", "2021-02-30 01:00:00", t),
+            ("INFO", "2021/03/14 22:07:31", t),
+            ("TRACE", "2021-03-14 22:07:31", t),
             ("ERROR", None, t),
             ("ERROR", "N/A", t),
-            ("FATAL", "2016-12-31 05:19:54\n", t),
+            ("FATAL", "2021-03-14 22:07:31\n", t),
         ],
         SCHEMAS["server_logs"],
     )
     accepted = [tuple(r)[:2] for r in L.accepted_logs(raw).collect()]
-    assert accepted == [("WARN", dt.datetime(2016, 12, 31, 5, 19, 54))]
+    assert accepted == [("WARN", dt.datetime(2021, 3, 14, 22, 7, 31))]
     reasons = sorted(r.reason for r in L.rejected_logs(raw).collect())
     assert reasons == ["bad datetime"] * 5 + ["unknown level"]
 
@@ -138,13 +138,12 @@ def test_wide_tables_carry_the_long_cells(spark):
 def test_level_counts_from_raw_lines(spark):
     # Log lines made up for the test.
     lines = spark.createDataFrame(
-        [("WARN: Tuesday 4 September 0405",), ("ERROR: Tuesday 4 September 0408",), ("FATAL: Wednesday 5 September 1632",),
-         ("ERROR: Friday 7 September 1854",), ("WARN: Saturday 8 September 1942",), ("ERROR: Monday 10 September 0011",),
-         ("no delimiter here",)],
+        [("INFO: player started on lesson 12",), ("DEBUG: cache miss: poster image",), ("INFO: subtitle track switched",),
+         ("ERROR: payment gateway timed out",), ("INFO: player stopped",), ("disk almost full",)],
         "value string",
     )
     got = {r.level: r["count"] for r in L.level_counts_from_lines(lines).collect()}
-    assert got == {"ERROR": 3, "WARN": 2, "FATAL": 1, "no delimiter here": 1}
+    assert got == {"INFO": 3, "DEBUG": 1, "ERROR": 1, "disk almost full": 1}
 
 
 def test_level_count_lines_are_written_as_text(spark):

@@ -134,11 +134,11 @@ def test_feed_lines_split_at_first_comma(spark):
     t = dt.datetime(2020, 1, 1, 12, 0, 0)
     # Feed lines made up for the test, in the LEVEL,<date text> shape of the log feed.
     lines = spark.createDataFrame(
-        [("WARN,2016-12-31 05:19:54", t), ("ERROR,a,b", t), ("FATAL", t), (",x", t)],
+        [("WARN,2022-06-18 09:45:10", t), ("ERROR,a,b", t), ("FATAL", t), (",x", t)],
         "value string, timestamp timestamp",
     )
     got = [tuple(r)[:2] for r in log_lines_as_rows(lines).collect()]
-    assert got == [("WARN", "2016-12-31 05:19:54"), ("ERROR", "a,b"), ("FATAL", None), ("", "x")]
+    assert got == [("WARN", "2022-06-18 09:45:10"), ("ERROR", "a,b"), ("FATAL", None), ("", "x")]
 
 
 @pytest.mark.parametrize(
