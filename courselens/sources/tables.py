@@ -117,8 +117,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one exported table from ``data_dir`` with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    """Read one exported table from ``data_dir`` with its declared schema.
+
+    A declared column that the files lack raises an error that names it,
+    rather than reading as NULL.
+    """
+    path = table_path(data_dir, name)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
