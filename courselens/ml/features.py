@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,25 +45,23 @@ def hash_split(
     return train, holdout
 
 
-def one_hot_stages(
-    category_cols: Sequence[str], handle_invalid: str = "keep"
-) -> tuple[list, list[str]]:
-    """Index categories by frequency (ties by text) and one-hot them, last slot dropped.
+def one_hot_stages(train: DataFrame, category_cols: Sequence[str]) -> tuple[list, list[str]]:
+    """Index categories by their frequency in ``train`` (ties by text) and one-hot them.
 
-    With ``handle_invalid="keep"`` a category unseen while fitting is indexed
-    past the known ones and encodes as all zeros instead of failing the job.
-    Returns the stages and the names of the vector columns they produce.
+    The least frequent category is all zeros, and categories that ``train``
+    lacks share one extra slot, the last.  Returns the stages and the names of
+    the vector columns they produce.
     """
-    idx = [f"{c}_idx" for c in category_cols]
-    vec = [f"{c}_vec" for c in category_cols]
+    idx, full, vec = ([f"{c}_{end}" for c in category_cols] for end in ("idx", "all", "vec"))
     indexer = StringIndexer(
-        inputCols=list(category_cols),
-        outputCols=idx,
-        stringOrderType="frequencyDesc",
-        handleInvalid=handle_invalid,
-    )
-    encoder = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True)
-    return [indexer, encoder], vec
+        inputCols=list(category_cols), outputCols=idx, stringOrderType="frequencyDesc", handleInvalid="keep"
+    ).fit(train)
+    encoder = OneHotEncoder(inputCols=idx, outputCols=full, dropLast=False)
+    slicers = []
+    for labels, source, target in zip(indexer.labelsArray, full, vec):
+        kept = [slot for slot in range(len(labels) + 1) if slot != len(labels) - 1]
+        slicers.append(VectorSlicer(inputCol=source, outputCol=target, indices=kept))
+    return [indexer, encoder, *slicers], vec
 
 
 def assembler(input_cols: Sequence[str], output_col: str = "features") -> VectorAssembler:

@@ -137,7 +137,7 @@ def price_model(
     train, holdout = hash_split(_model_rows(houses), 0.2, seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        encode, vectors = one_hot_stages(CATEGORY_COLUMNS)
+        encode, vectors = one_hot_stages(train, CATEGORY_COLUMNS)
         numeric = ["bedrooms", "bathrooms", "sqft_living", "floors", "above_share"]
         lr = LinearRegression(labelCol="price", featuresCol="features")
         grid = (

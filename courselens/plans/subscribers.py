@@ -54,7 +54,7 @@ def churn_rate_by_country(subscribers: DataFrame) -> DataFrame:
     )
 
 
-def _tuned_pipeline(estimator, evaluator, seed: int, parallelism: int) -> Pipeline:
+def _tuned_pipeline(train: DataFrame, estimator, evaluator, seed: int, parallelism: int) -> Pipeline:
     grid = (
         ParamGridBuilder()
         .addGrid(estimator.regParam, REG_PARAMS)
@@ -69,7 +69,7 @@ def _tuned_pipeline(estimator, evaluator, seed: int, parallelism: int) -> Pipeli
         seed=seed,
         parallelism=parallelism,
     )
-    encode, vectors = one_hot_stages(CATEGORY_FEATURES)
+    encode, vectors = one_hot_stages(train, CATEGORY_FEATURES)
     return Pipeline(stages=[*encode, assembler(NUMERIC_FEATURES + vectors), tuner])
 
 
@@ -93,7 +93,7 @@ def forecast(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism:
     try:
         lr = LinearRegression(labelCol="next_month_views", featuresCol="features")
         evaluator = RegressionEvaluator(labelCol="next_month_views", metricName="r2")
-        model = _tuned_pipeline(lr, evaluator, seed, parallelism).fit(train)
+        model = _tuned_pipeline(train, lr, evaluator, seed, parallelism).fit(train)
         model.write().save(f"{out_dir}/model")
         scored_train = model.transform(train).select(*KEY, "next_month_views", "prediction")
         scored_holdout = model.transform(holdout).select(*KEY, "next_month_views", "prediction")
@@ -136,7 +136,7 @@ def churn(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int
     try:
         lr = LogisticRegression(labelCol="label", featuresCol="features", threshold=0.5)
         evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
-        model = _tuned_pipeline(lr, evaluator, seed, parallelism).fit(train)
+        model = _tuned_pipeline(train, lr, evaluator, seed, parallelism).fit(train)
         model.write().save(f"{out_dir}/model")
         train_accuracy = accuracy(model.transform(train)).first()["accuracy"]
         _write_params(
