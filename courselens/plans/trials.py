@@ -109,9 +109,16 @@ def fit_forest(train: DataFrame, seed: int = 42):
 
 
 def _scored(model, holdout: DataFrame) -> DataFrame:
-    return model.transform(holdout).select(
-        "trial_id", "label", F.col("prediction").cast("int").alias("prediction")
-    )
+    """Holdout predictions; a forest's trees vote, and a tie goes by their class shares."""
+    scored, prediction = model.transform(holdout), F.col("prediction")
+    trees = getattr(model.stages[-1], "trees", [])
+    for i, tree in enumerate(trees):
+        tree = tree.copy().setPredictionCol(f"vote_{i}").setRawPredictionCol("").setProbabilityCol("")
+        scored = tree.transform(scored)
+    if trees:
+        ones = sum(F.col(f"vote_{i}") for i in range(len(trees)))
+        prediction = F.when(ones * 2 > len(trees), 1).when(ones * 2 < len(trees), 0).otherwise(prediction)
+    return scored.select("trial_id", "label", prediction.cast("int").alias("prediction"))
 
 
 def conversion_tree(trials: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
@@ -148,29 +155,34 @@ def conversion_forest(trials: DataFrame, out_dir: str, seed: int = 42) -> DataFr
     return result
 
 
-_RULE = re.compile(r"^(\s*)(If|Else|Predict)\s*:?\s*\(?(.*?)\)?$")
+_NODE = re.compile(r"^(\s*)(If|Predict)\s*:?\s*\(?(.*?)\)?$")
+_CATEGORIES = re.compile(r"\{([\d.,]+)\}")
 
 
 def tree_rules(trials: DataFrame, seed: int = 42) -> DataFrame:
-    """The fitted tree as rows: node (pre-order), depth, kind (If/Else/Predict) and rule text.
+    """The fitted tree, one row per node: node (pre-order), depth, kind, rule and prediction.
 
-    Read from the model's printed form, where each level is indented one
-    space further; feature indexes are replaced by feature names.  The tree
-    has at most 2^4 - 1 nodes, so this runs on the driver.
+    A split's rule is the condition that leads to the next row; otherwise the
+    other branch is taken.  A leaf has the predicted class instead.  Read from
+    the model's printed form, with names for features and country groups.  The
+    tree has at most 2^4 - 1 nodes, so this runs on the driver.
     """
-    train, _ = _split(trials, seed)
-    model = fit_tree(train, seed)
-    parsed = []
-    for line in model.stages[-1].toDebugString.splitlines()[1:]:
-        match = _RULE.match(line)
-        if match:
-            indent, kind, rule = match.groups()
-            for i, name in enumerate(FEATURES):
-                rule = rule.replace(f"feature {i} ", f"{name} ")
-            parsed.append((len(indent), kind, rule.strip()))
-    top = min((indent for indent, _, _ in parsed), default=0)
-    rows = [(node, indent - top, kind, rule) for node, (indent, kind, rule) in enumerate(parsed)]
-    return trials.sparkSession.createDataFrame(rows, "node int, depth int, kind string, rule string")
+    model = fit_tree(_split(trials, seed)[0], seed)
+    groups = [*model.stages[0].labels, "unknown"]
+
+    def named(match: re.Match) -> str:
+        return "{" + ", ".join(groups[int(float(index))] for index in match[1].split(",")) + "}"
+
+    nodes = [match.groups() for line in model.stages[-1].toDebugString.splitlines()[1:] if (match := _NODE.match(line))]
+    top = min((len(indent) for indent, _, _ in nodes), default=0)
+    rows = []
+    for number, (indent, kind, text) in enumerate(nodes):
+        for i, name in enumerate(FEATURES):
+            text = text.replace(f"feature {i} ", f"{name.removesuffix('_idx')} ")
+        leaf = kind == "Predict"
+        rule, prediction = (None, int(float(text))) if leaf else (_CATEGORIES.sub(named, text), None)
+        rows.append((number, len(indent) - top, "leaf" if leaf else "split", rule, prediction))
+    return trials.sparkSession.createDataFrame(rows, "node int, depth int, kind string, rule string, prediction int")
 
 
 # --------------------------------------------------------------------------
