@@ -12,16 +12,16 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courselens.operators.relational import has_at_most, values_in
+from courselens.operators.relational import values_in
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
 
-# Course catalogues up to this size are scored inline against every user;
-# beyond it Spark's blocked recommendForAllUsers is used.
-INLINE_ITEMS = 5_000
+# Rows of factors that one task multiplies with each other.
+ITEM_BLOCK = 4_096
+USER_BLOCK = 16_384
 
 
 def ratings(course_ratings: DataFrame) -> DataFrame:
@@ -54,8 +54,13 @@ def viewing_history(course_ratings: DataFrame, users: DataFrame | None = None) -
     return values_in(ratings(course_ratings), "userId", chosen)
 
 
-def fit_factors(course_ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, seed: int = 42):
-    """Fit the factorisation on all non-NULL ratings (repeated rows are separate observations)."""
+def fit_factors(course_ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, seed: int = 42, blocks: int | None = None):
+    """Fit the factorisation on all non-NULL ratings (repeated rows are separate observations).
+
+    Users and courses are each dealt into ``blocks`` blocks (default: the
+    session's shuffle partitions), which is how many tasks share the fit.
+    """
+    blocks = blocks or int(course_ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     observed = ratings(course_ratings).where(F.col("rating").isNotNull()).select(
         F.col("userId").cast("int").alias("userId"),
         F.col("courseId").cast("int").alias("courseId"),
@@ -71,57 +76,52 @@ def fit_factors(course_ratings: DataFrame, rank: int = 10, max_iter: int = 10, r
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     return als.fit(observed), observed
 
 
-def top_courses(model, k: int = 5) -> DataFrame:
+def top_courses(model, k: int = 5, item_block: int = ITEM_BLOCK, user_block: int = USER_BLOCK) -> DataFrame:
     """Per user, the ``k`` highest predicted courses: userId, rank, courseId, rating (float).
 
-    When the catalogue is provably small, its factor matrix is broadcast once
-    and each Arrow batch of users is scored with one matrix product (ties by
-    courseId); no user-by-course rows are materialised.  Larger catalogues
-    use Spark's blocked ``recommendForAllUsers``.
+    Blocks of users meet blocks of courses, one matrix product for each pair of
+    blocks, and only each user's best ``k`` leave it.  Ties go to the smaller
+    courseId, whatever the block sizes.
     """
-    items = model.itemFactors
-    if not has_at_most(items, INLINE_ITEMS):
-        recs = model.recommendForAllUsers(k)
-        return recs.select(
-            F.col("userId").cast("bigint").alias("userId"),
-            F.posexplode("recommendations").alias("pos", "r"),
-        ).select(
-            "userId",
-            (F.col("pos") + 1).cast("int").alias("rank"),
-            F.col("r.courseId").cast("bigint").alias("courseId"),
-            F.col("r.rating").cast("float").alias("rating"),
+
+    def dealt(factors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+        blocks = max(1, -(-factors.count() // size))
+        return factors.withColumn(name, F.pmod(F.hash("id"), F.lit(blocks))), blocks
+
+    users, user_blocks = dealt(model.userFactors, user_block, "user_block")
+    items, item_blocks = dealt(model.itemFactors, item_block, "item_block")
+    users = users.withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
+    items = items.withColumn("user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
+
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if not len(users) or not len(items):
+            return pd.DataFrame({"userId": [], "courseId": [], "rating": []})
+        items = items.sort_values("id")
+        # Double precision, so that a rating does not depend on its place in the block.
+        left, right = (np.stack(x["features"].to_numpy()).astype(np.float64) for x in (users, items))
+        scores = (left @ right.T).astype(np.float32)
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        return pd.DataFrame(
+            {
+                "userId": np.repeat(users["id"].to_numpy(), order.shape[1]),
+                "courseId": items["id"].to_numpy()[order].reshape(-1),
+                "rating": np.take_along_axis(scores, order, axis=1).reshape(-1),
+            }
         )
-    # Bounded by INLINE_ITEMS rows of rank floats, checked above.
-    rows = sorted((r["id"], r["features"]) for r in items.collect())
-    spark = model.userFactors.sparkSession
-    ids = np.array([i for i, _ in rows], dtype=np.int64)
-    matrix = np.array([f for _, f in rows], dtype=np.float32).reshape(len(rows), -1)
-    shared = spark.sparkContext.broadcast((ids, matrix))
-    top = min(k, len(rows))
-
-    def score(batches):
-        item_ids, item_matrix = shared.value
-        for batch in batches:
-            users = np.stack(batch["features"].to_numpy()).astype(np.float32) if len(batch) else np.zeros((0, item_matrix.shape[1]), np.float32)
-            scores = users @ item_matrix.T
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            best = np.take_along_axis(scores, order, axis=1)
-            yield pd.DataFrame(
-                {
-                    "userId": np.repeat(batch["id"].to_numpy().astype(np.int64), top),
-                    "rank": np.tile(np.arange(1, top + 1, dtype=np.int32), len(batch)),
-                    "courseId": item_ids[order].reshape(-1),
-                    "rating": best.reshape(-1).astype(np.float32),
-                }
-            )
-
-    return model.userFactors.mapInPandas(
-        score, "userId bigint, rank int, courseId bigint, rating float"
+
+    keys = ["user_block", "item_block"]
+    best = users.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(
+        score, "userId bigint, courseId bigint, rating float"
     )
+    order = Window.partitionBy("userId").orderBy(F.desc("rating"), "courseId")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("userId", "rank", "courseId", "rating")
 
 
 def recommend(course_ratings: DataFrame, out_dir: str, k: int = 5) -> DataFrame:

@@ -206,7 +206,23 @@ def test_trial_models(spark):
     accuracies = {r.model: r.accuracy for r in T.run_trial_model_accuracy(spark, path).collect()}
     assert accuracies["tree"] == pytest.approx(tree_acc) and accuracies["forest"] == pytest.approx(forest_acc)
     rules = T.tree_rules(trials).collect()
-    assert rules[0].depth == 0 and max(r.depth for r in rules) <= 3
+    model = T.fit_tree(T._split(trials, 42)[0])
+    assert len(rules) == model.stages[-1].numNodes and max(r.depth for r in rules) <= 3
+    leaves = [r for r in rules if r.kind == "leaf"]
+    assert len(leaves) * 2 == len(rules) + 1 and {r.prediction for r in leaves} <= {0, 1}
+    text = " ".join(r.rule or "" for r in rules)
+    assert "country_group" not in text or any(name in text for name in model.stages[0].labels)
+
+
+def test_forest_votes(spark):
+    trials = spark.read.parquet(f"{data_dir('sf0.01')}/free_trials.parquet")
+    train, holdout = T._split(trials, 42)
+    model = T.fit_forest(train)
+    rows = model.transform(holdout).select("trial_id", "features", "prediction").collect()
+    voted = {r.trial_id: r.prediction for r in T._scored(model, holdout).collect()}
+    for r in rows[:300]:
+        ones = sum(tree.predict(r.features) for tree in model.stages[-1].trees)
+        assert voted[r.trial_id] == (r.prediction if ones == 5 else ones > 5)
 
 
 def test_quantiles_within_rank_error(spark):
@@ -236,7 +252,11 @@ def test_recommendations_acceptance(spark):
     rmse = R.fit_rmse(model, observed)
     target = seen.proportionWatched * 100
     assert rmse < np.sqrt(((target - target.mean()) ** 2).mean())
-    # The inline scorer agrees with Spark's own recommender.
+    # The size of the blocks of courses changes nothing.
+    small = R.top_courses(model, item_block=7).toPandas()
+    keys = ["userId", "rank", "courseId", "rating"]
+    assert sorted(map(tuple, small[keys].values)) == sorted(map(tuple, recs[keys].values))
+    # Spark's own recommender agrees.
     spark_recs = model.recommendForAllUsers(5).selectExpr("userId", "recommendations[0].courseId AS c").toPandas()
     first = recs[recs["rank"] == 1].set_index("userId").courseId
     agree = (spark_recs.set_index("userId").c == first.reindex(spark_recs.userId).to_numpy()).mean()
@@ -260,3 +280,15 @@ def test_gender_indicator_with_a_third_value(spark):
     assert np.allclose(list(got.values()), beta, rtol=1e-6, atol=1e-9)
     vectors = G.cluster_vectors(gym).select("features").collect()
     assert all(len(v.features) == 5 for v in vectors)
+
+
+def test_category_slots(spark):
+    from pyspark.ml import Pipeline
+
+    from courselens.ml.features import one_hot_stages
+
+    train = spark.createDataFrame([(c,) for c in "aaabbc"], "kind string")
+    stages, vectors = one_hot_stages(train, ["kind"])
+    rows = spark.createDataFrame([(c,) for c in "abcz"], "kind string")
+    found = {r.kind: list(r[vectors[0]].toArray()) for r in Pipeline(stages=stages).fit(train).transform(rows).collect()}
+    assert found == {"a": [1, 0, 0], "b": [0, 1, 0], "c": [0, 0, 0], "z": [0, 0, 1]}
