@@ -1,9 +1,7 @@
 """Relational building blocks shared by the jobs.
 
-Each function takes and returns DataFrames so Catalyst sees one plan.  The
-only broadcast is :func:`bounded_broadcast`, which proves a row bound before
-hinting; beyond the bound the join falls back to a shuffled join (and AQE may
-still pick a broadcast from runtime sizes).
+Each function takes and returns DataFrames so Catalyst sees one plan and picks
+every join by the sizes of its sides.
 """
 
 from __future__ import annotations
@@ -13,39 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs a limited count, so a large input stops after ``max_rows + 1`` rows
-    per partition instead of being scanned whole.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a large table to a lookup, broadcasting the lookup when it is small.
-
-    A broadcast join never shuffles ``facts``, so a hot key (one chapter
-    holding a third of all views) causes no straggler task.
-    """
-    return facts.join(bounded_broadcast(lookup, max_rows), on, how)
-
-
 def latest_per_key(
     df: DataFrame, key: str | Sequence[str], order_col: str, value_cols: Sequence[str]
 ) -> DataFrame:
@@ -76,4 +41,4 @@ def values_in(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None
     """Rows of ``df`` whose ``key`` occurs in ``wanted`` (a semi join, one pass)."""
     wanted_key = wanted_key or key
     ids = wanted.select(F.col(wanted_key).alias(key)).distinct()
-    return df.join(bounded_broadcast(ids), key, "left_semi")
+    return df.join(ids, key, "left_semi")

@@ -19,17 +19,12 @@ from pyspark.sql import functions as F
 
 from courselens.functions.rules import score_points
 from courselens.operators.relational import (
-    bounded_broadcast,
     coalesce_default,
-    has_at_most,
     latest_per_key,
 )
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
 
-# Largest chapter catalogue that is broadcast to every task.
-CATALOGUE_ROWS = 1_000_000
-
 
 # --------------------------------------------------------------------------
 # Shared steps
@@ -49,22 +44,10 @@ def course_sizes(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _catalogue_hint(catalogue: DataFrame):
-    """``F.broadcast`` when the catalogue provably fits, else no hint.
-
-    Anything derived from the catalogue with no more rows (such as course
-    sizes) inherits the bound, so one check serves every lookup.
-    """
-    if has_at_most(catalogue, CATALOGUE_ROWS):
-        return F.broadcast
-    return lambda df: df
-
-
-def counted_views(views: DataFrame, catalogue: DataFrame, hint=None) -> DataFrame:
+def counted_views(views: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Views of known chapters with their course: (user_id, chapter_id, course_id, ...)."""
-    hint = hint or _catalogue_hint(catalogue)
     known = views.where(F.col("chapter_id").isNotNull())
-    return known.join(hint(catalogue), "chapter_id", "inner")
+    return known.join(catalogue, "chapter_id", "inner")
 
 
 def points_per_viewer(
@@ -76,15 +59,14 @@ def points_per_viewer(
     the scoring; repeated (user, chapter) views within a split count once.
     """
     catalogue = chapter_catalogue(chapters)
-    hint = _catalogue_hint(catalogue)
     seen = (
-        counted_views(views.select("user_id", "chapter_id", *extra_keys), catalogue, hint)
+        counted_views(views.select("user_id", "chapter_id", *extra_keys), catalogue)
         .groupBy(*extra_keys, "user_id", "course_id")
         .agg(F.count_distinct("chapter_id").alias("chapters_seen"))
     )
     share = F.col("chapters_seen") / F.col("chapters_total")
     return (
-        seen.join(hint(course_sizes(catalogue)), "course_id")
+        seen.join(course_sizes(catalogue), "course_id")
         .withColumn("share", share.cast("double"))
         .withColumn("points", score_points(F.col("share")))
     )
@@ -157,7 +139,7 @@ def course_scores_by_month(views: DataFrame, chapters: DataFrame, courses: DataF
         .groupBy("month", "course_id")
         .agg(F.sum("points").cast("bigint").alias("score"))
     )
-    titles = bounded_broadcast(courses.select("course_id", "title"), CATALOGUE_ROWS)
+    titles = courses.select("course_id", "title")
     return scores.join(titles, "course_id").select("month", "course_id", "title", "score")
 
 

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courselens.operators.relational import bounded_broadcast
 from courselens.session import job_dir
 from courselens.sources.tables import SCHEMAS, read_table
 
@@ -120,7 +119,7 @@ def _as_of_latest_loads(spark: SparkSession, table_dir: str, sub: str, schema: T
     if latest is None or rows is None:
         return spark.createDataFrame([], schema)
     # One row per shard: small next to the rows it selects.
-    return rows.join(bounded_broadcast(latest), ["shard", "load"], "left_semi").select(
+    return rows.join(latest, ["shard", "load"], "left_semi").select(
         *schema.fieldNames()
     )
 

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from courselens.functions.parsing import parse_datetime
-from courselens.operators.relational import bounded_broadcast, lookup_join
-from courselens.plans.engagement import CATALOGUE_ROWS, chapter_catalogue
+from courselens.plans.engagement import chapter_catalogue
 from courselens.plans.logs import LEVELS, normalised_level
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
@@ -355,7 +354,7 @@ def level_counts_watermarked(
 def views_with_course(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Views of known chapters with their course id (stream-static broadcast join)."""
     known = views.where(F.col("chapter_id").isNotNull())
-    return lookup_join(known, chapter_catalogue(chapters), "chapter_id", "inner", CATALOGUE_ROWS)
+    return known.join(chapter_catalogue(chapters), "chapter_id")
 
 
 def course_views_sliding(
@@ -527,10 +526,8 @@ def _tumbling_with_watermark(named: DataFrame, out_dir: str, lateness: str, trig
 
 def enrich_views(views: DataFrame, chapters: DataFrame, courses: DataFrame) -> DataFrame:
     """Every view with its course id and title (NULL when unknown); never multiplies rows."""
-    catalogue = bounded_broadcast(chapter_catalogue(chapters), CATALOGUE_ROWS)
-    titles = bounded_broadcast(
-        courses.select("course_id", "title").dropDuplicates(["course_id"]), CATALOGUE_ROWS
-    )
+    catalogue = chapter_catalogue(chapters)
+    titles = courses.select("course_id", "title").dropDuplicates(["course_id"])
     return (
         views.select("user_id", "chapter_id", "viewed_at", "received_at")
         .join(catalogue, "chapter_id", "left")

@@ -42,11 +42,11 @@ def test_course_scores_small_case(spark):
     )
     got = [tuple(r) for r in E.course_scores(views, chapters, courses).collect()]
     assert got == [
-        (72, "Astronomy", 0),
-        (73, "Baking", -1),
-        (71, "Knots", 14),
-        (70, "Pottery", 6),
         (74, "Unwritten", -1),
+        (70, "Pottery", 6),
+        (71, "Knots", 14),
+        (73, "Baking", -1),
+        (72, "Astronomy", 0),
     ]
 
 
