@@ -110,14 +110,19 @@ class Tree:
             self.visits = int(np.quantile(needed, recall, method="higher"))
 
 
-def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """(query id, vector id, cosine) of each query's ``k`` nearest, ties to the smaller id."""
+def nearest_in_block(
+    queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+) -> Iterator[tuple[int, int, float]]:
+    """(query id, vector id, cosine) of each query's ``k`` nearest, ties to the smaller id.
+
+    Vectors further than a query's ``least`` cosine are left out.
+    """
     size, query_size = (np.sqrt((x * x).sum(axis=1)) for x in (vectors, queries))
     rough = (queries / query_size[:, None]) @ (vectors / size[:, None]).T
     for i, query_id in enumerate(query_ids):
         row = np.where(ids == query_id, -2, rough[i])
         limit = np.partition(row, -k)[-k] if len(row) > k else -2
-        near = np.flatnonzero((row >= limit - 1e-9) & (row > -2))
+        near = np.flatnonzero((row >= max(limit, least[i]) - 1e-9) & (row > -2))
         # Summed row by row, so that equal vectors get exactly equal scores.
         score = (vectors[near] * queries[i]).sum(axis=1) / (size[near] * query_size[i])
         for j in np.lexsort((ids[near], -score))[:k]:
@@ -139,15 +144,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         return rows.select(F.col("vec_id").cast("long").alias("id"), x.alias("x")).where(fine & F.col("id").isNotNull())
 
     vectors, queries = usable(vectors), usable(queries).dropDuplicates(["id"])
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toPandas().x
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).toPandas()
     schema = "query_id long, rank int, vec_id long, score double"
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], schema)
-    width = int(sample.map(len).mode()[0])
-    points = _unit(np.array([x for x in sample if len(x) == width], float))
+    width = int(sample.x.map(len).mode()[0])
+    sample = sample[sample.x.map(len) == width]
+    points, point_ids = _unit(np.array(list(sample.x), float)), sample.id.to_numpy()
     tree = Tree(points)
     tree.calibrate(points, k, recall)
     shared = vectors.sparkSession.sparkContext.broadcast(tree)
+    shared_points = vectors.sparkSession.sparkContext.broadcast((points, point_ids, tree.file(points)))
 
     def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
         return np.array(column.to_pylist(), float).reshape(-1, width)
@@ -162,16 +169,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visits = []
-            for query in _unit(matrix(batch["x"])):
+            visits, least = [], []
+            points, point_ids, point_leaves = shared_points.value
+            for query, query_id in zip(_unit(matrix(batch["x"])), batch["id"].to_pylist()):
+                # The sample's k nearest are found in any case, so nothing further away than they are is needed.
+                known = np.where(point_ids == query_id, -2, points @ query)
+                nearest = np.argsort(-known, kind="stable")[:k]
+                least.append(float(known[nearest[-1]]) if len(nearest) == k else -2.0)
                 leaves, candidates = [], 0
                 for i, leaf in enumerate(shared.value.in_order(query)):
                     if i >= shared.value.visits and candidates > k:
                         break
                     leaves.append(leaf)
                     candidates += counts.get(leaf, 0)
-                visits.append(leaves)
-            yield batch.append_column("leaves", pa.array(visits, pa.list_(pa.int32())))
+                visits.append(list(dict.fromkeys([*leaves, *point_leaves[nearest].tolist()])))
+            batch = batch.append_column("leaves", pa.array(visits, pa.list_(pa.int32())))
+            yield batch.append_column("least", pa.array(least, pa.float64()))
 
     def blocks(rows: int, size: int) -> int:
         return -(-rows // size)
@@ -181,8 +194,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     vector_blocks = F.create_map(*[F.lit(x) for leaf, n in counts.items() for x in (leaf, blocks(n, BLOCK_VECTORS))])
     asked = (
         queries.where(F.size("x") == width)
-        .mapInArrow(visit, "id long, x array<double>, leaves array<int>")
-        .select("id", "x", F.explode("leaves").alias("leaf"))
+        .mapInArrow(visit, "id long, x array<double>, leaves array<int>, least double")
+        .select("id", "x", "least", F.explode("leaves").alias("leaf"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce(vector_blocks[F.col("leaf")], F.lit(1)) - 1)))
         .withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
     )
@@ -194,7 +207,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         found = []
         if len(asked) and len(offered):
             ids = [part["id"].to_numpy() for part in (asked, offered)]
-            found = list(nearest_in_block(matrix(asked["x"]), ids[0], matrix(offered["x"]), ids[1], k))
+            found = list(nearest_in_block(matrix(asked["x"]), ids[0], asked["least"].to_numpy(), matrix(offered["x"]), ids[1], k))
         kinds = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table([pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds.values())], names=[*kinds])
 
