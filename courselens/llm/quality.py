@@ -1,109 +1,176 @@
 """Text quality by the perplexity of an interpolated modified Kneser-Ney model.
 
-The model predicts each character class from the three before it.  It is
+The model predicts each character of a word from the four before it and is
 trained on trusted text only.  Documents that it finds much less, or much more,
 predictable than trusted ones of the same language are of low quality:
 fragments, shouting and symbol noise on the one side, endless repetition on the
 other.
 
-Bytes fall into 40 classes, so all counts fit in an array of fixed size whatever
-the corpus; it is summed over all trusted documents, and the finished model goes
-to every task.
+All counts are tables that grow with the corpus and are joined by key.  As the
+model looks at one word at a time, n-grams are joined with the distinct words,
+not with every document, and documents are then joined with their words.
+Frequent words, of which there is a bounded number, are looked up in the tasks
+that read the texts; so no word brings a large share of all rows to one task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselens.llm.storage import stored, table
 
-CLASSES = 40
-ORDER = 4
+ORDER = 5
 # Shares of the trusted documents of a language that lie below and above the accepted range.
 TAILS = (0.005, 0.005)
+# Frequent words that are looked up without a join, at most.
+FREQUENT_WORDS = 400_000
+# Distinct words that a task counts before it hands them on.
+WORDS_AT_ONCE = 500_000
+_COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64()), ("trusted", pa.int64())])
 
 
-def _class_of() -> np.ndarray:
-    """a to z, capitals, digits, blank, line end, full stop, comma, other ASCII, and seven for the rest."""
-    kinds = np.full(256, 32, np.int64)
-    kinds[ord("a") : ord("z") + 1] = range(26)
-    kinds[ord("A") : ord("Z") + 1] = 26
-    kinds[ord("0") : ord("9") + 1] = 27
-    for i, char in enumerate(" \n.,"):
-        kinds[ord(char)] = 28 + i
-    kinds[128:] = 33 + np.arange(128) % 7
-    return kinds
+def count_words(docs: DataFrame) -> DataFrame:
+    """word, ``n`` (its occurrences) and ``trusted`` (those in trusted documents) for rows (text, trusted)."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every, trusted = Counter(), Counter()
 
-CLASS_OF = _class_of()
-
+        def counted() -> pa.RecordBatch:
+            columns = [list(every), list(every.values()), [trusted[word] for word in every]]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COUNTS)], schema=_COUNTS)
 
-def grams(text: str | None) -> np.ndarray:
-    """The number of each character's class together with the three before it; a blank line precedes the text."""
-    kinds = CLASS_OF[np.frombuffer(b"\n\n\n" + (text or "").encode(), np.uint8)]
-    n = len(kinds) - ORDER + 1
-    return ((kinds[:n] * CLASSES + kinds[1 : n + 1]) * CLASSES + kinds[2 : n + 2]) * CLASSES + kinds[3 : n + 3]
+        for batch in batches:
+            for text, trust in zip(batch["text"].to_pylist(), batch["trusted"].to_pylist()):
+                words = (text or "").split()
+                every.update(words)
+                if trust:
+                    trusted.update(words)
+                if len(every) > WORDS_AT_ONCE:
+                    yield counted()
+                    every.clear()
+                    trusted.clear()
+        yield counted()
+
+    counts = docs.select("text", "trusted").mapInArrow(run, "word string, n long, trusted long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted"))
+
+
+def word_grams(words: DataFrame) -> DataFrame:
+    """``words`` with one row for each character of the word and the blank after it: ``gram`` ends there."""
+    padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
+    return words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word") + 1))).withColumn(
+        "gram", F.substring(padded, F.col("at"), F.lit(ORDER))
+    )
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural log of p(class | three before), for counts of shape (CLASSES,) * ORDER.
+def kneser_ney(grams: DataFrame) -> DataFrame:
+    """gram and ``chance``, p(last character | those before), for rows (gram, n); n may be 0.
 
     Each order discounts counts of one, two and more by amounts estimated from
     how many grams have them, and gives what it saves to the next lower order.
     Lower orders count in how many different contexts a gram occurs.
     """
-    levels = [counts.astype(float)]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0).astype(float))
-    chance = np.full(CLASSES, 1 / CLASSES)
-    for level in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((level == i).sum())) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        steps = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.9, 1.8, 2.7])
-        discount = np.select([level == 0, level == 1, level == 2], [0, steps[0], steps[1]], steps[2])
-        total = level.sum(axis=-1, keepdims=True)
-        saved = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        chance = (level - discount) / np.maximum(total, 1) + saved * chance
-    return np.log(chance)
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """The model's logarithms for every gram, from all texts of ``trusted``; null texts teach nothing."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                if text:
-                    np.add.at(total, grams(text), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"gram": seen, "n": total[seen]})
-
-    rows = trusted.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    found = rows.toPandas()  # CLASSES ** ORDER rows at most
-    counts[found.gram] = found.n
-    return kneser_ney(counts.reshape((CLASSES,) * ORDER)).astype(np.float32).ravel()
-
-
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """One row per input row (doc_id, text, lang): ``perplexity``, null for texts without characters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    levels = [grams]
+    for size in range(ORDER - 1, 0, -1):
+        shorter = F.substring("gram", 2, size).alias("gram")
+        levels.append(levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n")))
+    chances = None
+    for size, level in enumerate(reversed(levels), 1):
+        n = F.col("n")
+        *ones, more, total, letters = level.agg(
+            *(F.count_if(n == i) for i in (1, 2, 3, 4)), F.count_if(n > 2), F.coalesce(F.sum("n"), F.lit(0)), F.count("*")
+        ).first()
+        steps = _discounts(*ones)
+        discount = F.when(n == 0, 0.0).when(n == 1, steps[0]).when(n == 2, steps[1]).otherwise(steps[2])
+        if chances is None:
+            # One context; below it, all characters are equally likely.
+            saved = ones[0] * steps[0] + ones[1] * steps[1] + more * steps[2]
+            chance = _interpolated(n - discount, F.lit(saved), F.lit(total), F.lit(1 / max(1, letters)))
+            chances = level.select("gram", chance.alias("chance"))
+            continue
+        context = Window.partitionBy(F.substring("gram", 1, size - 1))
+        summed = level.select(
+            "gram", (n - discount).alias("kept"), F.sum(discount).over(context).alias("saved"), F.sum(n).over(context).alias("total")
+        )
+        lower = chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower"))
+        chance = _interpolated(F.col("kept"), F.col("saved"), F.col("total"), F.col("lower"))
+        chances = summed.join(lower, F.substring("gram", 2, size - 1) == F.col("shorter")).select("gram", chance.alias("chance"))
+    return chances
+
+
+def _discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What counts of one, two and more lose, given how many grams have a count of 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    wanted = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return [min(max(step, 0.1), i - 0.1) for i, step in enumerate(wanted, 1)]
+
+
+def _interpolated(kept: Column, saved: Column, total: Column, lower: Column) -> Column:
+    """Contexts that were never seen leave it to the lower order."""
+    return F.when(total > 0, (kept + saved * lower) / total).otherwise(lower)
+
+
+def word_logs(words: DataFrame) -> DataFrame:
+    """word, n and ``log``, the natural log of its chance, for the rows of :func:`count_words`."""
+    grams = stored(word_grams(words).groupBy("gram").agg(F.sum("trusted").alias("n")), "gram_counts")
+    chances = stored(kneser_ney(grams), "gram_chances")
+    return word_grams(words).join(chances, "gram").groupBy("word", "n").agg(F.sum(F.log("chance")).alias("log"))
+
+
+def _frequent(words: DataFrame) -> dict[str, float]:
+    """The logs of the most frequent words, ``FREQUENT_WORDS`` at most."""
+    level = F.floor(4 * F.log2("n"))
+    least, taken = None, 0
+    for row in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):  # 256 rows at most
+        taken += row["count"]
+        if taken > FREQUENT_WORDS:
+            break
+        least = row.level
+    if least is None:
+        return {}
+    found = words.where(level >= least).select("word", "log").toPandas()
+    return dict(zip(found.word, found.log))
+
+
+def perplexities(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """One row per input row (doc_id, text, lang, trusted): ``perplexity`` a character, null for texts without words.
+
+    ``words`` has the log of every word of ``docs``.
+    """
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(words))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.value
         for batch in batches:
-            found = [float(np.exp(-shared.value[grams(t)].mean(dtype=float))) if t else None for t in batch["text"].to_pylist()]
+            rows = {"log": [], "characters": [], "rare": []}
+            for text in batch["text"].to_pylist():
+                found = (text or "").split()
+                logs = [known.get(word) for word in found]
+                rows["log"].append(sum(log for log in logs if log is not None))
+                rows["characters"].append(sum(map(len, found)) + len(found))
+                rows["rare"].append([word for word, log in zip(found, logs) if log is None])
+            kinds = {"log": pa.float64(), "characters": pa.int64(), "rare": pa.list_(pa.string())}
+            others = ["doc_id", "lang", "trusted"]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["lang"], pa.array(found, pa.float64())], names=["doc_id", "lang", "perplexity"]
+                [*(batch[c] for c in others), *(pa.array(rows[c], kind) for c, kind in kinds.items())], names=[*others, *kinds]
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "lang").mapInArrow(run, f"doc_id {kind}, lang string, perplexity double")
+    schema = f"doc_id {kind}, lang string, trusted boolean, log double, characters long, rare array<string>"
+    read = docs.select("doc_id", "text", "lang", "trusted").mapInArrow(run, schema)
+    read = stored(read.withColumn("row", F.monotonically_increasing_id()), "document_words")
+    rare = read.select("row", F.explode("rare").alias("word")).join(words.select("word", F.col("log").alias("more")), "word")
+    joined = read.drop("rare").join(rare.groupBy("row").agg(F.sum("more").alias("more")), "row", "left")
+    log = F.col("log") + F.coalesce("more", F.lit(0.0))
+    return joined.select(
+        "doc_id", "lang", "trusted", F.when(F.col("characters") > 0, F.exp(-log / F.col("characters"))).alias("perplexity")
+    )
 
 
 def rate(docs: DataFrame, trusted_ids: DataFrame, tails: tuple[float, float] = TAILS) -> DataFrame:
@@ -112,13 +179,15 @@ def rate(docs: DataFrame, trusted_ids: DataFrame, tails: tuple[float, float] = T
     ``trusted_ids`` (doc_id) names the documents to learn from.  A language's
     range runs between two quantiles of its trusted documents; null is a
     language of its own.  Languages without trusted documents are accepted, and
-    texts without characters are not.
+    texts without words are not.
     """
-    ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.join(ids, "doc_id", "left_semi"))
-    rated = stored(perplexities(docs, model), "perplexities")
+    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text", "lang").join(ids, "doc_id", "left")
+    marked = marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    words = stored(word_logs(stored(count_words(marked), "word_counts")), "word_logs")
+    rated = stored(perplexities(marked, words), "perplexities")
     ranges = (
-        rated.join(ids, "doc_id", "left_semi")
+        rated.where("trusted")
         .groupBy("lang")
         .agg(F.percentile_approx("perplexity", [tails[0], 1 - tails[1]], 10_000).alias("range"))
     )

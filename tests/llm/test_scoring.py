@@ -84,11 +84,51 @@ def test_codewords_correct_a_wrong_bit():
         assert min((codes[i] != codes[j]).sum() for i in range(n) for j in range(i)) >= 3
 
 
-def test_kneser_ney_is_a_distribution():
-    counts = np.zeros((quality.CLASSES,) * quality.ORDER, np.int64)
-    np.add.at(counts.reshape(-1), quality.grams("the cat sat on the mat. the dog sat too. " * 3), 1)
-    chances = np.exp(quality.kneser_ney(counts))
-    assert np.allclose(chances.sum(axis=-1), 1) and (chances > 0).all()
+def chances_by_hand(counts, order):
+    """p(last character | those before) of every gram in ``counts``, one context after the other."""
+    levels = [counts]
+    for _ in range(order - 1):
+        shorter = {gram[1:]: 0 for gram in levels[-1]}
+        for gram, n in levels[-1].items():
+            shorter[gram[1:]] += n > 0
+        levels.append(shorter)
+    found = {"": 1 / len(levels[-1])}
+    for level in reversed(levels):
+        n1, n2, n3, n4 = (max(1, list(level.values()).count(i)) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        loss = [0, *np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.9, 1.9, 2.9])]
+        for gram, n in level.items():
+            same = [m for other, m in level.items() if other[:-1] == gram[:-1]]
+            lower, saved = found[gram[1:]], sum(loss[min(m, 3)] for m in same)
+            found[gram] = (n - loss[min(n, 3)] + saved * lower) / sum(same) if sum(same) else lower
+    return {gram: found[gram] for gram in counts}
+
+
+def test_kneser_ney_equals_brute_force(spark):
+    words = "the cat sat on the mat the dog sat too at the end of that day ünder 𝄞".split()
+    rows = [(word, words.count(word), words.count(word) * (word not in ("dog", "𝄞"))) for word in set(words)]
+    counted = spark.createDataFrame(rows, "word string, n long, trusted long")
+    grams = quality.word_grams(counted).groupBy("gram").agg({"trusted": "sum"}).toDF("gram", "n")
+    expected = chances_by_hand(dict(map(tuple, grams.collect())), quality.ORDER)
+    found = dict(map(tuple, quality.kneser_ney(grams).collect()))
+    assert found == pytest.approx(expected) and all(0 < chance < 1 for chance in found.values())
+    logs = {r.word: r.log for r in quality.word_logs(counted).collect()}
+    padded = "    dog "
+    assert logs["dog"] == pytest.approx(sum(np.log(expected[padded[i : i + 5]]) for i in range(4)))
+
+
+def test_rare_and_frequent_words_count_alike(spark, monkeypatch):
+    texts = ["a b c a", "b  c\n", None, "", "a " * 50, "x" * 3000, "a b c a"]
+    docs = spark.createDataFrame([(i // 2, t, "en", i % 2 == 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, trusted boolean")
+    words = quality.word_logs(quality.count_words(docs))
+    found = []
+    for most in (400_000, 2, 0):
+        monkeypatch.setattr(quality, "FREQUENT_WORDS", most)
+        rows = quality.perplexities(docs, words).collect()
+        found.append(sorted((r.doc_id, r.trusted, -1 if r.perplexity is None else r.perplexity) for r in rows))
+    assert len(found[0]) == len(texts) and sum(row[2] == -1 for row in found[0]) == 2
+    for other in found[1:]:
+        assert np.allclose(np.array(found[0], float), np.array(other, float))
 
 
 def test_quality_separates_labelled_documents(spark):
