@@ -7,28 +7,29 @@ fragments, shouting and symbol noise on the one side, endless repetition on the
 other.
 
 All counts are tables that grow with the corpus and are joined by key.  As the
-model looks at one word at a time, n-grams are joined with the distinct words,
-not with every document, and documents are then joined with their words.
-Frequent words, of which there is a bounded number, are looked up in the tasks
-that read the texts; so no word brings a large share of all rows to one task.
+model looks at one word at a time, the distinct words are joined with their
+n-grams, and documents with their words.  Frequent keys, of which there is a
+bounded number, are looked up in the tasks that read the rows; so no key brings
+a large share of all rows to one task.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courselens.llm.storage import stored, table
 
 ORDER = 5
 # Shares of the trusted documents of a language that lie below and above the accepted range.
 TAILS = (0.005, 0.005)
-# Frequent words that are looked up without a join, at most.
-FREQUENT_WORDS = 400_000
+# Frequent words or n-grams that are looked up without a join, at most.
+FREQUENT_KEYS = 400_000
 # Distinct words that a task counts before it hands them on.
 WORDS_AT_ONCE = 500_000
 _COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64()), ("trusted", pa.int64())])
@@ -60,16 +61,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted"))
 
 
-def word_grams(words: DataFrame) -> DataFrame:
-    """``words`` with one row for each character of the word and the blank after it: ``gram`` ends there."""
+def grams(word: str) -> list[str]:
+    """For each character of the word and the blank after it, the n-gram that ends there."""
+    padded = " " * (ORDER - 1) + word + " "
+    return [padded[i : i + ORDER] for i in range(len(word) + 1)]
+
+
+def count_grams(words: DataFrame) -> DataFrame:
+    """gram, ``n`` (its trusted occurrences) and ``uses`` (in how many places of distinct words it is)."""
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
-    return words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word") + 1))).withColumn(
-        "gram", F.substring(padded, F.col("at"), F.lit(ORDER))
+    found = words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word") + 1))).select(
+        F.substring(padded, F.col("at"), F.lit(ORDER)).alias("gram"), "trusted"
     )
+    return found.groupBy("gram").agg(F.sum("trusted").alias("n"), F.count("*").alias("uses"))
 
 
 def kneser_ney(grams: DataFrame) -> DataFrame:
-    """gram and ``chance``, p(last character | those before), for rows (gram, n); n may be 0.
+    """gram, uses and ``chance``, p(last character | those before), for rows (gram, n, uses); n may be 0.
 
     Each order discounts counts of one, two and more by amounts estimated from
     how many grams have them, and gives what it saves to the next lower order.
@@ -78,7 +86,7 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
     levels = [grams]
     for size in range(ORDER - 1, 0, -1):
         shorter = F.substring("gram", 2, size).alias("gram")
-        levels.append(levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n")))
+        levels.append(levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n"), F.sum("uses").alias("uses")))
     chances = None
     for size, level in enumerate(reversed(levels), 1):
         n = F.col("n")
@@ -91,15 +99,20 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
             # One context; below it, all characters are equally likely.
             saved = ones[0] * steps[0] + ones[1] * steps[1] + more * steps[2]
             chance = _interpolated(n - discount, F.lit(saved), F.lit(total), F.lit(1 / max(1, letters)))
-            chances = level.select("gram", chance.alias("chance"))
+            chances = level.select("gram", "uses", chance.alias("chance"))
             continue
         context = Window.partitionBy(F.substring("gram", 1, size - 1))
         summed = level.select(
-            "gram", (n - discount).alias("kept"), F.sum(discount).over(context).alias("saved"), F.sum(n).over(context).alias("total")
+            "gram",
+            "uses",
+            (n - discount).alias("kept"),
+            F.sum(discount).over(context).alias("saved"),
+            F.sum(n).over(context).alias("total"),
         )
         lower = chances.select(F.col("gram").alias("shorter"), F.col("chance").alias("lower"))
         chance = _interpolated(F.col("kept"), F.col("saved"), F.col("total"), F.col("lower"))
-        chances = summed.join(lower, F.substring("gram", 2, size - 1) == F.col("shorter")).select("gram", chance.alias("chance"))
+        joined = summed.join(lower, F.substring("gram", 2, size - 1) == F.col("shorter"))
+        chances = joined.select("gram", "uses", chance.alias("chance"))
     return chances
 
 
@@ -116,61 +129,69 @@ def _interpolated(kept: Column, saved: Column, total: Column, lower: Column) ->
     return F.when(total > 0, (kept + saved * lower) / total).otherwise(lower)
 
 
-def word_logs(words: DataFrame) -> DataFrame:
-    """word, n and ``log``, the natural log of its chance, for the rows of :func:`count_words`."""
-    grams = stored(word_grams(words).groupBy("gram").agg(F.sum("trusted").alias("n")), "gram_counts")
-    chances = stored(kneser_ney(grams), "gram_chances")
-    return word_grams(words).join(chances, "gram").groupBy("word", "n").agg(F.sum(F.log("chance")).alias("log"))
-
-
-def _frequent(words: DataFrame) -> dict[str, float]:
-    """The logs of the most frequent words, ``FREQUENT_WORDS`` at most."""
-    level = F.floor(4 * F.log2("n"))
+def _frequent(logs: DataFrame) -> dict[str, float]:
+    """The logs of the keys with the most uses, ``FREQUENT_KEYS`` at most."""
+    level = F.floor(4 * F.log2("uses"))
     least, taken = None, 0
-    for row in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):  # 256 rows at most
+    for row in sorted(logs.groupBy(level.alias("level")).count().collect(), reverse=True):  # 256 rows at most
         taken += row["count"]
-        if taken > FREQUENT_WORDS:
+        if taken > FREQUENT_KEYS:
             break
         least = row.level
     if least is None:
         return {}
-    found = words.where(level >= least).select("word", "log").toPandas()
-    return dict(zip(found.word, found.log))
+    found = logs.where(level >= least).select("key", "log").toPandas()
+    return dict(zip(found.key, found.log))
 
 
-def perplexities(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """One row per input row (doc_id, text, lang, trusted): ``perplexity`` a character, null for texts without words.
+def summed_logs(
+    rows: DataFrame, column: str, keys: Callable[[str], list[str]], logs: DataFrame, others: list[str]
+) -> DataFrame:
+    """The columns ``others`` of ``rows``, ``log`` and ``characters``: sums over all ``keys`` of a text column.
 
-    ``words`` has the log of every word of ``docs``.
+    Each key counts as its characters and one more; null has no keys.  ``logs`` has the columns key, uses and log, and a row for every key.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(words))
+    frequent = rows.sparkSession.sparkContext.broadcast(_frequent(logs))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
         for batch in batches:
-            rows = {"log": [], "characters": [], "rare": []}
-            for text in batch["text"].to_pylist():
-                found = (text or "").split()
-                logs = [known.get(word) for word in found]
-                rows["log"].append(sum(log for log in logs if log is not None))
-                rows["characters"].append(sum(map(len, found)) + len(found))
-                rows["rare"].append([word for word, log in zip(found, logs) if log is None])
-            kinds = {"log": pa.float64(), "characters": pa.int64(), "rare": pa.list_(pa.string())}
-            others = ["doc_id", "lang", "trusted"]
+            sums, rare, characters = [], [], []
+            for text in batch[column].to_pylist():
+                found = keys(text or "")
+                values = [known.get(key) for key in found]
+                sums.append(sum(value for value in values if value is not None))
+                rare.append([key for key, value in zip(found, values) if value is None])
+                characters.append(sum(map(len, found)) + len(found))
+            columns = [pa.array(sums, pa.float64()), pa.array(characters, pa.int64()), pa.array(rare, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in others), *(pa.array(rows[c], kind) for c, kind in kinds.items())], names=[*others, *kinds]
+                [*(batch[c] for c in others), *columns], names=[*others, "log", "characters", "rare"]
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, lang string, trusted boolean, log double, characters long, rare array<string>"
-    read = docs.select("doc_id", "text", "lang", "trusted").mapInArrow(run, schema)
-    read = stored(read.withColumn("row", F.monotonically_increasing_id()), "document_words")
-    rare = read.select("row", F.explode("rare").alias("word")).join(words.select("word", F.col("log").alias("more")), "word")
+    schema = T.StructType([rows.schema[c] for c in others])
+    schema = schema.add("log", "double").add("characters", "long").add("rare", T.ArrayType(T.StringType()))
+    read = stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "rare_keys")
+    rare = read.select("row", F.explode("rare").alias("key")).join(logs.select("key", F.col("log").alias("more")), "key")
     joined = read.drop("rare").join(rare.groupBy("row").agg(F.sum("more").alias("more")), "row", "left")
-    log = F.col("log") + F.coalesce("more", F.lit(0.0))
-    return joined.select(
-        "doc_id", "lang", "trusted", F.when(F.col("characters") > 0, F.exp(-log / F.col("characters"))).alias("perplexity")
-    )
+    return joined.withColumn("log", F.col("log") + F.coalesce("more", F.lit(0.0))).drop("row", "more")
+
+
+def word_logs(words: DataFrame) -> DataFrame:
+    """key (the word), uses and ``log``, the natural log of its chance, for the rows of :func:`count_words`."""
+    chances = kneser_ney(stored(count_grams(words), "gram_counts"))
+    logs = stored(chances.select(F.col("gram").alias("key"), "uses", F.log("chance").alias("log")), "gram_logs")
+    return summed_logs(words.select(F.col("word").alias("key"), F.col("n").alias("uses")), "key", grams, logs, ["key", "uses"])
+
+
+def perplexities(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """One row per input row (doc_id, text, lang, trusted): ``perplexity`` a character, null for texts without words.
+
+    ``words`` has the log of every word of ``docs``.
+    """
+    others = ["doc_id", "lang", "trusted"]
+    found = summed_logs(docs.select("text", *others), "text", str.split, words, others)
+    mean = F.try_divide(F.col("log"), F.col("characters"))
+    return found.select(*others, F.exp(-mean).alias("perplexity"))
 
 
 def rate(docs: DataFrame, trusted_ids: DataFrame, tails: tuple[float, float] = TAILS) -> DataFrame:

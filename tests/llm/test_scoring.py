@@ -108,11 +108,11 @@ def test_kneser_ney_equals_brute_force(spark):
     words = "the cat sat on the mat the dog sat too at the end of that day ünder 𝄞".split()
     rows = [(word, words.count(word), words.count(word) * (word not in ("dog", "𝄞"))) for word in set(words)]
     counted = spark.createDataFrame(rows, "word string, n long, trusted long")
-    grams = quality.word_grams(counted).groupBy("gram").agg({"trusted": "sum"}).toDF("gram", "n")
-    expected = chances_by_hand(dict(map(tuple, grams.collect())), quality.ORDER)
-    found = dict(map(tuple, quality.kneser_ney(grams).collect()))
+    grams = quality.count_grams(counted)
+    expected = chances_by_hand({r.gram: r.n for r in grams.collect()}, quality.ORDER)
+    found = {r.gram: r.chance for r in quality.kneser_ney(grams).collect()}
     assert found == pytest.approx(expected) and all(0 < chance < 1 for chance in found.values())
-    logs = {r.word: r.log for r in quality.word_logs(counted).collect()}
+    logs = {r.key: r.log for r in quality.word_logs(counted).collect()}
     padded = "    dog "
     assert logs["dog"] == pytest.approx(sum(np.log(expected[padded[i : i + 5]]) for i in range(4)))
 
@@ -123,7 +123,7 @@ def test_rare_and_frequent_words_count_alike(spark, monkeypatch):
     words = quality.word_logs(quality.count_words(docs))
     found = []
     for most in (400_000, 2, 0):
-        monkeypatch.setattr(quality, "FREQUENT_WORDS", most)
+        monkeypatch.setattr(quality, "FREQUENT_KEYS", most)
         rows = quality.perplexities(docs, words).collect()
         found.append(sorted((r.doc_id, r.trusted, -1 if r.perplexity is None else r.perplexity) for r in rows))
     assert len(found[0]) == len(texts) and sum(row[2] == -1 for row in found[0]) == 2
