@@ -86,7 +86,8 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
     levels = [grams]
     for size in range(ORDER - 1, 0, -1):
         shorter = F.substring("gram", 2, size).alias("gram")
-        levels.append(levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n"), F.sum("uses").alias("uses")))
+        counts = levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n"), F.sum("uses").alias("uses"))
+        levels.append(stored(counts, "gram_counts"))
     chances = None
     for size, level in enumerate(reversed(levels), 1):
         n = F.col("n")
@@ -172,8 +173,11 @@ def summed_logs(
     schema = schema.add("log", "double").add("characters", "long").add("rare", T.ArrayType(T.StringType()))
     read = stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "rare_keys")
     rare = read.select("row", F.explode("rare").alias("key")).join(logs.select("key", F.col("log").alias("more")), "key")
-    joined = read.drop("rare").join(rare.groupBy("row").agg(F.sum("more").alias("more")), "row", "left")
-    return joined.withColumn("log", F.col("log") + F.coalesce("more", F.lit(0.0))).drop("row", "more")
+    # Only rows with rare keys need the join.
+    columns = [*others, "log", "characters"]
+    joined = read.where(F.size("rare") > 0).drop("rare").join(rare.groupBy("row").agg(F.sum("more").alias("more")), "row")
+    complete = joined.withColumn("log", F.col("log") + F.col("more")).select(columns)
+    return read.where(F.size("rare") == 0).select(columns).unionByName(complete)
 
 
 def word_logs(words: DataFrame) -> DataFrame:
