@@ -34,9 +34,14 @@ def anchors(windows: np.ndarray, frame: int) -> np.ndarray:
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in several documents, with the smallest id as ``first``."""
+    """The rows whose ``key`` occurs in several documents, with the smallest id as ``first``.
+
+    The repeated keys are written first.  So Spark knows their size when it
+    joins them, and can split a very common key over several tasks; it could
+    not while the join shared the partitions of the aggregation.
+    """
     keys = rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return rows.join(keys.drop("last"), key)
+    return rows.join(stored(keys.drop("last"), "repeated_keys"), key)
 
 
 def _slot(column: str):
