@@ -1,23 +1,24 @@
 """Text quality by the perplexity of an interpolated modified Kneser-Ney model.
 
-The model predicts each character of a word from the four before it and is
-trained on trusted text only.  Documents that it finds much less, or much more,
-predictable than trusted ones of the same language are of low quality:
-fragments, shouting and symbol noise on the one side, endless repetition on the
-other.
-
-All counts are tables that grow with the corpus and are joined by key.  As the
-model looks at one word at a time, the distinct words are joined with their
-n-grams, and documents with their words.  Frequent keys, of which there is a
-bounded number, are looked up in the tasks that read the rows; so no key brings
-a large share of all rows to one task.
+The model predicts each character of a text from the four before it, across
+words, and is trained on trusted text only.  Documents that it finds much less,
+or much more, predictable than trusted ones of the same language are of low
+quality: fragments, shouting, symbol noise, and words that do not follow each
+other in trusted text, as in most endless repetition.  A repeated word that may
+well follow itself can pass: the model does not remember what it has read.
+
+Counts are tables that grow with the corpus.  Each task adds up the n-grams of
+its texts before they are joined by key.  Frequent n-grams, of which there is a
+bounded number, are looked up in the tasks that read the texts; so only rare
+ones are joined, and no key brings a large share of all rows to one task.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,52 +29,95 @@ from courselens.llm.storage import stored, table
 ORDER = 5
 # Shares of the trusted documents of a language that lie below and above the accepted range.
 TAILS = (0.005, 0.005)
-# Frequent words or n-grams that are looked up without a join, at most.
+# Frequent n-grams that are looked up without a join, at most.
 FREQUENT_KEYS = 400_000
-# Distinct words that a task counts before it hands them on.
-WORDS_AT_ONCE = 500_000
-_COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64()), ("trusted", pa.int64())])
+# Distinct n-grams that a task counts before it hands them on.
+GRAMS_AT_ONCE = 500_000
+# Characters that are numbered together; a longer text is taken alone.
+CHARACTERS_AT_ONCE = 4_000_000
+_COUNTS = pa.schema([("gram", pa.string()), ("n", pa.int64()), ("uses", pa.int64())])
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word, ``n`` (its occurrences) and ``trusted`` (those in trusted documents) for rows (text, trusted)."""
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Equal keys get equal numbers, from 0 on without gaps."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy()
+
+
+def grams(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different n-grams of the texts, which of them ends at each character, and the characters of each text.
+
+    Words are set apart by one blank, which also follows the last; the first
+    has blanks before it, which are no characters of the text.  Texts without
+    words have no characters.
+    """
+    before = ORDER - 1
+    padded = [" " * before + " ".join(words) + " " if (words := (text or "").split()) else "" for text in texts]
+    sizes = np.array([len(text) for text in padded], np.int64)
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    if not len(codes):
+        return [], np.zeros(0, np.int64), sizes
+    used = np.zeros(int(codes.max()) + 1, np.int64)
+    used[codes] = 1
+    alphabet, letters = int(used.sum()), (np.cumsum(used) - 1)[codes]
+    count = len(codes) - before
+    keys, size = letters[:count], alphabet
+    for at in range(1, ORDER):
+        if size * alphabet >= 2**63:
+            keys = _numbered(keys).astype(np.int64)
+            size = int(keys.max()) + 1
+        keys, size = keys * alphabet + letters[at : at + count], size * alphabet
+    # An n-gram that ends in the blanks before a text belongs to no text.
+    inside = np.ones(len(codes), bool)
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    inside[(starts[:, None] + np.arange(before)).ravel()] = False
+    begins = np.flatnonzero(inside) - before
+    places = _numbered(keys[begins])
+    example = np.zeros(int(places.max()) + 1, np.int64)
+    example[places] = begins
+    joined = codes[example[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
+    return [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)], places, np.maximum(sizes - before, 0)
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of at most ``CHARACTERS_AT_ONCE`` characters of text, or one row."""
+    for batch in batches:
+        begin, characters = 0, 0
+        for row, text in enumerate(batch["text"]):
+            size = len(text.as_py() or "")
+            if row > begin and characters + size > CHARACTERS_AT_ONCE:
+                yield batch.slice(begin, row - begin)
+                begin, characters = row, 0
+            characters += size
+        if batch.num_rows:
+            yield batch.slice(begin)
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """gram, ``n`` (its occurrences in trusted documents) and ``uses`` (those in all) for rows (text, trusted)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, trusted = Counter(), Counter()
 
         def counted() -> pa.RecordBatch:
-            columns = [list(every), list(every.values()), [trusted[word] for word in every]]
+            columns = [list(every), [trusted[gram] for gram in every], list(every.values())]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COUNTS)], schema=_COUNTS)
 
-        for batch in batches:
-            for text, trust in zip(batch["text"].to_pylist(), batch["trusted"].to_pylist()):
-                words = (text or "").split()
-                every.update(words)
-                if trust:
-                    trusted.update(words)
-                if len(every) > WORDS_AT_ONCE:
-                    yield counted()
-                    every.clear()
-                    trusted.clear()
+        for part in _parts(batches):
+            found, places, characters = grams(part["text"].to_pylist())
+            trust = np.repeat(part["trusted"].to_numpy(zero_copy_only=False).astype(bool), characters)
+            for gram, uses in zip(found, np.bincount(places, minlength=len(found)).tolist()):
+                every[gram] += uses
+            for gram, n in zip(found, np.bincount(places[trust], minlength=len(found)).tolist()):
+                if n:
+                    trusted[gram] += n
+            if len(every) > GRAMS_AT_ONCE:
+                yield counted()
+                every.clear()
+                trusted.clear()
         yield counted()
 
-    counts = docs.select("text", "trusted").mapInArrow(run, "word string, n long, trusted long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("trusted").alias("trusted"))
-
-
-def grams(word: str) -> list[str]:
-    """For each character of the word and the blank after it, the n-gram that ends there."""
-    padded = " " * (ORDER - 1) + word + " "
-    return [padded[i : i + ORDER] for i in range(len(word) + 1)]
-
-
-def count_grams(words: DataFrame) -> DataFrame:
-    """gram, ``n`` (its trusted occurrences) and ``uses`` (in how many places of distinct words it is)."""
-    padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
-    found = words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word") + 1))).select(
-        F.substring(padded, F.col("at"), F.lit(ORDER)).alias("gram"), "trusted"
-    )
-    return found.groupBy("gram").agg(F.sum("trusted").alias("n"), F.count("*").alias("uses"))
+    counts = docs.select("text", "trusted").mapInArrow(run, "gram string, n long, uses long")
+    return counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 def kneser_ney(grams: DataFrame) -> DataFrame:
@@ -130,8 +174,13 @@ def _interpolated(kept: Column, saved: Column, total: Column, lower: Column) ->
     return F.when(total > 0, (kept + saved * lower) / total).otherwise(lower)
 
 
+def gram_logs(counts: DataFrame) -> DataFrame:
+    """gram, uses and ``log``, the natural log of its chance, for the rows of :func:`count_grams`."""
+    return kneser_ney(counts).select("gram", "uses", F.log("chance").alias("log"))
+
+
 def _frequent(logs: DataFrame) -> dict[str, float]:
-    """The logs of the keys with the most uses, ``FREQUENT_KEYS`` at most."""
+    """The logs of the n-grams with the most uses, ``FREQUENT_KEYS`` at most."""
     level = F.floor(4 * F.log2("uses"))
     least, taken = None, 0
     for row in sorted(logs.groupBy(level.alias("level")).count().collect(), reverse=True):  # 256 rows at most
@@ -141,59 +190,43 @@ def _frequent(logs: DataFrame) -> dict[str, float]:
         least = row.level
     if least is None:
         return {}
-    found = logs.where(level >= least).select("key", "log").toPandas()
-    return dict(zip(found.key, found.log))
+    found = logs.where(level >= least).select("gram", "log").toPandas()
+    return dict(zip(found.gram, found.log))
 
 
-def summed_logs(
-    rows: DataFrame, column: str, keys: Callable[[str], list[str]], logs: DataFrame, others: list[str]
-) -> DataFrame:
-    """The columns ``others`` of ``rows``, ``log`` and ``characters``: sums over all ``keys`` of a text column.
+def perplexities(docs: DataFrame, logs: DataFrame) -> DataFrame:
+    """One row per input row (doc_id, text, lang, trusted): ``perplexity`` a character, null for texts without words.
 
-    Each key counts as its characters and one more; null has no keys.  ``logs`` has the columns key, uses and log, and a row for every key.
+    ``logs`` has the columns gram, uses and log, and a row for every n-gram of ``docs``.
     """
-    frequent = rows.sparkSession.sparkContext.broadcast(_frequent(logs))
+    others = ["doc_id", "lang", "trusted"]
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(logs))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
-        for batch in batches:
-            sums, rare, characters = [], [], []
-            for text in batch[column].to_pylist():
-                found = keys(text or "")
-                values = [known.get(key) for key in found]
-                sums.append(sum(value for value in values if value is not None))
-                rare.append([key for key, value in zip(found, values) if value is None])
-                characters.append(sum(map(len, found)) + len(found))
-            columns = [pa.array(sums, pa.float64()), pa.array(characters, pa.int64()), pa.array(rare, pa.list_(pa.string()))]
+        for part in _parts(batches):
+            found, places, characters = grams(part["text"].to_pylist())
+            values = np.array([known.get(gram, np.nan) for gram in found], np.float64)[places]
+            rare = np.flatnonzero(np.isnan(values))
+            values[rare] = 0
+            sums = np.bincount(np.repeat(np.arange(len(part)), characters), values, len(part))
+            offsets = np.searchsorted(rare, np.append(0, np.cumsum(characters)))
+            keys = pa.array(found, pa.string()).take(pa.array(places[rare]))
+            columns = [pa.array(sums, pa.float64()), pa.array(characters), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in others), *columns], names=[*others, "log", "characters", "rare"]
+                [*(part[c] for c in others), *columns], names=[*others, "log", "characters", "rare"]
             )
 
-    schema = T.StructType([rows.schema[c] for c in others])
+    schema = T.StructType([docs.schema[c] for c in others])
     schema = schema.add("log", "double").add("characters", "long").add("rare", T.ArrayType(T.StringType()))
-    read = stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "rare_keys")
-    rare = read.select("row", F.explode("rare").alias("key")).join(logs.select("key", F.col("log").alias("more")), "key")
-    # Only rows with rare keys need the join.
+    read = docs.select("text", *others).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
+    read = stored(read, "rare_grams")
+    rare = read.select("row", F.explode("rare").alias("gram")).join(logs.select("gram", F.col("log").alias("more")), "gram")
+    # Only rows with rare n-grams need the join.
     columns = [*others, "log", "characters"]
     joined = read.where(F.size("rare") > 0).drop("rare").join(rare.groupBy("row").agg(F.sum("more").alias("more")), "row")
     complete = joined.withColumn("log", F.col("log") + F.col("more")).select(columns)
-    return read.where(F.size("rare") == 0).select(columns).unionByName(complete)
-
-
-def word_logs(words: DataFrame) -> DataFrame:
-    """key (the word), uses and ``log``, the natural log of its chance, for the rows of :func:`count_words`."""
-    chances = kneser_ney(stored(count_grams(words), "gram_counts"))
-    logs = stored(chances.select(F.col("gram").alias("key"), "uses", F.log("chance").alias("log")), "gram_logs")
-    return summed_logs(words.select(F.col("word").alias("key"), F.col("n").alias("uses")), "key", grams, logs, ["key", "uses"])
-
-
-def perplexities(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """One row per input row (doc_id, text, lang, trusted): ``perplexity`` a character, null for texts without words.
-
-    ``words`` has the log of every word of ``docs``.
-    """
-    others = ["doc_id", "lang", "trusted"]
-    found = summed_logs(docs.select("text", *others), "text", str.split, words, others)
+    found = read.where(F.size("rare") == 0).select(columns).unionByName(complete)
     mean = F.try_divide(F.col("log"), F.col("characters"))
     return found.select(*others, F.exp(-mean).alias("perplexity"))
 
@@ -209,8 +242,8 @@ def rate(docs: DataFrame, trusted_ids: DataFrame, tails: tuple[float, float] = T
     ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text", "lang").join(ids, "doc_id", "left")
     marked = marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    words = stored(word_logs(stored(count_words(marked), "word_counts")), "word_logs")
-    rated = stored(perplexities(marked, words), "perplexities")
+    logs = stored(gram_logs(stored(count_grams(marked), "gram_counts")), "gram_logs")
+    rated = stored(perplexities(marked, logs), "perplexities")
     ranges = (
         rated.where("trusted")
         .groupBy("lang")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -104,38 +105,66 @@ def chances_by_hand(counts, order):
     return {gram: found[gram] for gram in counts}
 
 
+def grams_by_hand(text):
+    padded = " " * (quality.ORDER - 1) + " ".join((text or "").split()) + " "
+    return [padded[i : i + quality.ORDER] for i in range(len(padded) - quality.ORDER + 1)] if padded.strip() else []
+
+
+@pytest.mark.parametrize("at_once", [4_000_000, 7])
+def test_grams_are_counted_across_words(spark, monkeypatch, at_once):
+    monkeypatch.setattr(quality, "CHARACTERS_AT_ONCE", at_once)
+    many = "".join(map(chr, range(0x4E00, 0x4E00 + 7000)))  # too many characters for one number an n-gram
+    texts = ["a  cat\nsat on a cat", None, "", " ", "\0 ünder 𝄞", many, "a a a", "a"]
+    docs = spark.createDataFrame([(t, i % 3 == 0) for i, t in enumerate(texts)], "text string, trusted boolean")
+    every = Counter(gram for text in texts for gram in grams_by_hand(text))
+    trusted = Counter(gram for text in texts[::3] for gram in grams_by_hand(text))
+    found = quality.count_grams(docs).collect()
+    assert {r.gram: (r.n, r.uses) for r in found} == {gram: (trusted[gram], uses) for gram, uses in every.items()}
+
+
 def test_kneser_ney_equals_brute_force(spark):
-    words = "the cat sat on the mat the dog sat too at the end of that day ünder 𝄞".split()
-    rows = [(word, words.count(word), words.count(word) * (word not in ("dog", "𝄞"))) for word in set(words)]
-    counted = spark.createDataFrame(rows, "word string, n long, trusted long")
-    grams = quality.count_grams(counted)
+    texts = ["the cat sat on the mat", "the dog sat too at the end of that day", "ünder 𝄞 the dog"]
+    docs = spark.createDataFrame([(i, t, "en", i < 2) for i, t in enumerate(texts)], "doc_id long, text string, lang string, trusted boolean")
+    grams = quality.count_grams(docs)
     expected = chances_by_hand({r.gram: r.n for r in grams.collect()}, quality.ORDER)
     found = {r.gram: r.chance for r in quality.kneser_ney(grams).collect()}
     assert found == pytest.approx(expected) and all(0 < chance < 1 for chance in found.values())
-    logs = {r.key: r.log for r in quality.word_logs(counted).collect()}
-    padded = "    dog "
-    assert logs["dog"] == pytest.approx(sum(np.log(expected[padded[i : i + 5]]) for i in range(4)))
+    rated = {r.doc_id: r.perplexity for r in quality.perplexities(docs, quality.gram_logs(grams)).collect()}
+    for i, text in enumerate(texts):
+        assert rated[i] == pytest.approx(np.exp(-np.mean([np.log(expected[gram]) for gram in grams_by_hand(text)])))
 
 
-def test_rare_and_frequent_words_count_alike(spark, monkeypatch):
+def test_rare_and_frequent_grams_count_alike(spark, monkeypatch):
     texts = ["a b c a", "b  c\n", None, "", "a " * 50, "x" * 3000, "a b c a"]
     docs = spark.createDataFrame([(i // 2, t, "en", i % 2 == 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, trusted boolean")
-    words = quality.word_logs(quality.count_words(docs))
+    logs = quality.gram_logs(quality.count_grams(docs))
     found = []
     for most in (400_000, 2, 0):
         monkeypatch.setattr(quality, "FREQUENT_KEYS", most)
-        rows = quality.perplexities(docs, words).collect()
+        rows = quality.perplexities(docs, logs).collect()
         found.append(sorted((r.doc_id, r.trusted, -1 if r.perplexity is None else r.perplexity) for r in rows))
     assert len(found[0]) == len(texts) and sum(row[2] == -1 for row in found[0]) == 2
     for other in found[1:]:
         assert np.allclose(np.array(found[0], float), np.array(other, float))
 
 
+def test_repeated_ordinary_words_are_not_accepted(spark):
+    pick = random.Random(5)
+    words = "the of a house river walks slowly under green trees and old stones while rain falls on many quiet roads".split()
+    # Made-up sentences, in which no word follows itself.
+    texts = [" ".join(pick.sample(words, 12)) for _ in range(400)]
+    repeated = [f"{word} " * 40 for word in ("the", "house", "and", "rain")]
+    docs = spark.createDataFrame(list(enumerate(texts + repeated)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
+    accepted = {r.doc_id: r.accepted for r in quality.rate(docs, docs.where("doc_id < 400").select("doc_id")).collect()}
+    assert np.mean([accepted[i] for i in range(400)]) > 0.95
+    assert not any(accepted[i] for i in range(400, 404))
+
+
 def test_quality_separates_labelled_documents(spark):
     folder = data_dir("sf0.01")
     rated = quality.run_quality(spark, folder).join(table(spark, folder, "labels"), "doc_id").collect()
     good, bad = ([r.accepted for r in rated if r.quality == label] for label in (1, 0))
-    assert np.mean(good) > 0.95 and np.mean(bad) < 0.5
+    assert np.mean(good) > 0.95 and np.mean(bad) < 0.15
 
 
 def test_quality_of_odd_rows(spark):
