@@ -33,7 +33,7 @@ KNOWN_PIECES = 1_000_000
 
 def file_schema(length: int) -> pa.Schema:
     return pa.schema(
-        [("input_ids", pa.list_(pa.uint16(), length)), ("attention_mask", pa.list_(pa.bool_(), length))]
+        [("input_ids", pa.list_(pa.uint16(), length)), ("attention_mask", pa.list_(pa.uint8(), length))]
     )
 
 
@@ -101,7 +101,7 @@ def write_token_files(
         def batch_of(ids: np.ndarray) -> pa.RecordBatch:
             padded = np.zeros(-(-len(ids) // length) * length, np.uint16)
             padded[: len(ids)] = ids
-            mask = pa.array(np.arange(len(padded)) < len(ids))
+            mask = pa.array((np.arange(len(padded)) < len(ids)).astype(np.uint8))
             return pa.RecordBatch.from_arrays(
                 [pa.FixedSizeListArray.from_arrays(pa.array(padded), length), pa.FixedSizeListArray.from_arrays(mask, length)],
                 schema=schema,
@@ -134,8 +134,8 @@ def write_token_files(
     )
 
 
-def open_tokens(folder: str, file: str) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a file, padding included, and whether each is one; local files are mapped, not copied."""
+def open_tokens(folder: str, file: str) -> list[pa.RecordBatch]:
+    """The record batches of a file, ``BATCH_SEQUENCES`` sequences each but for the last; local files are mapped, not copied."""
     if "://" in folder or folder.startswith("file:"):
         store, path = fs.FileSystem.from_uri(folder)
     else:
@@ -144,19 +144,32 @@ def open_tokens(folder: str, file: str) -> tuple[np.ndarray, np.ndarray]:
         source = pa.memory_map(f"{path}/{file}")
     else:
         source = store.open_input_file(f"{path}/{file}")
-    batches = list(pa.ipc.open_stream(source))
-    ids = [batch["input_ids"].values.to_numpy() for batch in batches]
-    mask = [batch["attention_mask"].values.to_numpy(zero_copy_only=False) for batch in batches]
-    return (ids[0], mask[0]) if len(ids) == 1 else (np.concatenate([*ids, []]).astype(np.uint16), np.concatenate([*mask, []]).astype(bool))
+    return list(pa.ipc.open_stream(source))
+
+
+def sequence(batches: list[pa.RecordBatch], number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Views of a sequence's ids, padding included, and of its mask, 1 where there is an id of a document."""
+    batch, row = batches[number // BATCH_SEQUENCES], number % BATCH_SEQUENCES
+    return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values.to_numpy()
+
+
+def span(batches: list[pa.RecordBatch], begin: int, count: int) -> np.ndarray:
+    """``count`` ids from place ``begin`` of the file on, one at least; a view unless they lie in several batches."""
+    size = BATCH_SEQUENCES * batches[0].schema.field("input_ids").type.list_size
+    parts = []
+    for number in range(begin // size, (begin + count - 1) // size + 1):
+        first = number * size
+        parts.append(batches[number]["input_ids"].values.to_numpy()[max(0, begin - first) : begin + count - first])
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def read_documents(index: DataFrame, folder: str) -> DataFrame:
     """The indexed documents read back: doc_id, ``start`` (ids of all documents before), n_tokens and ``ids``."""
 
     def read(part: pa.Table) -> pa.Table:
-        ids, _ = open_tokens(folder, part["file"][0].as_py())
+        batches = open_tokens(folder, part["file"][0].as_py())
         spans = zip(part["begin"].to_pylist(), part["n_tokens"].to_pylist())
-        found = pa.array([ids[begin : begin + n].astype("<u4").tobytes() for begin, n in spans], pa.binary())
+        found = pa.array([span(batches, begin, n).astype("<u4").tobytes() for begin, n in spans], pa.binary())
         return part.select(["doc_id", "start", "n_tokens"]).append_column("ids", found)
 
     # One row a file.

@@ -62,8 +62,25 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         assert (found[i].start, found[i].n_tokens) == (start, len(ids))
         assert zlib.crc32(found[i].ids) == zlib.crc32(ids.tobytes())
         start += len(ids)
-    masks = [token_files.open_tokens(str(tmp_path), name)[1].sum() for name in os.listdir(tmp_path) if name[0] != "."]
-    assert sum(masks) == start
+    files = [token_files.open_tokens(str(tmp_path), name) for name in os.listdir(tmp_path) if name[0] != "."]
+    assert sum(batch["attention_mask"].values.to_numpy().sum() for batches in files for batch in batches) == start
+
+
+def test_sequences_of_many_batches_are_views(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        docs = spark.createDataFrame([(1, "one two three " * 1000), (2, "four")], "doc_id long, text string").coalesce(1)
+        index = token_files.write_token_files(docs, file.read(), str(tmp_path), length=16).orderBy("doc_id").collect()
+    batches = token_files.open_tokens(str(tmp_path), index[0].file)
+    assert len(batches) > 2
+    every = np.concatenate([batch["input_ids"].values.to_numpy() for batch in batches])
+    for number in (0, 63, 64, len(every) // 16 - 1):
+        ids, mask = token_files.sequence(batches, number)
+        stored = batches[number // 64]
+        assert np.shares_memory(ids, stored["input_ids"].values.to_numpy())
+        assert np.shares_memory(mask, stored["attention_mask"].values.to_numpy())
+        assert ids.tolist() == every[16 * number : 16 * number + 16].tolist()
+    for begin, count in ((0, 1), (1000, 24), (1000, 25), (1024, 1024), (5, 2500)):
+        assert token_files.span(batches, begin, count).tolist() == every[begin : begin + count].tolist()
 
 
 def test_token_files_of_no_rows(docs, tmp_path):
