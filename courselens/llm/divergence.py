@@ -38,6 +38,8 @@ GROUP = ["lang", "source"]
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): occurrences of each term in each group, and how many documents have it."""
 
+    names, types = [*GROUP, "term", "n", "docs"], [pa.string()] * 3 + [pa.int64()] * 2
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict = defaultdict(Counter)
         having: dict = defaultdict(Counter)
@@ -46,7 +48,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
             for (lang, source), counts in found.items():
                 columns = [[lang] * len(counts), [source] * len(counts), list(counts), list(counts.values())]
                 columns.append([having[lang, source][term] for term in counts])
-                yield pa.RecordBatch.from_pydict(dict(zip(["lang", "source", "term", "n", "docs"], columns)))
+                yield pa.RecordBatch.from_arrays([pa.array(*c) for c in zip(columns, types)], names=names)
             found.clear()
             having.clear()
 

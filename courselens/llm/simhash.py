@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courselens.llm.components import connected_components
 from courselens.llm.storage import stored, table
-from courselens.llm.tiles import in_tiles, over_tiles
+from courselens.llm.tiles import TILE_ROWS, in_tiles, over_tiles
 
 SHINGLE_WORDS = 4
 DIFFERING_BITS = 4
@@ -90,7 +90,9 @@ def _links_in_tiles(differing: int):
     return compare
 
 
-def similar_fingerprints(prints: DataFrame, differing: int = DIFFERING_BITS) -> DataFrame:
+def similar_fingerprints(
+    prints: DataFrame, differing: int = DIFFERING_BITS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Links (a, b) between distinct fingerprints (print) that differ in at most ``differing`` bits.
 
     Not every such pair is a link, but each is connected through links.
@@ -104,7 +106,7 @@ def similar_fingerprints(prints: DataFrame, differing: int = DIFFERING_BITS) ->
         listed = [F.shiftrightunsigned("print", 8 * at).bitwiseAND(F.lit(0xFF)) for at in chosen]
         keys.append(F.xxhash64(F.lit(len(keys)), *listed))
     lists = prints.select("print", F.explode(F.array(*keys)).alias("key"))
-    return over_tiles(in_tiles(lists, "key", "print"), _links_in_tiles(differing), "a long, b long")
+    return over_tiles(in_tiles(lists, "key", "print", tile_rows), _links_in_tiles(differing), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, differing: int = DIFFERING_BITS) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.llm.storage import stored
-from courselens.llm.tiles import in_tiles, over_tiles
+from courselens.llm.tiles import TILE_ROWS, in_tiles, over_tiles
 
 # Shorter words have too many neighbours that are other words.
 LETTERS = 7
@@ -138,7 +138,7 @@ def _near_in_tiles(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([word, near, pa.array(n[y])], names=["word", "near", "near_n"])
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """(word, near, near_n) for every two of the distinct ``words`` (word, n) that are one letter apart, both ways round."""
 
     def halves(size: Column) -> list[Column]:
@@ -153,7 +153,7 @@ def near_words(words: DataFrame) -> DataFrame:
     length = F.length("word")
     shared = words.select("word", "n", F.explode(F.array(*halves(length), *halves(length - 1))).alias("part"))
     keyed = shared.select(F.xxhash64("part").alias("key"), "word", "n", "part.size", "part.tail")
-    return over_tiles(in_tiles(keyed, "key", "word"), _near_in_tiles, "word string, near string, near_n long")
+    return over_tiles(in_tiles(keyed, "key", "word", tile_rows), _near_in_tiles, "word string, near string, near_n long")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
