@@ -18,10 +18,13 @@ from courselens.plans import (
     subscribers,
     trials,
     view_loader,
+    viewers,
 )
 from courselens.streaming import jobs as streams
 
-_MODULES = (engagement, view_loader, exams, logs, keywords, houses, fitness, subscribers, trials, recommendations, streams)
+_MODULES = (
+    engagement, view_loader, exams, logs, keywords, houses, fitness, subscribers, trials, recommendations, viewers, streams
+)
 
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

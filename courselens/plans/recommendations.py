@@ -12,9 +12,10 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courselens.ml.features import hash_split_column
 from courselens.operators.relational import values_in
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
@@ -22,6 +23,8 @@ from courselens.sources.tables import read_table
 # Rows of factors that one task multiplies with each other.
 ITEM_BLOCK = 4_096
 USER_BLOCK = 16_384
+# Blocks of courses while fitting.
+ITEM_BLOCKS = 10
 
 
 def ratings(course_ratings: DataFrame) -> DataFrame:
@@ -57,10 +60,11 @@ def viewing_history(course_ratings: DataFrame, users: DataFrame | None = None) -
 def fit_factors(course_ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.1, seed: int = 42, blocks: int | None = None):
     """Fit the factorisation on all non-NULL ratings (repeated rows are separate observations).
 
-    Users and courses are each dealt into ``blocks`` blocks (default: the
-    session's shuffle partitions), which is how many tasks share the fit.
+    Users are dealt into ``blocks`` blocks (default: the cluster's cores),
+    which is how many tasks share the fit.  Courses, which are far fewer, stay
+    in at most ten, as ratings are dealt by pairs of blocks.
     """
-    blocks = blocks or int(course_ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or course_ratings.sparkSession.sparkContext.defaultParallelism
     observed = ratings(course_ratings).where(F.col("rating").isNotNull()).select(
         F.col("userId").cast("int").alias("userId"),
         F.col("courseId").cast("int").alias("courseId"),
@@ -77,7 +81,7 @@ def fit_factors(course_ratings: DataFrame, rank: int = 10, max_iter: int = 10, r
         coldStartStrategy="drop",
         seed=seed,
         numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numItemBlocks=min(blocks, ITEM_BLOCKS),
     )
     return als.fit(observed), observed
 
@@ -132,6 +136,49 @@ def recommend(course_ratings: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
     return course_ratings.sparkSession.read.parquet(f"{out_dir}/recommendations")
 
 
+def predict_holdout(course_ratings: DataFrame, out_dir: str, holdout: float = 0.2, seed: int = 42) -> DataFrame:
+    """Every non-NULL rating with the value predicted by a model that saw only the rows marked 'train'.
+
+    All rows of a user and course fall on the same side.  ``prediction`` is
+    NULL where the user or the course has no train row, as the model knows
+    nothing of them.  :func:`holdout_errors` of the result are written beside it.
+    """
+    rated = course_ratings.where("proportionWatched is not null")
+    marked = hash_split_column(rated, holdout, seed, ["userId", "courseId"], name="subset")
+    model, _ = fit_factors(marked.where("subset = 'train'"), seed=seed)
+    model.write().save(f"{out_dir}/als")
+    scored = model.setColdStartStrategy("nan").transform(
+        marked.select("userId", "courseId", (F.col("proportionWatched") * 100.0).alias("rating"), "subset")
+    )
+    known = F.when(~F.isnan("prediction"), F.col("prediction"))
+    scored.withColumn("prediction", known).write.parquet(f"{out_dir}/predictions")
+    predictions = course_ratings.sparkSession.read.parquet(f"{out_dir}/predictions")
+    holdout_errors(predictions).write.parquet(f"{out_dir}/errors")
+    return predictions
+
+
+def holdout_errors(predictions: DataFrame) -> DataFrame:
+    """Per subset: ratings, those without a prediction, and the root mean squared error on the others.
+
+    ``rmse_of_mean`` is the error on the same ratings of always predicting the mean of the train rows.
+    """
+    mean = predictions.where("subset = 'train'").agg(F.avg("rating")).scalar()
+
+    def error(of) -> Column:
+        return F.sqrt(F.avg(F.when(F.col("prediction").isNotNull(), (F.col("rating") - of) ** 2)))
+
+    return (
+        predictions.withColumn("mean", mean)
+        .groupBy("subset")
+        .agg(
+            F.count("*").alias("ratings"),
+            F.count_if(F.col("prediction").isNull()).alias("not_predicted"),
+            error(F.col("prediction")).alias("rmse"),
+            error(F.col("mean")).alias("rmse_of_mean"),
+        )
+    )
+
+
 def fit_rmse(model, observed: DataFrame) -> float:
     """Root mean squared error of the fit on the ratings it was fitted on."""
     scored = model.transform(observed.persist(StorageLevel.MEMORY_AND_DISK))
@@ -150,6 +197,10 @@ def run_course_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(_ratings(spark, data_dir), job_dir(spark, "course_recommendations"))
 
 
+def run_recommendation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predict_holdout(_ratings(spark, data_dir), job_dir(spark, "recommendation_holdout"))
+
+
 def run_user_viewing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return viewing_history(_ratings(spark, data_dir))
 

@@ -9,13 +9,13 @@ observation_date), and a grid search on a further 90/10 split of training.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.functions.rules import no_views_label
@@ -124,14 +124,17 @@ def forecast_metrics(scored_train: DataFrame, scored_holdout: DataFrame) -> Data
     ).select("subset", "m.metric", "m.value")
 
 
-def churn(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 8) -> DataFrame:
-    """Fit the tuned churn model; return holdout rows with label, prediction and probability.
+def labelled_snapshots(subscribers: DataFrame) -> DataFrame:
+    """Active snapshots with ``label`` 1 where there were no views next month, else 0."""
+    return active_snapshots(subscribers).withColumn("label", no_views_label(F.col("next_month_views")))
 
-    Label 1 means no views next month.  Saves the model and writes training
-    accuracy and the chosen parameters under ``out_dir``.
-    """
-    rows = active_snapshots(subscribers).withColumn("label", no_views_label(F.col("next_month_views")))
-    train, holdout = hash_split(rows, 0.1, seed, key_cols=KEY)
+
+def _churn_probability() -> Column:
+    return vector_to_array("probability")[1].alias("probability")
+
+
+def fit_churn(train: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 8) -> PipelineModel:
+    """Fit the tuned churn model; save it, with its training accuracy and chosen parameters, under ``out_dir``."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = LogisticRegression(labelCol="label", featuresCol="features", threshold=0.5)
@@ -140,23 +143,47 @@ def churn(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int
         model.write().save(f"{out_dir}/model")
         train_accuracy = accuracy(model.transform(train)).first()["accuracy"]
         _write_params(
-            subscribers.sparkSession,
+            train.sparkSession,
             model.stages[-1].bestModel,
             f"{out_dir}/params",
             {"train_accuracy": train_accuracy if train_accuracy is not None else float("nan")},
         )
-        scored = model.transform(holdout).select(
-            *KEY,
-            "label",
-            F.col("prediction").cast("int").alias("prediction"),
-            vector_to_array("probability")[1].alias("probability"),
-        )
-        scored.write.mode("errorifexists").parquet(f"{out_dir}/holdout_predictions")
     finally:
         train.unpersist()
+    return model
+
+
+def churn(subscribers: DataFrame, out_dir: str, seed: int = 42, parallelism: int = 8) -> DataFrame:
+    """Fit the tuned churn model; return holdout rows with label, prediction and probability.
+
+    Label 1 means no views next month.  Saves the model and writes training
+    accuracy and the chosen parameters under ``out_dir``.
+    """
+    train, holdout = hash_split(labelled_snapshots(subscribers), 0.1, seed, key_cols=KEY)
+    scored = fit_churn(train, out_dir, seed, parallelism).transform(holdout).select(
+        *KEY, "label", F.col("prediction").cast("int").alias("prediction"), _churn_probability()
+    )
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/holdout_predictions")
     return subscribers.sparkSession.read.parquet(f"{out_dir}/holdout_predictions")
 
 
+def churn_watchlist(subscribers: DataFrame, out_dir: str) -> DataFrame:
+    """Each active subscriber of the latest month with the predicted chance that they watch nothing next month.
+
+    The model learns from the earlier months alone, whose outcomes are known:
+    what is recorded as the latest month's outcome has no influence.  Raises
+    an error when there is no earlier month to learn from.
+    """
+    rows = labelled_snapshots(subscribers)
+    latest, earliest = rows.agg(F.max("observation_date"), F.min("observation_date")).first()
+    if latest == earliest:
+        raise ValueError("the watchlist needs active subscribers of at least two months")
+    model = fit_churn(rows.where(F.col("observation_date") < latest), out_dir)
+    current = rows.where(F.col("observation_date") == latest).drop("label", "next_month_views")
+    model.transform(current).select(*KEY, _churn_probability()).write.parquet(f"{out_dir}/watchlist")
+    return subscribers.sparkSession.read.parquet(f"{out_dir}/watchlist")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder
 
@@ -187,6 +214,10 @@ def run_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn(_subs(spark, data_dir), job_dir(spark, "churn_model"))
 
 
+def run_churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_watchlist(_subs(spark, data_dir), job_dir(spark, "churn_watchlist"))
+
+
 def run_churn_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_label_rates(churn(_subs(spark, data_dir), job_dir(spark, "churn_model")))
 

@@ -50,18 +50,33 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
-def topic_values(
+def topic_messages(
     spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest"
 ) -> DataFrame:
-    """A message topic as (value string, timestamp), the payload decoded as text."""
-    raw = (
+    """The messages of a topic as they were sent: (value binary, timestamp)."""
+    return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .load()
+        .select("value", "timestamp")
     )
-    return raw.select(F.col("value").cast("string").alias("value"), "timestamp")
+
+
+def decoded(messages: DataFrame, name: str = "value") -> DataFrame:
+    """(``name``, timestamp): the text that each message (value binary, timestamp) encodes in UTF-8.
+
+    A NULL value stays NULL; bytes that are no UTF-8 become the replacement character.
+    """
+    return messages.select(F.make_valid_utf8(F.col("value").cast("string")).alias(name), "timestamp")
+
+
+def topic_values(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest"
+) -> DataFrame:
+    """A message topic as (value string, timestamp), the payload decoded as text."""
+    return decoded(topic_messages(spark, bootstrap_servers, topic, starting_offsets))
 
 
 def log_lines_as_rows(lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from courselens.plans.engagement import chapter_catalogue
 from courselens.plans.logs import LEVELS, normalised_level
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
-from courselens.streaming.feeds import table_feed
+from courselens.streaming.feeds import decoded, table_feed
 from courselens.streaming.windows import rank_within_windows, windowed_counts
 
 # Settings a stateful query keeps for its whole life (they are recorded in its
@@ -553,6 +553,19 @@ def view_enrich(
     return read_output(spark, f"{out_dir}/views", enriched.schema)
 
 
+def view_messages(messages: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Append the course name of every message (value binary, timestamp) to a Parquet table, exactly once across restarts."""
+    named = decoded(messages, "course_name")
+    _run(
+        named.writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .option("path", f"{out_dir}/messages"),
+        trigger,
+    )
+    return read_output(messages.sparkSession, f"{out_dir}/messages", named.schema)
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder: the exported tables replayed as feeds.
 

@@ -292,3 +292,52 @@ def test_category_slots(spark):
     rows = spark.createDataFrame([(c,) for c in "abcz"], "kind string")
     found = {r.kind: list(r[vectors[0]].toArray()) for r in Pipeline(stages=stages).fit(train).transform(rows).collect()}
     assert found == {"a": [1, 0, 0], "b": [0, 1, 0], "c": [0, 0, 0], "z": [0, 0, 1]}
+
+
+def test_holdout_predictions(spark):
+    ratings = spark.read.parquet(f"{data_dir('sf0.01')}/course_ratings.parquet")
+    # Made-up ratings of a user and of a course that nobody else has; each pair falls on one side.
+    ratings = ratings.union(spark.createDataFrame([(10**9 + i, 10**6 + i, 0.5) for i in range(40)] * 2, ratings.schema))
+    out = job_dir(spark, "holdout")
+    got = R.predict_holdout(ratings, out).toPandas()
+    rated = ratings.dropna(subset=["proportionWatched"]).toPandas()
+    assert sorted(zip(got.userId, got.courseId, got.rating)) == sorted(
+        zip(rated.userId, rated.courseId, rated.proportionWatched * 100)
+    )
+    assert (got.groupby(["userId", "courseId"]).subset.nunique() == 1).all()
+    assert 0.15 < (got.subset == "holdout").mean() < 0.25
+    train = got[got.subset == "train"]
+    known = got.userId.isin(train.userId) & got.courseId.isin(train.courseId)
+    assert (got.prediction.notna() == known).all() and not known.all()
+    errors = {r.subset: r for r in spark.read.parquet(f"{out}/errors").collect()}
+    for subset, rows in got.groupby("subset"):
+        seen = rows[rows.prediction.notna()]
+        figures = errors[subset]
+        assert (figures.ratings, figures.not_predicted) == (len(rows), len(rows) - len(seen))
+        assert np.isclose(figures.rmse, np.sqrt(((seen.rating - seen.prediction) ** 2).mean()))
+        assert np.isclose(figures.rmse_of_mean, np.sqrt(((seen.rating - train.rating.mean()) ** 2).mean()))
+    assert errors["train"].rmse < errors["train"].rmse_of_mean
+
+
+def test_watchlist_learns_from_earlier_months_only(spark):
+    subs = spark.read.parquet(f"{data_dir('sf0.01')}/subscribers.parquet")
+    latest = subs.where("is_cancelled = false").selectExpr("max(observation_date)").first()[0]
+    is_latest = F.col("observation_date") == latest
+    got = S.churn_watchlist(subs, job_dir(spark, "watchlist")).toPandas().set_index("customer_id")
+    active = subs.where("is_cancelled = false").where(is_latest).toPandas().set_index("customer_id")
+    assert sorted(got.index) == sorted(active.index) and got.index.is_unique
+    assert got.probability.between(0, 1).all() and (got.observation_date == latest).all()
+    silent = active.next_month_views.fillna(0).eq(0)
+    assert silent[got.probability.nlargest(len(got) // 10).index].mean() > silent.mean()
+    # Other outcomes in the latest month, and a country that earlier months lack, lose no row and change no score.
+    changed = subs.withColumns(
+        {
+            "next_month_views": F.when(is_latest, F.lit(7)).otherwise(F.col("next_month_views")),
+            "country": F.when(is_latest & (F.col("customer_id") == int(got.index[0])), "XX").otherwise(F.col("country")),
+        }
+    )
+    again = S.churn_watchlist(changed, job_dir(spark, "watchlist")).toPandas().set_index("customer_id")
+    assert len(again) == len(got)
+    assert np.allclose(again.probability[got.index[1:]], got.probability[got.index[1:]], atol=1e-9)
+    with pytest.raises(ValueError):
+        S.churn_watchlist(subs.where(is_latest), job_dir(spark, "watchlist"))

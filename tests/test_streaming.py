@@ -273,3 +273,32 @@ def test_tumbling_counts_with_a_lateness_bound(spark):
     assert len(keys) == len(set(keys))
     # A finished window never counts more than the whole table holds for it.
     assert all(r[3] <= batch[(r[0], r[2])] for r in emitted)
+
+
+def test_messages_are_decoded_once_across_restarts(spark):
+    import datetime as dt
+
+    from courselens.streaming.feeds import decoded
+
+    t = dt.datetime(2026, 1, 1, 12)
+    # Messages made up for the test: text of several scripts, none at all, and bytes that are no UTF-8.
+    values = ["Spark, für Einsteiger ".encode(), None, b"", "数据 😀".encode(), b"caf\xe9"] * 2
+    texts = ["Spark, für Einsteiger ", None, "", "数据 😀", "caf\ufffd"] * 2
+    source, out = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="job-")
+
+    def send(first: int, last: int):
+        rows = [(value, t + dt.timedelta(seconds=i)) for i, value in enumerate(values)][first:last]
+        frame = spark.createDataFrame(rows, "value binary, timestamp timestamp_ntz")
+        frame.coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        return J.view_messages(spark.readStream.schema("value binary, timestamp timestamp_ntz").parquet(source), out)
+
+    send(0, 6)
+    run()
+    send(6, 10)
+    run()
+    want = sorted((t + dt.timedelta(seconds=i), text) for i, text in enumerate(texts) if text is not None)
+    got = [(r.timestamp, r.course_name) for r in run().collect()]
+    assert len(got) == 10 and sorted(r for r in got if r[1] is not None) == want
+    assert decoded(spark.createDataFrame([(b"x", t)], "value binary, timestamp timestamp")).columns == ["value", "timestamp"]
