@@ -94,7 +94,7 @@ def test_incomplete_load_is_ignored(spark):
     V.stage_load(good, table)
     # A later load that wrote its rows but stopped before recording its shard list.
     stray = spark.createDataFrame([(9, 99, t, t, "views-0001.csv")], SCHEMAS["chapter_views"])
-    V.accepted_views(stray).write.partitionBy("shard").parquet(os.path.join(table, "staged", "load=99999999999999999999-x"))
+    V.accepted_views(stray).write.parquet(os.path.join(table, "staged", "load=99999999999999999999-x"))
     assert [r.user_id for r in V.publish_views(spark, table).collect()] == [1]
 
 
@@ -117,3 +117,48 @@ def test_csv_exports_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="text-"), "lines")
     write_text_lines(exams.select("subject"), out)
     assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(r.subject for r in exams.collect())
+
+
+def _files(folder: str) -> dict[str, float]:
+    found = (os.path.join(d, name) for d, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+    return {path: os.path.getmtime(path) for path in found}
+
+
+def test_a_load_touches_only_its_own_days(spark):
+    import datetime as dt
+
+    from courselens.sources.tables import SCHEMAS
+
+    def view(user, day, shard, late=0):
+        return (user, 10, dt.datetime(2026, 1, day, 9), dt.datetime(2026, 1, day, 10 + late), shard)
+
+    def load(*rows):
+        return sorted((r.user_id, r.viewed_at.day, r.received_at.hour, r.shard) for r in V.load_and_publish(
+            spark.createDataFrame(list(rows), SCHEMAS["chapter_views"]), table).collect())
+
+    table = tempfile.mkdtemp(prefix="views-table-")
+    load(view(1, 1, "a"), view(1, 2, "a", 1), view(1, 3, "a"))
+    before = _files(os.path.join(table, "views"))
+    # An earlier copy of the second day's view, from another shard.
+    assert load(view(1, 2, "b"), view(2, 2, "b")) == [(1, 1, 10, "a"), (1, 2, 10, "b"), (1, 3, 10, "a"), (2, 2, 10, "b")]
+    after = _files(os.path.join(table, "views"))
+    assert before.items() <= after.items()
+    assert {path.split("/day=")[1][:10] for path in after.keys() - before.keys()} == {"2026-01-02"}
+    # Publishing again writes nothing; reloading a shard changes no row.
+    V.publish_views(spark, table)
+    assert _files(os.path.join(table, "views")) == after
+    assert len(load(view(1, 2, "b"), view(2, 2, "b"))) == 4
+    # A corrected shard takes back its rows on days that it no longer has, and other shards' rows show again.
+    assert load(view(3, 4, "b")) == [(1, 1, 10, "a"), (1, 2, 11, "a"), (1, 3, 10, "a"), (3, 4, 10, "b")]
+    assert load((3, None, None, dt.datetime(2026, 1, 9), "b")) == [(1, 1, 10, "a"), (1, 2, 11, "a"), (1, 3, 10, "a")]
+
+
+def test_publication_that_stopped_is_run_again(spark):
+    path = odd_dir()
+    views = spark.read.parquet(f"{path}/chapter_views.parquet")
+    table = tempfile.mkdtemp(prefix="views-table-")
+    V.stage_load(views, table)
+    # Days written by a publication that stopped before it listed them.
+    views.limit(5).write.parquet(os.path.join(table, "views", "version=99999999999999999999-x", "day=2026-01-01"))
+    assert V.views_table(spark, table).count() == 0
+    assert_same_rows(rows_of(V.publish_views(spark, table)), sql_rows(path, V.LOAD_CHAPTER_VIEWS_SQL))
