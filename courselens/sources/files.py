@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,14 +75,28 @@ def read_all_text_csv(spark: SparkSession, paths: str | Sequence[str], columns:
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Text files as (file_name, line_no, line), one row per line, line numbers from 1.
 
-    Each file is read whole and split into lines, so line numbers are exact;
-    this suits many small files such as subtitle files.
+    Lines end with a line feed, after a carriage return or not.  Spark splits a
+    large file over several tasks, each of which knows only where its lines
+    stand within the split.  A first pass counts the lines of every split; the
+    sum over a file's earlier splits then makes the numbers exact.
     """
-    whole = spark.read.text(list(paths) if not isinstance(paths, str) else paths, wholetext=True)
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
-    return whole.select(
-        F.col("_metadata.file_name").alias("file_name"), F.posexplode(lines).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    text = spark.read.text(list(paths) if not isinstance(paths, str) else paths, lineSep="\n")
+    split = ["path", "start"]
+    # Rows of a split follow each other, so their ids do too.
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    counts = lines.groupBy(*split).agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    offsets = counts.select(*split, (before - F.col("first") + 1).alias("offset"))
+    return lines.join(offsets, split).select(
+        "file_name", (F.col("id") + F.col("offset")).cast("int").alias("line_no"), "line"
+    )
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:

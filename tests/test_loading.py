@@ -162,3 +162,29 @@ def test_publication_that_stopped_is_run_again(spark):
     views.limit(5).write.parquet(os.path.join(table, "views", "version=99999999999999999999-x", "day=2026-01-01"))
     assert V.views_table(spark, table).count() == 0
     assert_same_rows(rows_of(V.publish_views(spark, table)), sql_rows(path, V.LOAD_CHAPTER_VIEWS_SQL))
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark):
+    folder = tempfile.mkdtemp(prefix="text-")
+    contents = {
+        "long.txt": "".join(f"line {i} {'x' * (i % 50)}\r\n" * (i % 3) + "\n" for i in range(3_000)) + "last, without an end",
+        "short.txt": "one\n\n",
+        "wide.txt": "w" * 20_000 + "\nä\rß\n",
+        "empty.txt": "",
+    }
+    for name, content in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(content)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = read_text_files(spark, folder)
+        assert read.rdd.getNumPartitions() > 1
+        got = sorted(map(tuple, read.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = []
+    for name, content in contents.items():
+        lines = content.removesuffix("\n").split("\n") if content else []
+        want += [(name, i, line.removesuffix("\r")) for i, line in enumerate(lines, 1)]
+    assert got == sorted(want)
