@@ -7,19 +7,21 @@ folder resumes from its checkpoint: no row is lost or counted twice.
 
 Sinks are written so a replayed micro-batch changes nothing:
 
-* complete-mode results overwrite one table per trigger;
-* update-mode results land in a per-batch folder that a replay overwrites,
-  and readers keep each key's largest count (counts only grow);
+* sliding counts are kept as the counts that each batch adds, in a folder of
+  its own; readers add them up, and no state is held between batches;
+* rankings need the counts so far of the windows that a batch touches, which
+  are stored by day;
+* complete-mode results are a new version of the whole table each trigger;
 * append-mode rows go through Spark's file sink, whose commit log makes
   output exactly-once.
 """
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -29,6 +31,14 @@ from courselens.plans.logs import LEVELS, normalised_level
 from courselens.session import job_dir
 from courselens.sources.tables import read_table
 from courselens.streaming.feeds import decoded, table_feed
+from courselens.streaming.outputs import (
+    complete_batches,
+    latest_version,
+    numbered_folders,
+    read_folders,
+    write_batches,
+    write_versions,
+)
 from courselens.streaming.windows import rank_within_windows, windowed_counts
 
 # Settings a stateful query keeps for its whole life (they are recorded in its
@@ -89,20 +99,6 @@ def _run(writer, trigger: dict | None, spark: SparkSession | None = None):
     return query
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _write_batch_partition(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A job's output table, or an empty one when the feed has delivered nothing yet."""
     try:
@@ -111,54 +107,6 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def _newest_partition(spark: SparkSession, path: str, column: str) -> int | None:
-    """Largest ``column=<n>`` folder under ``path``, from the file listing alone."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return None
-    found = [int(m.group(1)) for f in files for m in [re.search(rf"/{column}=(\d+)/", f)] if m]
-    return max(found) if found else None
-
-
-def latest_counts(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    keys: list[str],
-    count_col: str,
-    snapshots: str | None = None,
-) -> DataFrame:
-    """Final counts from update-mode batch folders: each key's largest emitted count.
-
-    With ``snapshots``, the newest snapshot written by :func:`compact_counts`
-    stands in for every batch it covers, so only later batches are read.
-    """
-    upto = _newest_partition(spark, snapshots, "upto") if snapshots else None
-    updates = read_output(spark, path, StructType(schema.fields + [StructField("batch_id", LongType())]))
-    if upto is not None:
-        newer = updates.where(F.col("batch_id") > upto).select(*schema.fieldNames())
-        updates = newer.unionByName(spark.read.schema(schema).parquet(f"{snapshots}/upto={upto}"))
-    return updates.groupBy(*keys).agg(F.max(count_col).alias(count_col))
-
-
-def compact_counts(
-    spark: SparkSession, out_dir: str, schema: StructType, keys: list[str], count_col: str
-) -> int | None:
-    """Write the current counts of an update-mode job as a snapshot; return the batch it covers.
-
-    Nothing is removed: the snapshot is a new folder ``snapshots/upto=<batch>``
-    that later reads start from instead of re-reading every batch folder.
-    """
-    updates, snapshots = f"{out_dir}/updates", f"{out_dir}/snapshots"
-    upto = _newest_partition(spark, updates, "batch_id")
-    if upto is None or upto == _newest_partition(spark, snapshots, "upto"):
-        return upto
-    current = latest_counts(spark, updates, schema, keys, count_col, snapshots)
-    current.write.mode("errorifexists").parquet(f"{snapshots}/upto={upto}")
-    return upto
-
-
 def preview_each_batch(
     result: DataFrame,
     output_mode: str = "update",
@@ -186,133 +134,80 @@ def preview_each_batch(
 # Log feed
 
 
-def _windows_of_pane(pane: Column, length_s: int, slide_s: int) -> Column:
-    """Starts of the ``length_s`` windows (every ``slide_s``) that contain the pane starting at ``pane``."""
-    steps = F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))
-    return F.transform(steps, lambda k: pane - F.make_dt_interval(secs=k * F.lit(slide_s)))
+@dataclass(frozen=True)
+class SlidingCounts:
+    """Rows per ``keys`` in windows of ``length`` seconds every ``slide`` seconds, as a job stores them.
 
-
-def sliding_counts_by_panes(
-    rows: DataFrame,
-    time_col: str,
-    keys: list[str],
-    out_dir: str,
-    length_s: int,
-    slide_s: int,
-    count_name: str = "count",
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Sliding-window counts kept as slide-sized panes.
-
-    The streaming state holds one count per (pane, key) instead of one per
-    (window, key), length/slide times less state and work.  Each trigger
-    stores the pane counts it changed (by day), then recomputes the windows
-    those panes belong to from the stored panes of the days involved and
-    writes them as that batch's updated window counts.  Counts only grow, so
-    a window's final count is the largest one written for it.
+    What is stored are counts per pane, a stretch of one slide: each batch
+    writes those of its own rows.  A window's count is the sum over its panes
+    and over all batches, so late rows count and a batch costs what it brings,
+    whatever the age of the stream.
     """
-    if length_s % slide_s:
-        raise ValueError("window length must be a whole number of slides")
-    spark = rows.sparkSession
-    panes_path, updates_path = f"{out_dir}/panes", f"{out_dir}/updates"
-    length = F.make_dt_interval(secs=F.lit(length_s))
-    panes = rows.groupBy(F.window(time_col, f"{slide_s} seconds").start.alias("pane"), *keys).agg(
-        F.count(F.lit(1)).alias(count_name)
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("day", F.to_date("pane")).persist()
-        try:
-            # One file per day: pane counts are small aggregates.
-            batch.repartition("day").write.mode("overwrite").partitionBy("day").parquet(
-                f"{panes_path}/batch_id={batch_id}"
-            )
-            touched = batch.select(
-                F.explode(_windows_of_pane(F.col("pane"), length_s, slide_s)).alias("window_start"), *keys
-            ).distinct()
-            last_pane = F.col("window_start") + F.make_dt_interval(secs=F.lit(length_s - slide_s))
-            # Days holding any pane of a touched window: a few per micro-batch.
-            days = [
-                r.d
-                for r in touched.select(F.to_date("window_start").alias("d"))
-                .union(touched.select(F.to_date(last_pane).alias("d")))
-                .distinct()
-                .collect()
-            ]
-            if not days:
-                return
-            stored = (
-                batch.sparkSession.read.parquet(panes_path)
-                .where(F.col("day").isin(days))
-                .groupBy("pane", *keys)
-                .agg(F.max(count_name).alias(count_name))
-            )
-            windows = stored.select(
-                F.explode(_windows_of_pane(F.col("pane"), length_s, slide_s)).alias("window_start"),
-                *keys,
-                count_name,
-            ).join(touched, ["window_start", *keys], "left_semi")
-            (
-                windows.groupBy("window_start", *keys)
-                .agg(F.sum(count_name).alias(count_name))
-                .select("window_start", (F.col("window_start") + length).alias("window_end"), *keys, count_name)
-                .write.mode("overwrite")
-                .parquet(f"{updates_path}/batch_id={batch_id}")
+    keys: tuple[str, ...]
+    length: int
+    slide: int
+    name: str = "count"
+
+    def run(self, rows: DataFrame, time_col: str, out_dir: str, trigger: dict | None = None) -> DataFrame:
+        """Count the stream ``rows`` into ``out_dir``; return the counts so far."""
+        sink = write_batches(f"{out_dir}/panes")
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            sink(self._panes(batch, time_col), batch_id)
+
+        _run(rows.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(write), trigger)
+        return self.windows(self.panes(rows.sparkSession, out_dir, self._panes(rows, time_col).schema))
+
+    def _panes(self, rows: DataFrame, time_col: str) -> DataFrame:
+        pane = F.window(time_col, f"{self.slide} seconds").start.alias("pane")
+        return rows.groupBy(pane, *self.keys).agg(F.count("*").alias(self.name))
+
+    def panes(self, spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+        """The stored counts (pane, keys..., count), which add up."""
+        covered = complete_batches(spark, f"{out_dir}/snapshots", "upto")[-1:]
+        later = [n for n in complete_batches(spark, f"{out_dir}/panes") if not covered or n > covered[0]]
+        paths = [f"{out_dir}/snapshots/upto={n}" for n in covered] + [f"{out_dir}/panes/batch_id={n}" for n in later]
+        return read_folders(spark, paths, schema)
+
+    def compact(self, spark: SparkSession, out_dir: str, schema: StructType) -> int | None:
+        """Add up the batches so far in one snapshot, from which later reads start; return the last batch in it.
+
+        Nothing is removed; batches that a snapshot covers are no longer read.
+        """
+        batches = complete_batches(spark, f"{out_dir}/panes")
+        if not batches:
+            return None
+        if batches[-1:] != complete_batches(spark, f"{out_dir}/snapshots", "upto")[-1:]:
+            total = self.panes(spark, out_dir, schema).groupBy("pane", *self.keys).agg(F.sum(self.name).alias(self.name))
+            # Written over what an earlier attempt left half-done.
+            total.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={batches[-1]}")
+        return batches[-1]
+
+    def windows(self, panes: DataFrame) -> DataFrame:
+        """(window_start, window_end, keys..., count) from stored counts."""
+        slides = F.sequence(F.lit(0), F.lit(self.length // self.slide - 1))
+        starts = F.transform(slides, lambda k: F.col("pane") - F.make_dt_interval(secs=k * F.lit(self.slide)))
+        return (
+            panes.select(F.explode(starts).alias("window_start"), *self.keys, self.name)
+            .groupBy("window_start", *self.keys)
+            .agg(F.sum(self.name).alias(self.name))
+            .select(
+                "window_start",
+                (F.col("window_start") + F.make_dt_interval(secs=F.lit(self.length))).alias("window_end"),
+                *self.keys,
+                self.name,
             )
-        finally:
-            batch.unpersist()
+        )
 
-    _run(
-        panes.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(write),
-        trigger,
-        spark,
-    )
-    time_type = rows.schema[time_col].dataType
-    schema = StructType(
-        [StructField("window_start", time_type), StructField("window_end", time_type)]
-        + [rows.schema[k] for k in keys]
-        + [StructField(count_name, LongType())]
-    )
-    return latest_counts(
-        spark, updates_path, schema, ["window_start", "window_end", *keys], count_name, f"{out_dir}/snapshots"
-    )
 
+LEVEL_COUNTS = SlidingCounts(("level",), length=40, slide=2)
+COURSE_VIEWS = SlidingCounts(("course_id",), length=6, slide=3, name="views")
 
-def level_counts_sliding(
-    logs: DataFrame, out_dir: str, trigger: dict | None = None, by_panes: bool = False
-) -> DataFrame:
-    """Lines per level (as written) over 40 s of arrival time, every 2 s; late rows still count.
-
-    By default Spark's sliding ``window`` keeps one state row per (window,
-    level); partial aggregation before the state store means a dense feed
-    still updates only a few keys per partition and trigger.  With
-    ``by_panes=True`` the state holds 2 s panes instead (20 times fewer rows),
-    at the price of re-reading the touched days' panes on every trigger; that
-    suits long-running dense feeds, not replays of years of sparse history.
-    """
-    if by_panes:
-        return sliding_counts_by_panes(
-            logs, "received_at", ["level"], out_dir, length_s=40, slide_s=2, trigger=trigger
-        )
-    spark = logs.sparkSession
-    counts = windowed_counts(logs, "received_at", "40 seconds", ["level"], slide="2 seconds")
-    _run(
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(_write_batch_partition(f"{out_dir}/updates")),
-        trigger,
-        spark,
-    )
-    return latest_counts(
-        spark,
-        f"{out_dir}/updates",
-        counts.schema,
-        ["window_start", "window_end", "level"],
-        "count",
-        f"{out_dir}/snapshots",
-    )
+
+def level_counts_sliding(logs: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Lines per level (as written) over 40 s of arrival time, every 2 s; late rows still count."""
+    return LEVEL_COUNTS.run(logs, "received_at", out_dir, trigger)
 
 
 def level_counts_watermarked(
@@ -361,26 +256,35 @@ def course_views_sliding(
     views: DataFrame, chapters: DataFrame, out_dir: str, trigger: dict | None = None
 ) -> DataFrame:
     """Views per course over 6 s of arrival time, every 3 s; unknown chapters dropped."""
-    spark = views.sparkSession
-    counts = windowed_counts(
-        views_with_course(views, chapters), "received_at", "6 seconds", ["course_id"],
-        slide="3 seconds", count_name="views",
-    )
-    _run(
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(_write_batch_partition(f"{out_dir}/updates")),
-        trigger,
-        spark,
-    )
-    return latest_counts(
-        spark,
-        f"{out_dir}/updates",
-        counts.schema,
-        ["window_start", "window_end", "course_id"],
-        "views",
-        f"{out_dir}/snapshots",
+    return COURSE_VIEWS.run(views_with_course(views, chapters), "received_at", out_dir, trigger)
+
+
+def _add_to_days(counts: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a batch's counts (window_start, window_end, course_id, views) to those stored by day; return these days' sums.
+
+    A day's counts are written anew with each batch that touches the day, and
+    read from the last batch before.  Other days are neither listed nor read.
+    """
+    spark = counts.sparkSession
+    counts = counts.withColumn("day", F.to_date("window_start"))
+    # One row per day touched by this micro-batch.
+    days = sorted(r.day for r in counts.select("day").distinct().collect())
+    earlier = []
+    for day in days:
+        before = [n for n in numbered_folders(spark, f"{path}/day={day}") if n < batch_id]
+        earlier += [f"{path}/day={day}/batch_id={n}" for n in before[-1:]]
+    keys = ["window_start", "window_end", "course_id"]
+    stored = counts.select(*keys, "views")
+    total = stored.union(read_folders(spark, earlier, stored.schema)).groupBy(*keys).agg(F.sum("views").alias("views"))
+    (
+        total.withColumns({"day": F.to_date("window_start"), "batch_id": F.lit(batch_id)})
+        .hint("rebalance", F.col("day"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch_id")
+        .parquet(path)
     )
+    return read_folders(spark, [f"{path}/day={day}/batch_id={batch_id}" for day in days], stored.schema)
 
 
 def course_top_k(
@@ -388,61 +292,37 @@ def course_top_k(
 ) -> DataFrame:
     """The ``k`` most viewed courses of each sliding 6 s window, re-ranked as counts change.
 
-    Counts run in update mode, so a trigger carries only the (window, course)
-    counts it changed.  Each batch is stored by day of its window, and only
-    the windows it touched are re-ranked, from every stored count of those
-    windows (days outside the batch are pruned).  A trigger therefore costs
-    in proportion to the windows it touched, not to all state so far.
+    A batch re-ranks only the windows that it touches, from the stored counts
+    of their days, so a trigger costs the same however old the stream.
     Rankings are written per batch; the final ranking of a window is the one
     from the latest batch that touched it.
     """
     spark = views.sparkSession
-    counts = windowed_counts(
-        views_with_course(views, chapters), "received_at", "6 seconds", ["course_id"],
-        slide="3 seconds", count_name="views",
-    )
-    counts_path, ranking_path = f"{out_dir}/counts", f"{out_dir}/ranking"
-    window_keys = ["window_start", "window_end", "course_id"]
+    known = views_with_course(views, chapters)
+    sink = write_batches(f"{out_dir}/ranking")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return windowed_counts(rows, "received_at", "6 seconds", ["course_id"], slide="3 seconds", count_name="views")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("day", F.to_date("window_start")).persist()
+        counts = counted(batch).persist()
         try:
-            # One file per day: a trigger's changed counts are small aggregates.
-            batch.repartition("day").write.mode("overwrite").partitionBy("day").parquet(
-                f"{counts_path}/batch_id={batch_id}"
-            )
-            # One row per day touched by this micro-batch.
-            days = [r.day for r in batch.select("day").distinct().collect()]
-            if not days:
-                return
-            stored = batch.sparkSession.read.parquet(counts_path).where(F.col("day").isin(days))
-            touched = batch.select("window_start").distinct()
-            current = (
-                stored.join(touched, "window_start", "left_semi")
-                .groupBy(*window_keys)
-                .agg(F.max("views").alias("views"))
-            )
-            ranked = rank_within_windows(current, "views", "course_id", k)
-            ranked.select("window_start", "window_end", "rank", "course_id", "views").write.mode(
-                "overwrite"
-            ).parquet(f"{ranking_path}/batch_id={batch_id}")
+            current = _add_to_days(counts, f"{out_dir}/counts", batch_id)
+            touched = current.join(counts.select("window_start").distinct(), "window_start", "left_semi")
+            ranked = rank_within_windows(touched, "views", "course_id", k)
+            sink(ranked.select("window_start", "window_end", "rank", "course_id", "views"), batch_id)
         finally:
-            batch.unpersist()
+            counts.unpersist()
 
-    _run(
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(write),
-        trigger,
-        spark,
-    )
+    _run(known.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(write), trigger)
+    columns = counted(known).schema
     schema = StructType(
-        [counts.schema[c] for c in ("window_start", "window_end")]
+        [columns[c] for c in ("window_start", "window_end")]
         + [StructField("rank", IntegerType())]
-        + [counts.schema[c] for c in ("course_id", "views")]
+        + [columns[c] for c in ("course_id", "views")]
         + [StructField("batch_id", LongType())]
     )
-    return latest_rankings(read_output(spark, ranking_path, schema))
+    return latest_rankings(read_output(spark, f"{out_dir}/ranking", schema))
 
 
 def latest_rankings(rankings: DataFrame) -> DataFrame:
@@ -496,11 +376,11 @@ def course_views_tumbling(
     _run(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(_overwrite_each_batch(f"{out_dir}/result")),
+        .foreachBatch(write_versions(f"{out_dir}/result")),
         trigger,
         spark,
     )
-    return read_output(spark, f"{out_dir}/result", counts.schema)
+    return latest_version(spark, f"{out_dir}/result", counts.schema)
 
 
 def _tumbling_with_watermark(named: DataFrame, out_dir: str, lateness: str, trigger: dict | None) -> DataFrame:

@@ -13,6 +13,8 @@ from courselens.streaming.feeds import table_feed
 
 from conftest import check_against_sql, data_dir, odd_dir, rows_of, sql_rows, assert_same_rows
 
+PANES = "pane timestamp_ntz, level string, count long"
+
 CASES = [
     (J.run_stream_level_counts_sliding, J.STREAM_LEVEL_COUNTS_SLIDING_SQL),
     (J.run_stream_course_views_sliding, J.STREAM_COURSE_VIEWS_SLIDING_SQL),
@@ -42,17 +44,13 @@ def _release(src: str, name: str, feed_dir: str):
     os.link(os.path.join(src, name), os.path.join(feed_dir, name))
 
 
-@pytest.mark.parametrize("job_name", ["level_counts_sliding", "level_counts_by_panes", "level_counts_watermarked"])
+@pytest.mark.parametrize("job_name", ["level_counts_sliding", "level_counts_watermarked"])
 def test_restart_neither_loses_nor_double_counts(spark, job_name):
     source = data_dir("sf0.001")
     src, files = _split_table(spark, source, "server_logs", 3)
     feed_dir = tempfile.mkdtemp(prefix="feed-")
     out = tempfile.mkdtemp(prefix="job-")
-    if job_name == "level_counts_by_panes":
-        def job(stream, folder):
-            return J.level_counts_sliding(stream, folder, by_panes=True)
-    else:
-        job = getattr(J, job_name)
+    job = getattr(J, job_name)
 
     def run():
         stream = spark.readStream.schema(SCHEMAS["server_logs"]).option("maxFilesPerTrigger", 1).parquet(feed_dir)
@@ -198,13 +196,7 @@ def test_live_trigger_keeps_running_until_stopped(spark):
         query.processAllAvailable()
     finally:
         query.stop()
-    result = J.latest_counts(
-        spark,
-        os.path.join(out, "updates"),
-        spark.read.parquet(os.path.join(out, "updates")).drop("batch_id").schema,
-        ["window_start", "window_end", "level"],
-        "count",
-    )
+    result = J.LEVEL_COUNTS.windows(J.LEVEL_COUNTS.panes(spark, out, PANES))
     assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
 
 
@@ -231,17 +223,15 @@ def test_compacted_counts_equal_uncompacted(spark):
 
     _release(src, files[0], feed_dir)
     _release(src, files[1], feed_dir)
-    first = run()
-    schema = first.schema
-    keys = ["window_start", "window_end", "level"]
-    upto = J.compact_counts(spark, out, schema, keys, "count")
+    run()
+    upto = J.LEVEL_COUNTS.compact(spark, out, PANES)
     assert upto is not None
-    assert J.compact_counts(spark, out, schema, keys, "count") == upto
+    assert J.LEVEL_COUNTS.compact(spark, out, PANES) == upto
     _release(src, files[2], feed_dir)
     result = run()
     assert_same_rows(rows_of(result), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
-    assert J.compact_counts(spark, out, schema, keys, "count") > upto
-    again = J.latest_counts(spark, os.path.join(out, "updates"), schema, keys, "count", os.path.join(out, "snapshots"))
+    assert J.LEVEL_COUNTS.compact(spark, out, PANES) > upto
+    again = J.LEVEL_COUNTS.windows(J.LEVEL_COUNTS.panes(spark, out, PANES))
     assert_same_rows(rows_of(again), sql_rows(source, J.STREAM_LEVEL_COUNTS_SLIDING_SQL))
 
 
@@ -302,3 +292,70 @@ def test_messages_are_decoded_once_across_restarts(spark):
     got = [(r.timestamp, r.course_name) for r in run().collect()]
     assert len(got) == 10 and sorted(r for r in got if r[1] is not None) == want
     assert decoded(spark.createDataFrame([(b"x", t)], "value binary, timestamp timestamp")).columns == ["value", "timestamp"]
+
+
+def _stored(folder: str) -> dict[str, float]:
+    found = (os.path.join(d, name) for d, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+    return {path: os.path.getmtime(path) for path in found}
+
+
+def _views(spark, *rows):
+    """Made-up views (chapter, day, second) as they arrive."""
+    import datetime as dt
+
+    times = [dt.datetime(2026, 1, day, 12, 0, second) for _, day, second in rows]
+    return spark.createDataFrame(
+        [(1, chapter, t, t, "s") for (chapter, _, _), t in zip(rows, times)], SCHEMAS["chapter_views"]
+    )
+
+
+def test_a_trigger_of_the_ranking_reads_and_writes_its_own_days(spark):
+    feed_dir, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="job-")
+    chapters = spark.createDataFrame([(1, 10), (2, 20)], SCHEMAS["chapters"])
+
+    def run(*rows):
+        _views(spark, *rows).coalesce(1).write.mode("append").parquet(feed_dir)
+        result = J.course_top_k(spark.readStream.schema(SCHEMAS["chapter_views"]).parquet(feed_dir), chapters, out)
+        return {(r.window_start.day, r.window_start.second, r["rank"]): (r.course_id, r.views) for r in result.collect()}
+
+    run((1, 5, 3), (1, 6, 3))
+    before = _stored(os.path.join(out, "counts"))
+    # Damage to another day's counts goes unnoticed, as they aren't read.
+    for path in before:
+        if "day=2026-01-05" in path:
+            open(path, "wb").close()
+    got = run((2, 6, 3), (2, 6, 4), (1, 6, 30))
+    assert got[6, 3, 1] == (20, 2) and got[6, 3, 2] == (10, 1) and got[5, 3, 1] == (10, 1) and got[6, 30, 1] == (10, 1)
+    new = _stored(os.path.join(out, "counts")).keys() - before.keys()
+    assert new and all("day=2026-01-06/batch_id=1" in path for path in new)
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    out = tempfile.mkdtemp(prefix="job-")
+    first, second = _views(spark, (1, 5, 3)), _views(spark, (1, 5, 3), (1, 5, 4))
+
+    def counts(rows):
+        return J.windowed_counts(
+            rows.withColumnRenamed("chapter_id", "course_id"), "received_at", "6 seconds", ["course_id"], "3 seconds", "views"
+        )
+
+    J._add_to_days(counts(first), out, 0)
+    for _ in range(3):
+        total = J._add_to_days(counts(second), out, 1)
+        assert {r.window_start.second: r.views for r in total.collect()} == {0: 3, 3: 3}
+
+
+def test_readers_never_meet_a_half_written_table(spark):
+    from courselens.streaming.outputs import complete_batches, latest_version, write_versions
+
+    path, rows = os.path.join(tempfile.mkdtemp(prefix="versions-"), "result"), spark.range(3)
+    assert latest_version(spark, path, rows.schema).count() == 0
+    write = write_versions(path, kept=2)
+    for batch in range(4):
+        write(spark.range(batch + 1), batch)
+    # Only versions of this run are cleared away; the next one is still being written.
+    assert complete_batches(spark, path) == [2, 3]
+    os.makedirs(os.path.join(path, "batch_id=4"))
+    assert latest_version(spark, path, rows.schema).count() == 4
+    write_versions(path, kept=1)(spark.range(9), 5)
+    assert complete_batches(spark, path)[:2] == [2, 3] and latest_version(spark, path, rows.schema).count() == 9
