@@ -186,15 +186,15 @@ class SlidingCounts:
 
     def windows(self, panes: DataFrame) -> DataFrame:
         """(window_start, window_end, keys..., count) from stored counts."""
-        slides = F.sequence(F.lit(0), F.lit(self.length // self.slide - 1))
-        starts = F.transform(slides, lambda k: F.col("pane") - F.make_dt_interval(secs=k * F.lit(self.slide)))
+        length, slide = (F.make_dt_interval(secs=F.lit(seconds)) for seconds in (self.length, self.slide))
+        starts = F.sequence(F.col("pane") - length + slide, "pane", slide)
         return (
             panes.select(F.explode(starts).alias("window_start"), *self.keys, self.name)
             .groupBy("window_start", *self.keys)
             .agg(F.sum(self.name).alias(self.name))
             .select(
                 "window_start",
-                (F.col("window_start") + F.make_dt_interval(secs=F.lit(self.length))).alias("window_end"),
+                (F.col("window_start") + length).alias("window_end"),
                 *self.keys,
                 self.name,
             )
