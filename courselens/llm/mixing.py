@@ -154,18 +154,22 @@ def mixed_documents(docs: DataFrame, seed: int = SEED, **settings) -> DataFrame:
 
     A document that is taken in part comes once more with the probability of
     that part, so that every source's words stay near its target.  Documents
-    without words are left out.
+    without words are left out.  Rows without a doc_id take part like others;
+    rows that repeat a doc_id and a size come equally often.
     """
     share = F.col("taken") / F.col("size")
     chance = F.pmod(F.xxhash64(F.lit(seed + 3), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     copies = (
         mix(docs, seed=seed, **settings)
         .where("taken > 0")
-        .groupBy("doc_id")
-        .agg(F.max((F.floor(share) + (chance < share % 1).cast("int")).cast("int")).alias("copies__"))
+        .groupBy("doc_id", "size")
+        .agg(F.max((F.floor(share) + (chance < share % 1).cast("int")).cast("int")).alias("copies"))
+        .where("copies > 0")
     )
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies__")))
-    return docs.join(copies.where("copies__ > 0"), "doc_id").withColumn("copy__", repeated).select(docs.columns)
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (word_count(F.col("d.text")) == F.col("c.size"))
+    taken = docs.alias("d").join(copies.alias("c"), same_row)
+    repeated = F.explode(F.sequence(F.lit(1), F.col("c.copies")))
+    return taken.select(F.struct("d.*").alias("document"), repeated).select("document.*")
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from courselens.llm.components import connected_components
 from courselens.llm.sieve import SIEVE_BITS, passes, sieve
 from courselens.llm.storage import stored, table
-from courselens.llm.words import mixed, sequence_hashes, text_groups, word_hashes
+from courselens.llm.words import mixed, pieces, sequence_hashes, text_groups, word_hashes
 
 SHINGLE_WORDS = 5
 # Similarity as a fraction: 4 of 5 shingles.
@@ -143,7 +143,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 def near_duplicate_groups(
     docs: DataFrame, words: int = SHINGLE_WORDS, similarity: tuple[int, int] = SIMILARITY
 ) -> DataFrame:
-    """One row per input row (doc_id, text): ``n_shingles`` and ``component_id``.
+    """One row per input row (doc_id, text): ``n_shingles``, ``component_id`` and ``text_key``, a hash of the text.
 
     Words are runs of characters other than ASCII white space, A to Z in lower
     case.  Texts whose Jaccard similarity is ``similarity`` or more are linked,
@@ -152,14 +152,14 @@ def near_duplicate_groups(
     component.  Rows that repeat a doc_id are judged each by its own text.
     """
     level = Similarity(*similarity)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("text_key"))
     counts, sizes = _count_buckets(texts, words)
     boundary = level.boundary(sizes)
     context = docs.sparkSession.sparkContext
     rarity = context.broadcast(np.minimum(255, 8 * np.log2(1 + counts)).astype(np.uint8))
 
     def signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = {"n": [], "print": [], "prefix": [], "subsets": []}
             for shingles in shingle_sets(batch["text"], words):
                 chosen = ordered_set(shingles, rarity.value)
@@ -171,10 +171,11 @@ def near_duplicate_groups(
                 rows["subsets"].append(subset_keys(chosen, level, boundary).view(np.int64) if light else [])
             kinds = {"n": pa.int64(), "print": pa.int64(), "prefix": pa.list_(pa.int64()), "subsets": pa.list_(pa.int64())}
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *(pa.array(rows[c], kind) for c, kind in kinds.items())], names=["id", *kinds]
+                [batch["id"], batch["text_key"], *(pa.array(rows[c], kind) for c, kind in kinds.items())],
+                names=["id", "text_key", *kinds],
             )
 
-    schema = "id long, n long, print long, prefix array<long>, subsets array<long>"
+    schema = "id long, text_key long, n long, print long, prefix array<long>, subsets array<long>"
     signed = stored(texts.mapInArrow(signatures, schema), "shingle_signatures")
     # Equal sets are one set from here on, known by its smallest id.
     firsts = stored(
@@ -199,14 +200,14 @@ def near_duplicate_groups(
         wanted = context.broadcast(sieve(ends.select(F.pmod(F.xxhash64("a"), F.lit(SIEVE_BITS)).alias("slot"))))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in pieces(batches):
                 batch = batch.filter(pa.array(passes(wanted.value, batch["slot"].to_numpy())))
                 sets = [ordered_set(x, rarity.value).view(np.int64) for x in shingle_sets(batch["text"], words)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
                 )
 
-        slots = texts.where("id is not null").withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(SIEVE_BITS)))
+        slots = texts.where("id is not null").drop("text_key").withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(SIEVE_BITS)))
         return stored(slots.mapInArrow(run, "id long, shingles array<long>"), "shingle_sets")
 
     def fits(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
@@ -247,15 +248,23 @@ def near_duplicate_groups(
         F.col("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
+        "text_key",
     )
 
 
 def without_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, similarity: tuple[int, int] = SIMILARITY
 ) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates."""
-    dropped = near_duplicate_groups(docs, words, similarity).where("component_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates.
+
+    Rows without a doc_id stay, and so do rows of a doc_id that stands for
+    several texts with near duplicates, as it doesn't tell which is meant.
+    """
+    later = near_duplicate_groups(docs, words, similarity).where("component_id < doc_id")
+    keys = later.groupBy("doc_id").agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("other_key"))
+    dropped = keys.where(F.col("text_key").eqNullSafe(F.col("other_key"))).alias("x")
+    same_row = (F.col("d.doc_id") == F.col("x.doc_id")) & (F.xxhash64("d.text") == F.col("x.text_key"))
+    return docs.alias("d").join(dropped, same_row, "left_anti")
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.llm.storage import table
+from courselens.llm.words import pieces
 
 # Labelled rows that the lexicon and the weights are learned from, at most.
 TRAINING_ROWS = 20_000
@@ -245,21 +247,26 @@ def _scored(docs: DataFrame, terms: list[str], score, kind: str, *others: str) -
     )
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, *others: str) -> DataFrame:
-    """One row per document: ``others`` and ``score``, 0 to 1; null and empty texts score as clean ones."""
-    weights = model.weights
+def _probability(model: ToxicityModel, x: list[float]) -> float:
+    return float(1 / (1 + np.exp(-np.clip(np.dot(x, model.weights[:-1]) + model.weights[-1], -30, 30))))
 
-    def probability(x: list[float]) -> float:
-        return float(1 / (1 + np.exp(-np.clip(np.dot(x, weights[:-1]) + weights[-1], -30, 30))))
 
-    return _scored(docs, model.terms, probability, "double", *others)
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, *others: str) -> DataFrame:
+    """One row per document: ``others`` and ``score``, 0 to 1; null and empty texts score as clean ones."""
+    return _scored(docs, model.terms, partial(_probability, model), "double", *others)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, by a model learned from all of ``labels``."""
-    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
-    rated = toxicity_scores(rows, learn(docs, labels), "document")
-    return rated.where(F.col("score") < threshold).select("document.*")
+    model = learn(docs, labels)
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(model.terms)
+        for batch in pieces(batches):
+            scores = [_probability(model, features(text.as_py() or "", lexicon)) for text in batch["text"]]
+            yield batch.filter(pa.array([score < threshold for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def fold(id_col: str, folds: int) -> Column:

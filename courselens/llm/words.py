@@ -7,7 +7,7 @@ hashes of longer sequences are combined from those of shorter ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ _LOWER_BYTE = _BYTE.copy()
 _LOWER_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 3)
 BYTES_AT_ONCE = 1 << 19
+ROWS_AT_ONCE = 500
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -43,6 +44,13 @@ def text_groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         yield first, group
 
 
+def pieces(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that what is made of a part is sent on before the next."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words start among them (one more entry: the end).
 

@@ -140,3 +140,16 @@ def test_repeated_passages_of_odd_rows(spark):
     found = substring_dedup.without_repeated_passages(docs).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (2, 60), (2, 60)]
     assert substring_dedup.without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_of_repeated_and_missing_ids(spark):
+    base = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, base), (5, base + " more"), (7, base + " more"), (7, "a text of its own with quite other words")]
+    rows += [(8, base), (8, base), (None, base), (None, None), (9, base + " and more"), (9, "something else for once")]
+    docs = spark.createDataFrame([(i, text, "en", "s", 0) for i, text in rows], DOCS)
+    kept = near_dedup.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    # The near copy of 7 is known by its equal, 5; those of 9 are not told apart, so neither is lost.
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        (i or 0, text or "") for i, text in rows if i not in (5, 8) and (i, text) != (7, base + " more")
+    )

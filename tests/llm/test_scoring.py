@@ -235,3 +235,17 @@ def test_vector_search_of_odd_rows(spark):
     found = vector_search.nearest_neighbours(vectors, vectors).collect()
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(0, 1, 6), (0, 2, 1), (1, 1, 0), (1, 2, 6), (6, 1, 0), (6, 2, 1)]
     assert vector_search.nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_rows_without_an_id_stay_in_the_mix(spark):
+    rows = [(None, "a b c d " * 40, "x")] * 3 + [(5, "e f g " * 50, "x"), (5, "h " * 20, "x"), (6, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 AS copies", "2 AS size")
+    taken = {(r.doc_id, r.size): r.taken for r in mixing.mix(docs, share=2.0, block=1).collect()}
+    mixed = mixing.mixed_documents(docs, share=2.0, block=1)
+    assert mixed.columns == docs.columns
+    counts = {(i, len((text or "").split())): 0 for i, text, _ in rows}
+    for r in mixed.collect():
+        counts[r.doc_id, len(r.text.split())] += 1
+    # Every source's words are taken twice, so each row comes twice.
+    assert counts == {(None, 160): 6, (5, 150): 2, (5, 20): 2, (6, 0): 0}
+    assert taken == {(None, 160): 320, (5, 150): 300, (5, 20): 40, (6, 0): 0}
