@@ -7,7 +7,7 @@ per-country and funnel reports.
 
 Scale notes.  ``chapter_views`` is the large, skewed table (one free preview
 chapter holds about a tenth of all rows); ``chapters`` and ``courses`` are
-catalogues.  Views meet the catalogue through a size-checked broadcast join,
+catalogues.  Spark joins views with the catalogue by the sizes of both,
 so the hot chapter never lands in one shuffle partition, and every
 aggregation combines on the map side before its shuffle.
 """
