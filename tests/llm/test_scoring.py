@@ -212,21 +212,46 @@ def test_mixing_odd_rows(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_vector_search_against_brute_force(spark):
-    random_numbers = np.random.default_rng(8)
-    centres = random_numbers.normal(size=(12, 16))
-    x = centres[random_numbers.integers(0, 12, 3000)] + 0.4 * random_numbers.normal(size=(3000, 16))
-    x[100:400] = x[100]  # one vector very often
+def share_found(spark, x, **settings):
+    """The share of true neighbours that the search finds for every fiftieth row of ``x``; checks every score."""
     vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
-    found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).collect()
+    found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), **settings).collect()
     size = np.sqrt((x * x).sum(axis=1))
     hits = 0
     for r in found:
         score = (x * x[r.query_id]).sum(axis=1) / (size * size[r.query_id])
         assert score[r.vec_id] == r.score and r.vec_id != r.query_id
         score[r.query_id] = -2
-        hits += r.vec_id == np.lexsort((np.arange(3000), -score))[r.rank - 1]
-    assert len(found) == 300 and hits >= 0.9 * 300
+        hits += r.vec_id == np.lexsort((np.arange(len(x)), -score))[r.rank - 1]
+    assert len(found) == len(x) // 10
+    return hits / len(found)
+
+
+@pytest.mark.parametrize("spread", [0.4, 3.0])
+def test_vector_search_against_brute_force(spark, monkeypatch, spread):
+    # Far more vectors than the tree is fitted on, in tight clusters or nearly without any.
+    monkeypatch.setattr(vector_search, "SAMPLE_VECTORS", 600)
+    monkeypatch.setattr(vector_search, "LEAF_SAMPLES", 20)
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 250)
+    random_numbers = np.random.default_rng(8)
+    centres = random_numbers.normal(size=(12, 16))
+    x = centres[random_numbers.integers(0, 12, 3000)] + spread * random_numbers.normal(size=(3000, 16))
+    x[100:400] = x[100]  # one vector very often
+    assert share_found(spark, x) >= 0.9
+
+    def misled(tree, *_):
+        tree.visits = 1
+        tree.root.centres = -tree.root.centres
+
+    # Only vectors of visited leaves are found, so a tree that leads astray finds few neighbours.
+    monkeypatch.setattr(vector_search.Tree, "calibrate", misled)
+    assert share_found(spark, x) < 0.3
+
+
+def test_repeated_vector_ids_are_candidates_each(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.vec_id, round(r.score, 3)) for r in found] == [(1, 0.707), (1, 0.707), (1, 0.0)]
 
 
 def test_vector_search_of_odd_rows(spark):
