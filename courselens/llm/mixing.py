@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselens.llm.storage import stored, table
+from courselens.operators.ranking import rank_all
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 200_000
@@ -61,28 +62,46 @@ def source_targets(
     )
 
 
+def _quotients_from(quotient: Column, wanted: Column) -> Column:
+    """How many of the quotients wanted / 1, wanted / 3, wanted / 5, ... are at least ``quotient``."""
+    k = F.floor((wanted / quotient + 1) / 2)
+    # Rounding may put the division one off; the quotients themselves decide.
+    return k + (wanted / (2 * k + 1) >= quotient).cast("int") - ((k > 0) & (wanted / (2 * k - 1) < quotient)).cast("int")
+
+
 def block_quotas(shards: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """``shards`` (with a column ``wanted``, in words) with ``quota``: its number of blocks by Sainte-Laguë.
 
-    With as many blocks in all as the wanted words fill, a shard's quota can
-    only be near ``wanted / block``.  So a few quotients on either side of that
-    number decide, and only those are ranked, all others being known to win or
-    to lose.
+    ``blocks`` blocks go to the highest quotients.  A shard has ``wanted / 2q``
+    quotients from q on, give or take a half.  So the last quotient that wins
+    lies between ``words / (2 * blocks + shards)`` and ``words / (2 * blocks -
+    shards)``.  All above win, and those between, at most two a shard on
+    average, are ranked in parallel.  Equal quotients go by source (null last),
+    then shard.
     """
-    everything = Window.partitionBy()
-    total = F.round(F.sum("wanted").over(everything) / block).cast("long")
-    sure = F.greatest(F.floor(F.col("wanted") / block * (1 - 1e-6)) - 1, F.lit(0)).cast("long")
-    counted = shards.withColumns({"sure": sure, "open": total}).withColumn(
-        "open", F.col("open") - F.sum("sure").over(everything)
+    words, n = shards.where("wanted > 0").agg(F.coalesce(F.sum(F.col("wanted").cast("decimal(38,6)")), F.lit(0)).cast("double"), F.count("*")).first()
+    blocks = round(words / block)
+    if not blocks:
+        return shards.withColumn("quota", F.lit(0).cast("long"))
+    # A little wider, against rounding.
+    low = F.lit(words / (2 * blocks + n) * (1 - 1e-9))
+    high = F.lit(words / (2 * blocks - n) * (1 + 1e-9) if 2 * blocks > n else float("inf"))
+    wanted = F.greatest("wanted", F.lit(0.0))
+    counted = stored(
+        shards.withColumns(
+            {"sure": _quotients_from(high, wanted).cast("long"), "possible": _quotients_from(low, wanted).cast("long")}
+        ),
+        "mixing_shards",
+    )
+    left = blocks - (counted.agg(F.sum("sure")).first()[0] or 0)
+    between = (
+        counted.where("possible > sure")
+        .select("source", "shard", "wanted", F.explode(F.sequence(F.col("sure") + 1, F.col("possible"))).alias("k"))
+        .withColumn("quotient", F.col("wanted") / (2 * F.col("k") - 1))
     )
-    quotients = counted.select(
-        "source", "shard", "open", F.explode(F.sequence(F.col("sure") + 1, F.col("sure") + 4)).alias("k"), "wanted"
-    ).withColumn("quotient", F.col("wanted") / (2 * F.col("k") - 1))
-    best = Window.partitionBy().orderBy(F.desc("quotient"), F.col("source").asc_nulls_last(), "shard", "k")
     won = (
-        quotients.where("quotient > 0")
-        .withColumn("place", F.row_number().over(best))
-        .where("place <= open")
+        rank_all(between, [F.desc("quotient"), F.col("source").asc_nulls_last(), F.col("shard"), F.col("k")], "place")
+        .where(F.col("place") <= left)
         .groupBy("source", "shard")
         .agg(F.count("*").alias("won"))
     )
@@ -119,9 +138,12 @@ def mix(
         .select("d.doc_id", "d.source", "size", "source_size", "target")
         .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.ceil(F.col("source_size") / shard_words) + 1))
     )
-    shards = dealt.groupBy("source", "shard").agg(
-        F.sum("size").alias("shard_size"),
-        F.sum(F.col("size") * F.col("target") / F.greatest("source_size", F.lit(1))).alias("wanted"),
+    # Whole numbers are added up, so the order of the rows changes nothing.
+    shards = (
+        dealt.groupBy("source", "shard")
+        .agg(F.sum("size").alias("shard_size"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
+        .withColumn("wanted", F.col("shard_size") * F.col("target") / F.greatest("source_size", F.lit(1)))
+        .drop("target", "source_size")
     )
     quotas = (
         block_quotas(shards, block)

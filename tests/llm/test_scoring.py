@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import random
 from collections import Counter
 
@@ -206,6 +207,36 @@ def test_mixing_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() > 900
 
 
+def plain_quotas(wanted, block):
+    """Sainte-Laguë, one block after the other."""
+    quotas = [0] * len(wanted)
+    queue = [(-w, i) for i, w in enumerate(wanted) if w > 0]
+    heapq.heapify(queue)
+    for _ in range(round(sum(wanted) / block)):
+        _, i = heapq.heappop(queue)
+        quotas[i] += 1
+        heapq.heappush(queue, (-wanted[i] / (2 * quotas[i] + 1), i))
+    return quotas
+
+
+@pytest.mark.parametrize(
+    "wanted",
+    [
+        [30_000.0] * 5 + [4.0] * 1000,
+        [7.0] * 300,
+        [3.0] * 40,
+        [0.0, 0.0],
+        [0.0, 1.0, 55.5, 1e6],
+        [float(n * n % 997) for n in range(500)],
+    ],
+)
+def test_quotas_equal_plain_apportionment(spark, wanted):
+    rows = [(None if i % 2 and len(wanted) == 4 else "s", i, w) for i, w in enumerate(wanted)]
+    shards = spark.createDataFrame(rows, "source string, shard long, wanted double")
+    found = {r.shard: r.quota for r in mixing.block_quotas(shards, 10).collect()}
+    assert [found[i] for i in range(len(wanted))] == plain_quotas(wanted, 10)
+
+
 def test_mixing_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", None), (3, " x\x0by ", "b")], "doc_id long, text string, source string")
     assert [r.size for r in mixing.mix(docs).orderBy("doc_id").collect()] == [0, 0, 2]
