@@ -49,7 +49,10 @@ def _slot(column: str):
 
 
 def _starts(texts: DataFrame, window: int) -> DataFrame:
-    """(id, n_words, starts): places where a window starts that a document with a smaller id has too."""
+    """(id, version, starts): places where a window starts that a document with a smaller id has too.
+
+    ``starts`` is null for texts that such a document has whole.
+    """
     quarter, half = window // 4, window // 2
     frame = window - quarter + 1
 
@@ -76,31 +79,33 @@ def _starts(texts: DataFrame, window: int) -> DataFrame:
                     rows["after"].append(after.view(np.int64))
                     rows["before"].append(before.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *(pa.array(rows[c], kind) for c, kind in kinds.items())], names=["id", *kinds]
+                [batch["id"], batch["version"], *(pa.array(rows[c], kind) for c, kind in kinds.items())],
+                names=["id", "version", *kinds],
             )
 
-    schema = "id long, n long, print long, place array<long>, key array<long>, after array<long>, before array<long>"
+    schema = "id long, version long, n long, print long, place array<long>, key array<long>, after array<long>, before array<long>"
     signed = stored(texts.mapInArrow(signatures, schema), "passage_signatures")
     # Equal word sequences are searched once, for the smallest id; the others repeat it whole.
     firsts = signed.groupBy("n", "print").agg(F.min("id").alias("id"))
-    copies = signed.select("id", "n", "print").join(firsts.withColumnRenamed("id", "first"), ["n", "print"])
-    copies = copies.where(f"id > first and n >= {window}").select("id", F.lit(None).cast("array<int>").alias("starts"))
-    copies = copies.dropDuplicates(["id"])
+    copies = signed.select("id", "version", "n", "print").join(firsts.withColumnRenamed("id", "first"), ["n", "print"])
+    copies = copies.where(f"id > first and n >= {window}").select("id", "version", F.lit(None).cast("array<int>").alias("starts"))
+    copies = copies.dropDuplicates(["id", "version"])
 
     unique = signed.join(firsts, ["id", "n", "print"], "left_semi")
-    short = unique.select("id", F.explode(F.arrays_zip("place", "key", "after", "before")).alias("a")).select("id", "a.*")
+    short = unique.select("id", "version", F.explode(F.arrays_zip("place", "key", "after", "before")).alias("a")).select("id", "version", "a.*")
     twice = (
         _repeated(short, "key")
-        .select("id", "place", F.posexplode(F.array("after", "before")).alias("back", "longer"))
+        .select("id", "version", "place", F.posexplode(F.array("after", "before")).alias("back", "longer"))
         .where("longer <> 0")
     )
     # Full windows that hold the anchor together with its repeated extension.
     ranges = _repeated(twice, "longer").select(
         "id",
+        "version",
         F.when(F.col("back") == 0, F.col("place") - (window - half)).otherwise(F.col("place") + quarter - window).alias("low"),
         F.when(F.col("back") == 0, F.col("place")).otherwise(F.col("place") + quarter - half).alias("high"),
     )
-    ranges = stored(ranges.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("ranges")), "passage_candidates")
+    ranges = stored(ranges.groupBy("id", "version").agg(F.collect_set(F.struct("low", "high")).alias("ranges")), "passage_candidates")
 
     def full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,30 +124,32 @@ def _starts(texts: DataFrame, window: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict(
                         {
                             "id": np.full(len(at), batch["id"][first + i].as_py(), np.int64),
+                            "version": np.full(len(at), batch["version"][first + i].as_py(), np.int64),
                             "place": at.astype(np.int32),
                             "window": windows[begin + at].view(np.int64),
                         }
                     )
 
-    windows = _with_text(texts, ranges).mapInArrow(full, "id long, place int, window long")
+    windows = _with_text(texts, ranges).mapInArrow(full, "id long, version long, place int, window long")
     later = _repeated(stored(windows, "passage_windows"), "window").where("first < id")
-    return later.groupBy("id").agg(F.collect_list("place").alias("starts")).union(copies)
+    return later.groupBy("id", "version").agg(F.collect_set("place").alias("starts")).union(copies)
 
 
 def _texts_of(texts: DataFrame, wanted) -> DataFrame:
-    """(id, text) of the documents that pass the broadcast bitmap ``wanted``."""
+    """(id, version, text) of the documents that pass the broadcast bitmap ``wanted``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(passes(wanted.value, batch["slot"].to_numpy()))).select(["id", "text"])
+            yield batch.filter(pa.array(passes(wanted.value, batch["slot"].to_numpy()))).select(["id", "version", "text"])
 
-    return texts.where("id is not null").withColumn("slot", _slot("id")).mapInArrow(run, "id long, text string")
+    rows = texts.where("id is not null").select("id", "version", "text", _slot("id").alias("slot"))
+    return rows.mapInArrow(run, "id long, version long, text string")
 
 
 def _with_text(texts: DataFrame, some: DataFrame) -> DataFrame:
-    """``some`` (by id) with the text; the texts of most other documents are not shuffled."""
+    """``some`` (by id and version) with the text; the texts of most other documents are not shuffled."""
     wanted = sieve(some.select(_slot("id").alias("slot")))
-    return _texts_of(texts, texts.sparkSession.sparkContext.broadcast(wanted)).join(some, "id")
+    return _texts_of(texts, texts.sparkSession.sparkContext.broadcast(wanted)).join(some, ["id", "version"])
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -150,10 +157,12 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
 
     A word goes if it lies in a window of ``window`` words that also starts in
     a document with a smaller doc_id.  Windows are judged on the input.  Null
-    texts have no words; rows without a doc_id neither lose nor cause anything;
-    rows that repeat a doc_id must repeat its text.
+    texts have no words; rows without a doc_id neither lose nor cause anything.
+    Rows that repeat a doc_id are judged each by its own text, and take nothing
+    from one another.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    # The version tells apart different texts with the same id.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"), "text")
     starts = stored(_starts(texts.where("id is not null"), window), "passage_starts")
     touched = docs.sparkSession.sparkContext.broadcast(sieve(starts.select(_slot("id").alias("slot"))))
 
@@ -185,7 +194,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
 
     schema = "doc_id long, n_words long, n_removed long, kept string"
     marked = starts.withColumn("copy", F.col("starts").isNull())
-    rest = _texts_of(texts, touched).join(marked, "id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+    rest = _texts_of(texts, touched).join(marked, ["id", "version"], "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     slots = texts.withColumn("slot", F.coalesce(_slot("id"), F.lit(0)))
     return slots.mapInArrow(untouched, schema).union(rest.mapInArrow(others, schema))
 

@@ -142,6 +142,16 @@ def test_repeated_passages_of_odd_rows(spark):
     assert substring_dedup.without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_one_id_with_several_texts(spark):
+    passage, other = " ".join(map(str, range(60))), " ".join(f"o{i}" for i in range(70))
+    rows = [(1, passage), (2, "short"), (2, "a b " + passage), (2, other), (2, other + " end"), (3, other), (3, None), (3, "x " + passage + " y")]
+    found = substring_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in found) == sorted(
+        [(1, 60, 0, passage), (2, 1, 0, "short"), (2, 62, 60, "a b"), (2, 70, 0, other), (2, 71, 0, other + " end")]
+        + [(3, 70, 70, ""), (3, 0, 0, ""), (3, 62, 60, "x y")]
+    )
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     base = " ".join(f"w{i}" for i in range(80))
     rows = [(1, base), (5, base + " more"), (7, base + " more"), (7, "a text of its own with quite other words")]
