@@ -15,7 +15,9 @@ from courselens.plans import (
     keywords,
     logs,
     recommendations,
+    subscriber_history,
     subscribers,
+    subtitles,
     trials,
     view_loader,
     viewers,
@@ -23,7 +25,8 @@ from courselens.plans import (
 from courselens.streaming import jobs as streams
 
 _MODULES = (
-    engagement, view_loader, exams, logs, keywords, houses, fitness, subscribers, trials, recommendations, viewers, streams
+    engagement, view_loader, exams, logs, keywords, houses, fitness, subscribers, trials, recommendations, viewers, streams,
+    subtitles, subscriber_history,
 )
 
 

@@ -125,7 +125,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     if name not in SCHEMAS:
         return spark.read.parquet(path)
-    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    found = spark.read.parquet(path)
+    missing = set(SCHEMAS[name].names) - set(found.columns)
     if missing:
         raise ValueError(f"table {name} lacks the columns {', '.join(sorted(missing))}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    declared = found.select(*SCHEMAS[name].names)
+    # Opened again only if the files' types differ from the declared ones.
+    return declared if declared.schema == SCHEMAS[name] else spark.read.schema(SCHEMAS[name]).parquet(path)

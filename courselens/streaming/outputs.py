@@ -32,12 +32,13 @@ def numbered_folders(spark: SparkSession, path: str, name: str = "batch_id") ->
 
 
 def complete_batches(spark: SparkSession, path: str, name: str = "batch_id") -> list[int]:
-    """As :func:`numbered_folders`, without a newest folder that is still being written."""
+    """As :func:`numbered_folders`, without the newest folders that are still being written or were never finished."""
     numbers = numbered_folders(spark, path, name)
-    if numbers:
+    while numbers:
         files, marker = _file_system(spark, f"{path}/{name}={numbers[-1]}/{SUCCESS}")
-        if not files.exists(marker):
-            numbers.pop()
+        if files.exists(marker):
+            break
+        numbers.pop()
     return numbers
 
 
