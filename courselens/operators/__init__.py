@@ -1 +1 @@
-"""Reusable DataFrame steps: size-checked joins, latest rows per key, rankings."""
+"""Reusable DataFrame steps: latest rows per key, rankings."""

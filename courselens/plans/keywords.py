@@ -7,8 +7,8 @@ matches, drop all-digit tokens.  Length is judged before characters are
 deleted, so ``x,`` survives as ``x`` while ``x`` is dropped, and ``Café``
 becomes ``caf``.
 
-The stop list meets the words through a size-checked broadcast anti join, so
-the word stream is never shuffled for it; counting combines on the map side.
+The stop list meets the words in an anti join, which Spark broadcasts while the
+list is small; counting combines on the map side.
 """
 
 from __future__ import annotations
