@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselens.llm.storage import stored, table
+from courselens.llm.words import pieces
 from courselens.session import job_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -75,6 +77,33 @@ class Encoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One for all tasks of a worker, which thus know each other's pieces."""
+    return Encoder(tokenizer)
+
+
+def _encoded(docs: DataFrame, tokenizer: str, partitions: int, end_id: int) -> DataFrame:
+    """doc_id, ``ids`` (``end_id`` last) and ``part``: of ``partitions`` ranges of doc_id, each with about as many rows."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Where each range ends; texts are not read for this.
+    ranges = docs.select("doc_id").where("doc_id is not null").repartitionByRange(partitions, "doc_id")
+    ends = ranges.groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("end")).orderBy("end").collect()
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, np.array([row.end for row in ends[:-1]], np.int64)))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = _encoder(shared.value[0]), np.array([end_id], "<u2").tobytes()
+        for part in pieces(batches):
+            ids = [x + end for x in encoder.encode([text or "" for text in part["text"].to_pylist()])]
+            # Rows without a doc_id come first.
+            known = part["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+            place = np.searchsorted(shared.value[1], part["doc_id"].fill_null(0).to_numpy()) * known
+            columns = [part["doc_id"], pa.array(ids, pa.binary()), pa.array(place.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "part"])
+
+    return docs.mapInArrow(run, "doc_id long, ids binary, part int")
+
+
 def write_token_files(
     docs: DataFrame, tokenizer: str, folder: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID
 ) -> DataFrame:
@@ -85,7 +114,6 @@ def write_token_files(
     token.  Rows without a doc_id come first; rows that repeat one are all
     written.  ``begin`` counts from the start of the file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     schema = file_schema(length)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +123,7 @@ def write_token_files(
         store.create_dir(path)
         # An attempt writes under its own name; the finished file then takes its place.
         attempt = f"{path}/.{name}-{task.taskAttemptId()}"
-        encoder, rest, begin = Encoder(shared.value), np.zeros(0, np.uint16), 0
-        size, end = length * BATCH_SEQUENCES, np.array([end_id], "<u2").tobytes()
+        rest, begin, size = np.zeros(0, np.uint16), 0, length * BATCH_SEQUENCES
 
         def batch_of(ids: np.ndarray) -> pa.RecordBatch:
             padded = np.zeros(-(-len(ids) // length) * length, np.uint16)
@@ -108,30 +135,27 @@ def write_token_files(
             )
 
         with store.open_output_stream(attempt) as out, pa.ipc.new_stream(out, schema) as writer:
-            for batch in batches:
-                for at in range(0, len(batch), 500):
-                    part = batch.slice(at, 500)
-                    ids = [x + end for x in encoder.encode([text or "" for text in part["text"].to_pylist()])]
-                    counts = np.array([len(x) // 2 for x in ids], np.int64)
-                    rest = np.concatenate([rest, np.frombuffer(b"".join(ids), "<u2")])
-                    while len(rest) >= size:
-                        writer.write_batch(batch_of(rest[:size]))
-                        rest = rest[size:]
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"], pa.array([name] * len(part)), pa.array(begin + np.cumsum(counts) - counts), pa.array(counts)],
-                        names=["doc_id", "file", "begin", "n_tokens"],
-                    )
-                    begin += int(counts.sum())
+            for part in pieces(batches):
+                ids = part["ids"].to_pylist()
+                counts = np.array([len(x) // 2 for x in ids], np.int64)
+                rest = np.concatenate([rest, np.frombuffer(b"".join(ids), "<u2")])
+                while len(rest) >= size:
+                    writer.write_batch(batch_of(rest[:size]))
+                    rest = rest[size:]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([name] * len(part)), pa.array(begin + np.cumsum(counts) - counts), pa.array(counts)],
+                    names=["doc_id", "file", "begin", "n_tokens"],
+                )
+                begin += int(counts.sum())
             if len(rest):
                 writer.write_batch(batch_of(rest))
         store.move(attempt, f"{path}/{name}")
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(partitions, "doc_id")
-    return stored(
-        ordered.sortWithinPartitions("doc_id").mapInArrow(write, "doc_id long, file string, begin long, n_tokens long"),
-        "token_index",
-    )
+    # Ids take fewer bytes to shuffle than texts.
+    ordered = _encoded(docs, tokenizer, partitions, end_id).repartitionById(partitions, "part")
+    ordered = ordered.select("doc_id", "ids").sortWithinPartitions("doc_id")
+    return stored(ordered.mapInArrow(write, "doc_id long, file string, begin long, n_tokens long"), "token_index")
 
 
 def open_tokens(folder: str, file: str) -> list[pa.RecordBatch]:

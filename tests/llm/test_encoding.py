@@ -87,3 +87,15 @@ def test_token_files_of_no_rows(docs, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
         index = token_files.write_token_files(docs.limit(0), file.read(), str(tmp_path))
     assert token_files.read_documents(index, str(tmp_path)).count() == 0
+
+
+def test_files_follow_the_order_of_ids(spark, tmp_path):
+    # Ids out of order, repeated and missing, over several files.
+    ids = [None, *(i * 7919 % 1000 for i in range(1000)), 5, 5, None, -3, 2**60]
+    docs = spark.createDataFrame([(i, f"text {i}" if i != 9 else None) for i in ids], "doc_id long, text string").repartition(4)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        index = token_files.write_token_files(docs, file.read(), str(tmp_path), length=16)
+    rows = sorted(token_files.read_documents(index, str(tmp_path)).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == sorted(ids, key=lambda i: (i is not None, i))
+    assert index.select("file").distinct().count() > 1
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))
