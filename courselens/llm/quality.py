@@ -24,11 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courselens.llm.sieve import SIEVE_BITS, passes, sieve
 from courselens.llm.storage import stored, table
 
 ORDER = 5
 # Shares of the trusted documents of a language that lie below and above the accepted range.
 TAILS = (0.005, 0.005)
+# One trusted document in this many is not learned from: it shows how unseen text of good quality scores.
+UNSEEN_SHARE = 5
 # Frequent n-grams that are looked up without a join, at most.
 FREQUENT_KEYS = 400_000
 # Distinct n-grams that a task counts before it hands them on.
@@ -195,11 +198,11 @@ def _frequent(logs: DataFrame) -> dict[str, float]:
 
 
 def perplexities(docs: DataFrame, logs: DataFrame) -> DataFrame:
-    """One row per input row (doc_id, text, lang, trusted): ``perplexity`` a character, null for texts without words.
+    """One row per input row: its columns but for ``text``, and ``perplexity`` a character, null for texts without words.
 
     ``logs`` has the columns gram, uses and log, and a row for every n-gram of ``docs``.
     """
-    others = ["doc_id", "lang", "trusted"]
+    others = [column for column in docs.columns if column != "text"]
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(logs))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,26 +234,53 @@ def perplexities(docs: DataFrame, logs: DataFrame) -> DataFrame:
     return found.select(*others, F.exp(-mean).alias("perplexity"))
 
 
+def _with_trust(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(text, trusted) of all rows; ``ids`` holds each trusted doc_id once.
+
+    Only texts that pass a bitmap of the trusted ids are joined with them, so
+    the others are never shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_BITS)).alias("slot")
+    bitmap = docs.sparkSession.sparkContext.broadcast(sieve(ids.select(slot)))
+    rows = docs.select("doc_id", "text", slot)
+
+    def those(passing: bool) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                wanted = passes(bitmap.value, batch["slot"].to_numpy()) == passing
+                yield batch.filter(pa.array(wanted)).select(["doc_id", "text"])
+
+        return rows.mapInArrow(run, rows.drop("slot").schema)
+
+    joined = those(True).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    possible = joined.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    return possible.union(those(False).select("text", F.lit(False)))
+
+
 def rate(docs: DataFrame, trusted_ids: DataFrame, tails: tuple[float, float] = TAILS) -> DataFrame:
     """One row per input row: doc_id, ``perplexity`` and ``accepted``.
 
-    ``trusted_ids`` (doc_id) names the documents to learn from.  A language's
-    range runs between two quantiles of its trusted documents; null is a
-    language of its own.  Languages without trusted documents are accepted, and
-    texts without words are not.
+    ``trusted_ids`` (doc_id) names documents of good quality.  A language's
+    range runs from a low quantile of these to a high one of those that the
+    model did not learn from; null is a language of its own.  Languages without
+    trusted documents are accepted, and texts without words are not.
     """
-    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text", "lang").join(ids, "doc_id", "left")
-    marked = marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(UNSEEN_SHARE)) == 0
+    ids = stored(trusted_ids.select("doc_id").distinct().withColumn("unseen", unseen), "trusted_ids")
+    marked = _with_trust(docs, ids.where("not unseen").select("doc_id"))
     logs = stored(gram_logs(stored(count_grams(marked), "gram_counts")), "gram_logs")
-    rated = stored(perplexities(marked, logs), "perplexities")
+    rated = stored(perplexities(docs.select("doc_id", "text", "lang"), logs), "perplexities")
+    # The model knows what it learned from, so only unseen documents tell how surprising a good one may be.
+    surprising = F.when(F.col("unseen"), F.col("perplexity"))
     ranges = (
-        rated.where("trusted")
+        rated.join(ids, "doc_id")
         .groupBy("lang")
-        .agg(F.percentile_approx("perplexity", [tails[0], 1 - tails[1]], 10_000).alias("range"))
+        .agg(
+            F.percentile_approx("perplexity", tails[0], 10_000).alias("low"),
+            F.coalesce(*(F.percentile_approx(x, 1 - tails[1], 10_000) for x in (surprising, "perplexity"))).alias("high"),
+        )
     )
-    low, high = F.col("range")[0], F.col("range")[1]
-    inside = F.coalesce(F.col("perplexity").between(low, high), F.col("perplexity").isNotNull())
+    inside = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.col("perplexity").isNotNull())
     joined = rated.alias("r").join(ranges.alias("l"), F.col("r.lang").eqNullSafe(F.col("l.lang")), "left")
     return joined.select("doc_id", "perplexity", inside.alias("accepted"))
 

@@ -168,10 +168,29 @@ def test_quality_separates_labelled_documents(spark):
     assert np.mean(good) > 0.95 and np.mean(bad) < 0.15
 
 
+def test_quality_on_held_out_labels(spark):
+    folder = data_dir("sf0.01")
+    labels = table(spark, folder, "labels")
+    held_out = toxicity.fold("doc_id", 3) == 1
+    rated = quality.rate(table(spark, folder, "documents"), labels.where(~held_out & (labels.quality == 1)))
+    found = rated.join(labels.where(held_out), "doc_id").collect()
+    good, bad = ([r.accepted for r in found if r.quality == label] for label in (1, 0))
+    assert np.mean(good) > 0.9 and np.mean(bad) < 0.2
+
+
+def test_only_trusted_ids_are_learned_from(spark):
+    rows = [(1, "one"), (2, "two"), (2, "too"), (None, "three"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = spark.createDataFrame([(2,), (4,), (9,), (None,)], "doc_id long")
+    found = {(r.text, r.trusted) for r in quality._with_trust(docs, ids).collect()}
+    assert found == {("one", False), ("two", True), ("too", True), ("three", False), (None, True)}
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "Some text.", None)], "doc_id long, text string, lang string")
     found = quality.rate(docs, docs.select("doc_id").limit(0)).orderBy("doc_id").collect()
     assert [r.accepted for r in found] == [False, False, True]
+    assert quality.rate(docs.limit(0), docs.select("doc_id")).count() == 0
 
 
 def expected_targets(sizes, weights=(3, 1, 2), share=1.5, passes=2):
