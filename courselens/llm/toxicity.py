@@ -32,7 +32,8 @@ STEM_LETTERS = range(4, 13)
 THRESHOLD = 0.7
 WINDOW_CHARS = 60
 WORD = re.compile(r"\w+")
-QUOTE_MARKS = "\"“”„«»‹›"
+# Closed quotations in the styles of the corpus; a mark right after a letter or digit, as in 5", opens none.
+QUOTATION = re.compile(r'(?<!\w)"[^"]*"|“[^“”]*”|„[^„“”]*[“”]|«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹')
 # Verbs that report somebody else's words, in the languages of the corpus.
 REPORTING = re.compile(r"\b(said|says|wrote|called|quoted|dijo|llamó|escribió|dit|écrit|appelé|sagte|nannte|schrieb)\b")
 END = "$"
@@ -137,9 +138,13 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
     if not found:
         return [0.0, 0.0, 0.0, 0.0]
     exact = misspelt = quoted = 0.0
+    quotations = QUOTATION.finditer(lowered)
+    quotation = next(quotations, None)
     for hit in re.finditer(r"\b(?:" + "|".join(map(re.escape, found)) + r")\b", lowered):
-        before, after = lowered[max(0, hit.start() - WINDOW_CHARS) : hit.start()], lowered[hit.end() : hit.end() + WINDOW_CHARS]
-        if sum(before.count(mark) for mark in QUOTE_MARKS) % 2 and any(mark in after for mark in QUOTE_MARKS) or REPORTING.search(before):
+        while quotation and quotation.end() <= hit.start():
+            quotation = next(quotations, None)
+        inside = quotation is not None and quotation.start() < hit.start()
+        if inside or REPORTING.search(lowered, max(0, hit.start() - WINDOW_CHARS), hit.start()):
             quoted += 1
         elif found[hit.group()]:
             misspelt += 1

@@ -48,6 +48,24 @@ def test_quoted_terms_count_less():
     assert toxicity.features("she said snork", lexicon)[2] > 0
 
 
+@pytest.mark.parametrize(
+    ("text", "quoted"),
+    [
+        ('"' + "many words " * 30 + "snork " + "and more " * 30 + '"', True),
+        ('"Hello there," and then you snork came, with "fine words"', False),
+        ("„du snork“ war zu lesen", True),
+        ("»fine« snork »words«", False),
+        ("« un snork » sur le mur", True),
+        ('a 5" snork and "other" things', False),
+        ('an open " mark before snork', False),
+        ("“one” “two snork” three", True),
+    ],
+)
+def test_quotations_are_followed_through_the_text(text, quoted):
+    exact, _, in_quotation, _ = toxicity.features(text, toxicity.Lexicon(["snork$"]))
+    assert (in_quotation > 0, exact > 0) == (quoted, not quoted)
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
     scores = toxicity.run_toxicity(spark, folder).join(table(spark, folder, "labels"), "doc_id").where("held_out").collect()
