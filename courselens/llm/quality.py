@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courselens.llm.sieve import SIEVE_BITS, passes, sieve
 from courselens.llm.storage import stored, table
 
 ORDER = 5
@@ -235,26 +234,9 @@ def perplexities(docs: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def _with_trust(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(text, trusted) of all rows; ``ids`` holds each trusted doc_id once.
-
-    Only texts that pass a bitmap of the trusted ids are joined with them, so
-    the others are never shuffled.
-    """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_BITS)).alias("slot")
-    bitmap = docs.sparkSession.sparkContext.broadcast(sieve(ids.select(slot)))
-    rows = docs.select("doc_id", "text", slot)
-
-    def those(passing: bool) -> DataFrame:
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                wanted = passes(bitmap.value, batch["slot"].to_numpy()) == passing
-                yield batch.filter(pa.array(wanted)).select(["doc_id", "text"])
-
-        return rows.mapInArrow(run, rows.drop("slot").schema)
-
-    joined = those(True).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    possible = joined.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    return possible.union(those(False).select("text", F.lit(False)))
+    """(text, trusted) of all rows; ``ids`` holds each trusted doc_id once."""
+    joined = docs.select("doc_id", "text").join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    return joined.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
 
 
 def rate(docs: DataFrame, trusted_ids: DataFrame, tails: tuple[float, float] = TAILS) -> DataFrame:
@@ -266,6 +248,7 @@ def rate(docs: DataFrame, trusted_ids: DataFrame, tails: tuple[float, float] = T
     trusted documents are accepted, and texts without words are not.
     """
     unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(UNSEEN_SHARE)) == 0
+    # A stored table has a known size, so Spark moves the texts only if there are too many ids to send to every task.
     ids = stored(trusted_ids.select("doc_id").distinct().withColumn("unseen", unseen), "trusted_ids")
     marked = _with_trust(docs, ids.where("not unseen").select("doc_id"))
     logs = stored(gram_logs(stored(count_grams(marked), "gram_counts")), "gram_logs")
