@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = (4, 5)
 # Shingles are counted in this many buckets; a bucket's count orders its shingles.
 COUNT_BUCKETS = 1 << 20
+COUNTS_AT_ONCE = 1 << 14
 LARGEST_LIGHT = 64
 
 
@@ -119,16 +120,24 @@ def _count_buckets(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
                 np.add.at(counts, (shingles >> np.uint64(44)).astype(np.int64), 1)
                 if len(shingles) <= LARGEST_LIGHT:
                     counts[COUNT_BUCKETS + len(shingles)] += 1
-        yield pa.RecordBatch.from_pydict({"counts": [zlib.compress(counts.tobytes(), 1)]})
+        firsts = range(0, length, COUNTS_AT_ONCE)
+        parts = [zlib.compress(counts[first : first + COUNTS_AT_ONCE].tobytes(), 1) for first in firsts]
+        yield pa.RecordBatch.from_pydict({"first": pa.array(firsts, pa.int64()), "counts": parts})
 
-    def add(a: bytes, b: bytes) -> bytes:
-        total = np.frombuffer(zlib.decompress(a), np.int64) + np.frombuffer(zlib.decompress(b), np.int64)
-        return zlib.compress(total.tobytes(), 1)
-
-    # Added up in a tree over the executors; one array of fixed size comes back.
-    partial = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row.counts))
-    none = zlib.compress(np.zeros(length, np.int64).tobytes())
-    total = np.frombuffer(zlib.decompress(partial.treeAggregate(none, add, add, depth=3)), np.int64)
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, counts in zip(batch["first"].to_pylist(), batch["counts"]):
+                found = np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
+                totals[first] = totals[first] + found if first in totals else found
+        sums = [zlib.compress(x.tobytes(), 1) for x in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(sums, pa.binary())], names=["first", "counts"])
+
+    # Added up by range of buckets over the executors; one array of fixed size comes back.
+    schema = "first long, counts binary"
+    total = np.zeros(length, np.int64)
+    for first, counts in docs.select("text").mapInArrow(count, schema).repartition("first").mapInArrow(add, schema).collect():
+        total[first : first + COUNTS_AT_ONCE] = np.frombuffer(zlib.decompress(counts), np.int64)
     return total[:COUNT_BUCKETS], total[COUNT_BUCKETS:]
 
 

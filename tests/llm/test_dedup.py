@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from conftest import check_against_sql, data_dir
 
 from courselens.llm import exact_dedup, near_dedup, substring_dedup
 from courselens.llm.components import connected_components
+from courselens.llm.words import ROWS_AT_ONCE
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -163,3 +165,19 @@ def test_near_duplicates_of_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
         (i or 0, text or "") for i, text in rows if i not in (5, 8) and (i, text) != (7, base + " more")
     )
+
+
+def test_texts_pass_the_prefix_scan_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"text": [f"text {i}" for i in range(3 * ROWS_AT_ONCE + 1)]})
+    found = list(exact_dedup._lengths_and_prefixes([batch]))
+    assert max(map(len, found)) <= ROWS_AT_ONCE
+    assert sum(map(len, found)) == len(batch)
+
+
+def test_shingle_counts_need_one_python_worker_a_task(spark, monkeypatch):
+    docs = spark.createDataFrame([("a b c d",), ("a b c",), ("a b c",), ("",), (None,)], "text string").repartition(3)
+    # An RDD made from the rows would put a second worker behind the first.
+    monkeypatch.setattr(type(docs), "rdd", property(lambda df: pytest.fail("rows leave the DataFrame")))
+    counts, sizes = near_dedup._count_buckets(docs, 3)
+    assert sorted(counts[counts > 0]) == [1, 3]
+    assert sizes[:4].tolist() == [2, 2, 1, 0]
