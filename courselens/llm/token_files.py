@@ -63,7 +63,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 16-bit integers."""
         pieces = [text.replace(" ", "\0 ").split("\0") for text in texts]
-        new = set().union(*pieces) - self.known.keys()
+        new = {x for x in set().union(*pieces) if x not in self.known}
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known.clear()
             new = set().union(*pieces)

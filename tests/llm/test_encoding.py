@@ -99,3 +99,16 @@ def test_files_follow_the_order_of_ids(spark, tmp_path):
     assert [r.doc_id for r in rows] == sorted(ids, key=lambda i: (i is not None, i))
     assert index.select("file").distinct().count() > 1
     assert all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))
+
+
+def test_new_pieces_are_found_without_going_through_the_known_ones():
+    class Known(dict):
+        def keys(self):
+            pytest.fail("all known pieces are listed")
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    encoder.known = Known()
+    first = encoder.encode(["one two", "two  three"])
+    assert encoder.encode(["one two", "two  three"]) == first
+    assert set(encoder.known) >= {"one", " two"}
